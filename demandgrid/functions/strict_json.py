@@ -7,64 +7,75 @@ and each member keeps the kind it was written with.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Values that need no parser: integers that surely fit 64 bits, and strings without escapes or commas.
-_PLAIN_VALUE = {int: r"(?:0|-?[1-9][0-9]{0,17})", str: r'"[0-9A-Za-z:. +-]*+"'}
+_PLAIN_VALUE = {int: r"(?:0|-?+[1-9]\d{0,17}+)", str: r'"[--Z]*+"'}
 
+_KINDS = {"integer": "BIGINT", "text": "STRING"}
 
-def members(text: Column, usual_layout: Mapping[str, type]) -> Column:
-    """A generator for ``select`` that reads the members named in ``usual_layout``.
 
-    It yields one row per text, with ``is_object`` and two columns per member: ``<name>_integer``, set if the
-    member is a number without fraction or exponent that fits 64 bits, and ``<name>_text``, set if it is a
-    string. Of a repeated name the last counts.
+def with_members(rows: DataFrame, text: str, usual_layout: Mapping[str, type]) -> DataFrame:
+    """Read the members named in ``usual_layout`` from the column ``text``.
+
+    Adds ``is_object`` and two columns per member: ``<name>_integer``, set if the member is a number without
+    fraction or exponent that fits 64 bits, and ``<name>_text``, set if it is a string. Of a repeated name the
+    last counts.
 
     ``usual_layout`` gives the order and the kinds (``int`` or ``str``) that producers normally write. Such
     texts are cut apart directly, which is several times faster than parsing; the result is the same.
-    Being a generator also keeps Catalyst from copying the work into every filter on the result.
     """
-    body = ", ?".join(f'"{name}": ?{_PLAIN_VALUE[kind]}' for name, kind in usual_layout.items())
-    is_usual = text.rlike(r"\A\{" + body + r"\}\z")
-    return F.inline(F.when(is_usual, _cut(text, usual_layout)).otherwise(_parse(text, list(usual_layout))))
+    body = ", ?+".join(f'"{name}": ?+{_PLAIN_VALUE[kind]}' for name, kind in usual_layout.items())
+    is_usual = F.col("_is_usual")
+    members = F.when(is_usual, _cut(text, usual_layout)).otherwise(_typed("_document", usual_layout))
+    return (
+        rows.withColumn("_is_usual", F.col(text).rlike(r"\A\{" + body + r"\}\z"))
+        .withColumn("_document", F.when(~is_usual, _parse(F.col(text), usual_layout)))
+        .select(*rows.columns, once(members))
+    )
 
 
-def once(value: Column) -> Column:
-    """A costly value as a generator of one row, so that later filters reuse it instead of repeating it."""
-    return F.explode(F.array(value))
+def once(fields: Column) -> Column:
+    """The fields of a costly struct as a generator of one row, which later filters reuse and don't repeat."""
+    return F.inline(F.array(fields))
 
 
-def _cut(text: Column, layout: Mapping[str, type]) -> Column:
-    fields = [F.lit(True).alias("is_object")]
+def _cut(text: str, layout: Mapping[str, type]) -> Column:
+    fields = ["true AS is_object"]
     for position, (name, kind) in enumerate(layout.items(), start=1):
-        through_member = F.substring_index(text, ",", position)
-        integer, string = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+        is_last = position == len(layout)
+        through_member = text if is_last else f"substring_index({text}, ',', {position})"
+        integer = string = "NULL"
         if kind is int:
-            integer = F.substring_index(F.substring_index(through_member, ":", -1), "}", 1).try_cast("bigint")
+            integer = f"substring_index({through_member}, ':', -1)"
+            integer = f"substring_index({integer}, '}}', 1)" if is_last else integer
         else:
-            string = F.substring_index(F.substring_index(through_member, '"', -2), '"', 1)
-        fields += [integer.alias(f"{name}_integer"), string.alias(f"{name}_text")]
-    return F.array(F.struct(*fields))
+            string = f"""substring_index(substring_index({through_member}, '"', -2), '"', 1)"""
+        fields += [f"try_cast({integer} AS BIGINT) AS {name}_integer", f"CAST({string} AS STRING) AS {name}_text"]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
-def _parse(text: Column, names: list[str]) -> Column:
+def _parse(text: Column, names: Iterable[str]) -> Column:
+    """The members as a struct of variants, or null unless the text is exactly one object."""
     # Only a single JSON value is valid both as an object's member and as an array's one element, so the
     # two wrappers together rule out anything after the value.
     schema = "document struct<{}>".format(", ".join(f"{name}: variant" for name in names))
     as_member = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), schema, _STRICT)
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
-
-    def typed(document: Column) -> Column:
-        fields = [(document.isNotNull() & is_single).alias("is_object")]
-        for name in names:
-            for suffix, kind in (("integer", "BIGINT"), ("text", "STRING")):
-                value = F.when(F.schema_of_variant(document[name]) == kind, document[name].try_cast(kind))
-                fields.append(value.alias(f"{name}_{suffix}"))
-        return F.struct(*fields)
-
-    return F.transform(F.array(as_member["document"]), typed)
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_single, as_member["document"])
+
+
+def _typed(document: str, names: Iterable[str]) -> Column:
+    fields = [f"{document} IS NOT NULL AS is_object"]
+    for name in names:
+        member = f"{document}.{name}"
+        fields += [
+            f"IF(schema_of_variant({member}) = '{kind}', try_cast({member} AS {kind}), NULL) AS {name}_{suffix}"
+            for suffix, kind in _KINDS.items()
+        ]
+    return F.expr(f"struct({', '.join(fields)})")

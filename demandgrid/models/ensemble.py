@@ -12,45 +12,26 @@ from pyspark import cloudpickle
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Node = Mapping[str, Any]
+Batch = Mapping[str, np.ndarray]
+
 
 class Ensemble:
     """Predicts ``base_score``, plus the features times their ``weights``, plus one leaf of each tree.
 
     A node has ``tree_no``, ``node_no`` and either a ``leaf`` or a ``feature``. Node 0 is a tree's root. From
     node n a row goes to 2n+1 if its feature is below ``threshold``, or is one of the node's ``categories``,
-    and else to 2n+2. Rows are walked a whole batch at a time, one level per step.
+    and else to 2n+2.
     """
 
-    def __init__(
-        self, base_score: float, nodes: Iterable[Mapping[str, Any]], weights: Mapping[str, float] | None = None
-    ):
+    def __init__(self, base_score: float, nodes: Iterable[Node], weights: Mapping[str, float] | None = None):
         self.base_score = base_score
         self.weights = dict(weights or {})
         self.nodes = sorted(map(dict, nodes), key=lambda node: (node["tree_no"], node["node_no"]))
-        splits = {place: node for place, node in enumerate(self.nodes) if node.get("feature") is not None}
-        self.features = sorted({node["feature"] for node in splits.values()} | set(self.weights))
-
-        places = {(node["tree_no"], node["node_no"]): place for place, node in enumerate(self.nodes)}
-        depths = {tree_no: (node_no + 1).bit_length() - 1 for tree_no, node_no in places}
-        self._trees = [(places[tree_no, 0], depth) for tree_no, depth in depths.items()]
-
-        # A leaf is its own right child and nothing is below its threshold, so rows rest there.
-        self._leaf = np.array([node.get("leaf") or 0.0 for node in self.nodes])
-        self._right = np.arange(len(self.nodes))
-        self._feature = np.zeros(len(self.nodes), dtype=np.int64)
-        self._threshold = np.full(len(self.nodes), -np.inf)
-        self._category_set = np.zeros(len(self.nodes), dtype=np.int64)
-        category_sets = [[]]
-        for place, node in splits.items():
-            self._right[place] = places[node["tree_no"], 2 * node["node_no"] + 2]
-            self._feature[place] = self.features.index(node["feature"])
-            if node.get("categories") is None:
-                self._threshold[place] = node["threshold"]
-            else:
-                self._category_set[place] = len(category_sets)
-                category_sets.append(node["categories"])
-        every_category = np.arange(2 + max(max(categories, default=0) for categories in category_sets))
-        self._is_member = np.array([np.isin(every_category, categories) for categories in category_sets])
+        self.features = sorted({node.get("feature") for node in self.nodes} - {None} | set(self.weights))
+        self._trees: dict[int, dict[int, Node]] = {}
+        for node in self.nodes:
+            self._trees.setdefault(node["tree_no"], {})[node["node_no"]] = node
 
     @property
     def tree_count(self) -> int:
@@ -62,37 +43,49 @@ class Ensemble:
 
     def first(self, tree_count: int) -> Ensemble:
         """The model as it was after that many rounds."""
-        kept = {self.nodes[root]["tree_no"] for root, _ in self._trees[:tree_count]}
-        return Ensemble(self.base_score, [node for node in self.nodes if node["tree_no"] in kept], self.weights)
+        kept = list(self._trees.values())[:tree_count]
+        return Ensemble(self.base_score, [node for tree in kept for node in tree.values()], self.weights)
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Predictions for a matrix with one row per entry of ``features`` and one column per case."""
-        return sum(self._leaves(inputs), self._start(inputs))
+    def predict(self, inputs: Batch, row_count: int) -> np.ndarray:
+        """Predictions for a batch of rows, given as one array per feature."""
+        return sum((_leaves(tree, inputs) for tree in self._trees.values()), self._start(inputs, row_count))
 
-    def predict_by_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    def predict_by_round(self, inputs: Batch, row_count: int) -> Iterator[np.ndarray]:
         """The predictions after each tree."""
-        predictions = self._start(inputs)
-        for leaves in self._leaves(inputs):
-            predictions = predictions + leaves
+        predictions = self._start(inputs, row_count)
+        for tree in self._trees.values():
+            predictions = predictions + _leaves(tree, inputs)
             yield predictions
 
-    def _start(self, inputs: np.ndarray) -> np.ndarray:
-        terms = (weight * inputs[self.features.index(name)] for name, weight in self.weights.items())
-        return sum(terms, np.full(inputs.shape[1], float(self.base_score)))
-
-    def _leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        count = inputs.shape[1]
-        flat, cases, feature_start = inputs.ravel(), np.arange(count), self._feature * count
-        sets, categories = self._is_member.shape
-        for root, depth in self._trees:
-            at = np.full(count, root)
-            for _ in range(depth):
-                values = flat[feature_start[at] + cases]
-                goes_left = values < self._threshold[at]
-                if sets > 1:
-                    asked = np.flatnonzero(self._category_set[at])
-                    category = np.minimum(values[asked].astype(np.int64), categories - 1)
-                    goes_left[asked] = self._is_member[self._category_set[at[asked]], category]
-                # Siblings are neighbours in ``nodes``, the left one first.
-                at = self._right[at] - goes_left
-            yield self._leaf[at]
+    def _start(self, inputs: Batch, row_count: int) -> np.ndarray:
+        terms = (weight * inputs[name] for name, weight in self.weights.items())
+        return sum(terms, np.full(row_count, float(self.base_score)))
+
+
+def _leaves(tree: Mapping[int, Node], inputs: Batch) -> np.ndarray:
+    """The leaf that each row ends in.
+
+    Every split is tested on the whole batch, and picks between the leaf numbers of its two subtrees. For
+    shallow trees these passes over plain arrays are several times faster than following each row's own path.
+    """
+    number_type = np.min_scalar_type(len(tree)).type
+    leaves: list[float] = []
+
+    def leaf_numbers(node_no: int) -> np.ndarray:
+        node = tree[node_no]
+        if node.get("feature") is None:
+            leaves.append(node["leaf"])
+            return number_type(len(leaves) - 1)
+        left, right = leaf_numbers(2 * node_no + 1), leaf_numbers(2 * node_no + 2)
+        return right - (right - left) * _goes_left(node, inputs[node["feature"]]).view(np.uint8)
+
+    numbers = leaf_numbers(0)
+    return np.take(leaves, numbers)
+
+
+def _goes_left(node: Node, values: np.ndarray) -> np.ndarray:
+    if node.get("categories") is None:
+        return values < node["threshold"]
+    is_member = np.zeros(max(node["categories"]) + 2, dtype=bool)
+    is_member[node["categories"]] = True
+    return is_member.take(values.astype(np.intp), mode="clip")

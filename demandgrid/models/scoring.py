@@ -19,10 +19,10 @@ from demandgrid.settings import FeatureSettings
 
 def prediction(ensemble: Ensemble) -> Column:
     """The raw prediction from a row's feature columns. True is 1, and false and null are 0."""
-    used = len(ensemble.features)
 
     def predict(*columns: pa.Array) -> pa.Array:
-        return pa.array(ensemble.predict(np.stack([column.to_numpy() for column in columns])[:used]))
+        inputs = {name: column.to_numpy() for name, column in zip(ensemble.features, columns)}
+        return pa.array(ensemble.predict(inputs, len(columns[0])))
 
     # A model without splits reads no feature, but its function still needs a column to count the rows.
     return F.arrow_udf(predict, "double")(*(_as_inputs(ensemble.features) or [F.lit(0.0)]))
@@ -40,11 +40,11 @@ def error_curves(rows: DataFrame, ensembles: Mapping[int, Ensemble]) -> DataFram
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = np.stack([column.to_numpy() for column in batch.columns])
-            actual = columns[names.index("trip_count")]
+            inputs = {name: batch[name].to_numpy() for name in names}
+            actual = inputs["trip_count"]
             for version, ensemble in ensembles.items():
-                inputs = columns[[names.index(name) for name in ensemble.features]]
-                squares = [np.square(predicted - actual).sum() for predicted in ensemble.predict_by_round(inputs)]
+                rounds = ensemble.predict_by_round(inputs, len(actual))
+                squares = [np.square(predicted - actual).sum() for predicted in rounds]
                 yield pa.record_batch({"model_version": [version], "rows": [len(actual)], "squares": [squares]})
 
     return (
@@ -81,8 +81,7 @@ def recursive_forecasts(
             inputs |= {name: past[:, -lag] for name, lag in lags.items()}
             inputs |= {name: past[:, -width:].mean(axis=1) for name, width in means.items()}
             inputs |= {name: past[:, -width:].std(axis=1, ddof=1) for name, width in deviations.items()}
-            matrix = np.array([inputs[name] for name in ensemble.features]).reshape(len(ensemble.features), zones)
-            series[:, lookback + step] = np.rint(np.maximum(ensemble.predict(matrix), 0) * 100) / 100
+            series[:, lookback + step] = np.rint(np.maximum(ensemble.predict(inputs, zones), 0) * 100) / 100
         offsets = np.arange(zones + 1, dtype=np.int32) * step_count
         return pa.ListArray.from_arrays(offsets, series[:, lookback:].ravel())
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid.functions import clock, measures
+from demandgrid.operators.joins import join_skewed
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import BoostingSettings, FeatureSettings
 
@@ -140,7 +141,7 @@ def served_accuracy(answered: DataFrame, demand: DataFrame) -> DataFrame:
     ahead = clock.hour_number("pickup_hour") - clock.hour_number("received_at")
     horizon = F.when(ahead < 0, "past").when(ahead == 0, "current").when(ahead == 1, "next").otherwise("later")
     return (
-        answered.join(demand, ZONE_HOUR, "left")
+        join_skewed(answered, demand, ZONE_HOUR, "left")
         .groupBy("model_version", horizon.alias("horizon"))
         .agg(
             F.count("*").alias("requests"),

@@ -13,14 +13,14 @@ from demandgrid.settings import RETENTION
 
 
 def last_writes(good: DataFrame) -> DataFrame:
-    """The message with the highest offset per zone and hour.
+    """The message with the highest offset per zone and hour, and its arrival as ``written_at``.
 
     This is an aggregate and not a ranking, so a flood of messages for one key shrinks before the shuffle.
     """
     return good.groupBy(ZONE_HOUR).agg(
         F.max_by("trip_count", "msg_offset").alias("trip_count"),
         F.max("msg_offset").alias("msg_offset"),
-        F.max_by("received_at", "msg_offset").alias("received_at"),
+        F.max_by("received_at", "msg_offset").alias("written_at"),
     )
 
 
@@ -59,6 +59,16 @@ def live_entries(entries: DataFrame, now: datetime, retention: timedelta = RETEN
     return dated.where(F.col("expires_at") > clock.at(now))
 
 
+def topic_tail(messages: DataFrame, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
+    """The raw messages that decide which entries are live: those from the first unexpired offset on.
+
+    An earlier message has expired and outranks no live one, so it need not even be decoded.
+    """
+    unexpired = messages.where(F.col("received_at") > clock.at(now) - F.lit(retention))
+    first_offset = unexpired.agg(F.min("msg_offset")).first()[0]
+    return messages.where(F.col("msg_offset") >= F.lit(first_offset))
+
+
 def store_key(time: Column | str = "pickup_hour") -> Column:
     """An entry's name in a key-value store, such as ``zone:7:2025-03-01T09:00:00``."""
     return F.concat_ws(":", F.lit("zone"), F.col("zone_id").cast("string"), clock.iso_text(time))

@@ -15,7 +15,7 @@ from demandgrid.sources.scratch import materialize
 OK = "ok"
 
 _LAYOUT = {"zone_id": int, "pickup_hour": str, "trip_count": int}
-_WHOLE_HOUR = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):00:00\z"
+_WHOLE_HOUR = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:00:00\z"
 
 
 def encode(demand: DataFrame, first_offset: int = 1) -> DataFrame:
@@ -34,7 +34,7 @@ def decode(messages: DataFrame) -> DataFrame:
     Otherwise the status names the first fault: ``bad_json``, ``bad_zone``, ``bad_time`` or ``bad_count``.
     Only the form is judged, so negative counts and undeclared zones pass.
     """
-    read = messages.select("*", strict_json.members(F.col("payload"), _LAYOUT))
+    read = strict_json.with_members(messages, "payload", _LAYOUT)
     written_hour = F.col("pickup_hour_text")
     hour = F.when(written_hour.rlike(_WHOLE_HOUR), written_hour.try_cast("timestamp_ntz"))
     status = (
@@ -45,7 +45,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     values = {"zone_id": "zone_id_integer", "pickup_hour": "hour", "trip_count": "trip_count_integer"}
-    return read.withColumn("hour", strict_json.once(hour)).select(
+    return read.select("*", strict_json.once(F.struct(hour.alias("hour")))).select(
         *messages.columns,
         status.alias("status"),
         *(F.when(status == OK, F.col(source)).alias(name) for name, source in values.items()),

@@ -14,38 +14,44 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import clock
 from demandgrid.operators.ordering import with_position
+from demandgrid.schemas import ZONE_HOUR
 
 PUBLISHED_ORDER = ["pickup_hour", "zone_id"]
 
 _HOURS_PER_CHUNK = 1024
+_ROWS_PER_TASK = 20_000_000
+_MAX_BROADCAST_HOURS = 1_000_000
 
 
-def dense_panel(counts: DataFrame, zones: DataFrame, span_by: Sequence[str] = ()) -> DataFrame:
-    """Every declared zone at every hour from the first counted to the last, with 0 where nothing happened.
+def covered_hours(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every ``pickup_hour`` from the first counted to the last, or of any group of the columns ``by``."""
+    spans = counts.groupBy(*by).agg(F.min("pickup_hour").alias("first"), F.max("pickup_hour").alias("last"))
+    numbers = spans.select(F.explode(F.sequence(clock.hour_number("first"), clock.hour_number("last"))).alias("hour_no"))
+    return numbers.distinct().select(clock.hour_from_number(F.col("hour_no")).alias("pickup_hour"))
 
-    With ``span_by``, each group of those columns covers only its own first to last hour, and the groups'
-    counts add up. ``counts`` is read several times. Only its rows are shuffled: the zeros, usually most of
-    the panel, are generated afterwards.
+
+def dense_panel(counts: DataFrame, zones: DataFrame, hours: DataFrame) -> DataFrame:
+    """Every declared zone at each of the ``hours``, with 0 where ``counts`` has no row.
+
+    There is no grid to join to. Only the counts are shuffled, and the zeros, usually most of the panel, are
+    generated between them.
     """
-    numbered = counts.withColumn("hour_no", clock.hour_number("pickup_hour"))
-    spans = numbered.groupBy(*span_by).agg(F.min("hour_no").alias("first"), F.max("hour_no").alias("last"))
-    first, last = numbered.agg(F.min("hour_no"), F.max("hour_no")).first()
-    if first is None:
-        return counts.select("zone_id", "pickup_hour", "trip_count")
-
-    openers = zones.select("zone_id", F.lit(first).alias("hour_no"), F.lit(0).alias("trip_count"))
-    present = (
-        numbered.select(openers.columns)
-        .unionByName(openers)
-        .groupBy("zone_id", "hour_no")
-        .agg(F.sum("trip_count").alias("trip_count"))
-    )
-    panel = _fill(present, until=F.lit(last))
-    if span_by:
-        # Valid trips lie in one year, so no more than 8,784 hours are broadcast.
-        covered = spans.select(F.explode(F.sequence("first", "last")).alias("hour_no")).distinct()
-        panel = panel.join(F.broadcast(covered), "hour_no", "semi")
-    return panel.select("zone_id", "pickup_hour", "trip_count")
+    hour_no = clock.hour_number("pickup_hour").alias("hour_no")
+    wanted = hours.select(hour_no)
+    first, last, hour_count = wanted.agg(F.min("hour_no"), F.max("hour_no"), F.count("*")).first()
+    if not hour_count:
+        return counts.select(*ZONE_HOUR, "trip_count").limit(0)
+
+    # Tasks are sized by the rows they generate, which adaptive execution cannot foresee.
+    cores = zones.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, zones.count() * (last - first) // _ROWS_PER_TASK)
+    counted = counts.select("zone_id", hour_no, "trip_count").where(F.col("hour_no").between(first, last))
+    openers = zones.select("zone_id", F.lit(first - 1).alias("hour_no"), F.lit(0).alias("trip_count"))
+    present = counted.unionByName(openers).repartition(tasks, "zone_id")
+    panel = _fill(present, until=F.lit(last)).where(F.col("hour_no") >= first)
+    if hour_count <= last - first:
+        panel = panel.join(F.broadcast(wanted) if hour_count <= _MAX_BROADCAST_HOURS else wanted, "hour_no", "semi")
+    return panel.select(*ZONE_HOUR, "trip_count")
 
 
 def fill_gaps(demand: DataFrame) -> DataFrame:

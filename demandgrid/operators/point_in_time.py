@@ -1,8 +1,4 @@
-"""Features for hours that are asked for, built from the hours before them.
-
-Each distinct question is answered once, and callers join the answers back to their requests, so a zone and
-hour that is asked for a million times costs no more than any other.
-"""
+"""Features for hours that are asked for, built from the hours before them."""
 
 from __future__ import annotations
 
@@ -20,21 +16,20 @@ from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import RETENTION, STREAM_START, FeatureSettings
 from demandgrid.sources.scratch import materialize
 
-AS_RECEIVED = [*ZONE_HOUR, "received_at"]
-
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def trailing_at(asked: DataFrame, demand: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """The lag and rolling features of each distinct zone and hour in ``asked``; a missing hour counts as 0.
+    """Add the lag and rolling features of each row's zone and hour; a missing hour counts as 0.
 
-    The asked hours are sorted in among the counts, so the cost is one pass over both, not a join that
-    multiplies each of them by the lookback. ``asked`` is read more than once.
+    The distinct asked hours are sorted in among the counts, so the cost is one pass over both and not a join
+    that multiplies each by the lookback. An hour that is asked for a million times is worked out once.
+    ``asked`` is read several times.
     """
-    hours = asked.select(ZONE_HOUR).distinct()
     counts = _within_reach(demand.select(*ZONE_HOUR, "trip_count"), asked, settings.lookback)
-    featured = with_trailing_hours(counts.unionByName(hours, allowMissingColumns=True), settings)
-    return featured.where(F.col("trip_count").isNull()).drop("trip_count")
+    timeline = counts.unionByName(asked.select(ZONE_HOUR).distinct(), allowMissingColumns=True)
+    answers = with_trailing_hours(timeline, settings).where(F.col("trip_count").isNull())
+    return asked.join(answers.drop("trip_count"), ZONE_HOUR).select(*asked.columns, *settings.trailing_columns)
 
 
 def trailing_as_received(
@@ -45,20 +40,18 @@ def trailing_as_received(
     stored_at: datetime = STREAM_START,
     retention: timedelta = RETENTION,
 ) -> DataFrame:
-    """``known_hours`` and the features that the store could give at each question's ``received_at``.
+    """Add ``known_hours`` and the features that the store could give at each request's ``received_at``.
 
     A count is known once it has been written, by a message or by loading ``stored`` at ``stored_at``, until
-    ``retention`` after the winning write. There is one row per distinct zone, hour and ``received_at``.
+    ``retention`` after the winning write. ``asked`` has no row twice and is read several times.
 
-    Each key's writes are first summarised in one row, so a question meets at most one row per hour of its
-    lookback. That row settles it unless the question came between the key's first and last write; only
-    those few look at the single writes.
+    Each key's writes are first summarised in one row, so a request meets at most one row per hour of its
+    lookback however often that hour was rewritten. That row settles it unless the request came between the
+    key's first and last write; only those few look at the single writes.
     """
-    questions = materialize(asked.select(AS_RECEIVED).distinct())
     loaded = stored.select(*ZONE_HOUR, "trip_count", clock.at(stored_at).alias("received_at"))
-    all_writes = good.unionByName(loaded, allowMissingColumns=True)
     writes = materialize(
-        _within_reach(all_writes, questions, settings.lookback).select(
+        _within_reach(good.unionByName(loaded, allowMissingColumns=True), asked, settings.lookback).select(
             "zone_id",
             clock.hour_number("pickup_hour").alias("hour_no"),
             "msg_offset",
@@ -67,7 +60,7 @@ def trailing_as_received(
         )
     )
     keys = materialize(_summarise_writes(writes)).withColumn("block", _block(F.col("hour_no"), settings.lookback))
-    reaching = questions.withColumns(
+    reaching = asked.withColumns(
         {"asked_no": clock.hour_number("pickup_hour"), "expired_until": F.col("received_at") - F.lit(retention)}
     ).withColumn("block", F.explode(_blocks_before(F.col("asked_no"), settings.lookback)))
 
@@ -77,26 +70,30 @@ def trailing_as_received(
         return pairs.where(F.col("hours_back").between(1, settings.lookback))
 
     now, first, last = F.col("received_at"), F.col("first_write"), F.col("last_write")
-    carried = [*AS_RECEIVED, "hours_back", "expired_until"]
+    carried = [*asked.columns, "hours_back", "expired_until"]
     settled = met(keys).where(now >= last).select(*carried, "written_at", "trip_count")
     unsettled = met(keys.where(first < last)).where((now >= first) & (now < last)).select(*carried, "hour_no")
     seen = settled.unionByName(_winning_writes(unsettled, writes).select(settled.columns))
 
     known = seen.where(F.col("written_at") > F.col("expired_until"))
-    every_question = known.unionByName(questions, allowMissingColumns=True)
-    return every_question.groupBy(AS_RECEIVED).agg(*trailing_aggregates(F.col("hours_back"), settings))
+    every_request = known.unionByName(asked, allowMissingColumns=True)
+    return every_request.groupBy(asked.columns).agg(*trailing_aggregates(settings))
 
 
 def next_hour_features(history: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Per zone, the features of the hour after its latest count, and the ``recent`` rows they rest on."""
-    latest = F.max("pickup_hour").over(Window.partitionBy("zone_id"))
+    latest_first = Window.partitionBy("zone_id").orderBy(F.desc("pickup_hour"))
+    ranked = history.withColumns(
+        {"rows_back": F.row_number().over(latest_first), "latest": F.max("pickup_hour").over(latest_first)}
+    )
+    # Spark applies the limit on ``rows_back`` before the shuffle, so the older rows never travel.
     return (
-        history.withColumn("next_hour", latest + clock.hours(1))
-        .withColumn("hours_back", clock.hour_number("next_hour") - clock.hour_number("pickup_hour"))
+        ranked.where(F.col("rows_back") <= settings.lookback)
+        .withColumn("hours_back", clock.hour_number("latest") - clock.hour_number("pickup_hour") + 1)
         .where(F.col("hours_back") <= settings.lookback)
-        .groupBy("zone_id", "next_hour")
+        .groupBy("zone_id", (F.col("latest") + clock.hours(1)).alias("next_hour"))
         .agg(
-            *trailing_aggregates(F.col("hours_back"), settings),
+            *trailing_aggregates(settings),
             F.collect_list(F.struct("pickup_hour", "trip_count", "msg_offset")).alias("recent"),
         )
     )
@@ -120,11 +117,11 @@ def _blocks_before(hour_no: Column, lookback: int) -> Column:
 
 
 def _within_reach(counts: DataFrame, asked: DataFrame, lookback: int) -> DataFrame:
-    """Drop, ahead of any shuffle, counts that no question reaches; with too many questions, keep all."""
-    hour_no = clock.hour_number("pickup_hour")
-    blocks = asked.select("zone_id", F.explode(_blocks_before(hour_no, lookback)).alias("block")).distinct()
-    if 2 * asked.count() > _MAX_BROADCAST_BLOCKS and blocks.count() > _MAX_BROADCAST_BLOCKS:
+    """Drop, ahead of any shuffle, the counts that no request reaches; with too many requests, keep all."""
+    if 2 * asked.count() > _MAX_BROADCAST_BLOCKS:
         return counts
+    hour_no = clock.hour_number("pickup_hour")
+    blocks = asked.select("zone_id", F.explode(_blocks_before(hour_no, lookback)).alias("block"))
     placed = counts.withColumn("block", _block(hour_no, lookback))
     return placed.join(F.broadcast(blocks), ["zone_id", "block"], "semi").drop("block")
 
@@ -148,14 +145,15 @@ def _winning_writes(questions: DataFrame, writes: DataFrame) -> DataFrame:
     """Give each question the highest-ranking write of its key that had been made by ``received_at``."""
     key = ["zone_id", "hour_no"]
     questions = materialize(questions)
-    events = writes.join(questions.select(key).distinct(), key, "semi").select(
+    events = writes.join(questions, key, "semi").select(
         *key,
         F.col("written_at").alias("received_at"),
         "msg_offset",
         F.struct("msg_offset", "written_at", "trip_count").alias("write"),
     )
-    # Writes have no ``hours_back``, which sorts them ahead of the questions of the same moment.
-    order = [*key, "received_at", "hours_back", "msg_offset"]
-    timeline = in_ranges(events.unionByName(questions, allowMissingColumns=True), order)
+    # Writes have no ``tiebreak``, which sorts them ahead of the questions of the same moment.
+    numbered = questions.withColumn("tiebreak", F.xxhash64(*questions.columns))
+    order = [*key, "received_at", "tiebreak", "msg_offset"]
+    timeline = in_ranges(events.unionByName(numbered, allowMissingColumns=True), order)
     answered = over_preceding(timeline, key, maxima={"winner": F.col("write")}).where(F.col("write").isNull())
     return answered.select(*questions.columns, "winner.written_at", "winner.trip_count")

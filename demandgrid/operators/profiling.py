@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from demandgrid.functions import clock
 from demandgrid.functions.calendar import calendar_columns, week_key
 from demandgrid.functions.measures import finite
-from demandgrid.operators.ordering import RANGE, in_ranges
+from demandgrid.operators.selection import Search, values_at_ranks
 from demandgrid.operators.trips import PICKUP, pickup_hour
 from demandgrid.settings import FeatureSettings
+from demandgrid.sources.scratch import materialize
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
@@ -58,26 +59,40 @@ def calendar_census(trips: DataFrame) -> DataFrame:
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, missing values, mean, deviation, extremes and exact quartiles of number and time columns.
 
-    Times count as seconds since 1970. Null, NaN and infinite values are missing. The table is scanned once,
-    into counts per distinct value; everything else is derived from those.
+    Times count as seconds since 1970. Null, NaN and infinite values are missing. A quartile is the smallest
+    value with at least that share of the values at or below it.
     """
 
     def as_number(name: str) -> Column:
         is_time = isinstance(frame.schema[name].dataType, TimestampNTZType)
-        return clock.epoch_seconds(name) if is_time else finite(F.col(name).cast("double"))
-
-    values = frame.select(F.posexplode(F.array(*map(as_number, columns))).alias("column_no", "value"))
-    tallies = values.groupBy("column_no", "value").agg(F.count("*").alias("rows"))
-    ranged = in_ranges(tallies, ["column_no", "value"])
-    present = ranged.where(F.col("value").isNotNull())
-    missing = ranged.where(F.col("value").isNull()).select("column_no", F.col("rows").alias("missing_count"))
-
-    report = frame.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("column_no", "column_name"))
-    for part in (missing, _moments(present), _exact_quartiles(present)):
-        report = report.join(part, "column_no", "left")
-    return report.fillna(0, ["value_count", "missing_count"]).select(
-        "column_name", "value_count", "missing_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+        return (clock.epoch_seconds(name) if is_time else finite(F.col(name).cast("double"))).alias(name)
+
+    def summary_of(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            (F.count("*") - F.count(name)).alias("missing_count"),
+            F.avg(name).alias("mean_value"),
+            F.stddev_samp(name).alias("std_value"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+        )
+
+    numbers = frame.select(*map(as_number, columns))
+    summaries = materialize(numbers.agg(F.array(*map(summary_of, columns)).alias("rows")).select(F.inline("rows")))
+    searches = {
+        (row.column_name, quartile): Search(row.column_name, rank, row.min_value, row.max_value)
+        for row in summaries.collect()
+        for quartile, percent in QUARTILES.items()
+        if (rank := -(-row.value_count * percent // 100))
+    }
+    found = values_at_ranks(numbers, searches)
+
+    def per_column(quartile: str) -> Column:
+        values = F.lit([found.get((name, quartile)) for name in columns]).cast("array<double>")
+        return F.map_from_arrays(F.lit(list(columns)), values)[F.col("column_name")].alias(quartile)
+
+    return summaries.select(*summaries.columns[:-1], *map(per_column, QUARTILES), "max_value")
 
 
 def approximate_quartiles(frame: DataFrame, key: str, measures: Sequence[str], rank_error: float = 0.002) -> DataFrame:
@@ -101,45 +116,3 @@ def approximate_quartiles(frame: DataFrame, key: str, measures: Sequence[str], r
         )
     per_key = frame.groupBy(key).agg(F.array(*summaries).alias("summaries"))
     return per_key.select(key, F.inline("summaries")).where(F.col("value_count") > 0)
-
-
-def _moments(tallies: DataFrame) -> DataFrame:
-    value, rows = F.col("value"), F.col("rows")
-    totals = tallies.groupBy("column_no").agg(
-        F.sum(rows).alias("value_count"),
-        (F.sum(value * rows) / F.sum(rows)).alias("mean_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
-    distance = value - F.col("mean_value")
-    variance = F.try_divide(F.sum(rows * distance * distance), F.col("value_count") - 1)
-    # ``totals`` has one row per described column.
-    with_totals = tallies.join(F.broadcast(totals), "column_no")
-    return with_totals.groupBy(totals.columns).agg(F.sqrt(variance).alias("std_value"))
-
-
-def _exact_quartiles(ranged: DataFrame) -> DataFrame:
-    """Find the range that holds each quartile from the ranges' sizes, and walk through only those."""
-
-    def reaches(count: Column, percent: int) -> Column:
-        return count * 100 >= F.col("total") * percent
-
-    column = Window.partitionBy("column_no")
-    size, before = F.col("size"), F.col("before")
-    placed = (
-        ranged.groupBy("column_no", RANGE)
-        .agg(F.sum("rows").alias("size"))
-        .withColumns({"before": F.sum(size).over(column.orderBy(RANGE)) - size, "total": F.sum(size).over(column)})
-    )
-    holds_quartile = F.lit(False)
-    for percent in QUARTILES.values():
-        holds_quartile |= ~reaches(before, percent) & reaches(before + size, percent)
-
-    so_far = before + F.sum("rows").over(Window.partitionBy("column_no", RANGE).orderBy("value"))
-    quartiles = [
-        F.min(F.when(reaches(F.col("so_far"), percent), F.col("value"))).alias(name)
-        for name, percent in QUARTILES.items()
-    ]
-    # No more than three ranges per column are broadcast.
-    walked = ranged.join(F.broadcast(placed.where(holds_quartile)), ["column_no", RANGE])
-    return walked.withColumn("so_far", so_far).groupBy("column_no").agg(*quartiles)

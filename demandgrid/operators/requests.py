@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import clock, strict_json
 from demandgrid.operators.history import store_key
+from demandgrid.operators.joins import join_skewed
 from demandgrid.operators.messages import OK
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import RETENTION
@@ -32,8 +33,8 @@ def validate(requests: DataFrame, zones: DataFrame) -> DataFrame:
     quoted_zone = F.when(written_zone.rlike(r"\A[0-9]++\z"), written_zone.try_cast("bigint"))
     to_the_second = F.substring(written_time, 1, _LENGTH_TO_THE_SECOND).try_cast("timestamp_ntz")
     asked = (
-        requests.select("*", strict_json.members(F.col("body"), _LAYOUT))
-        .withColumn("time", strict_json.once(F.when(written_time.rlike(_TIME), to_the_second)))
+        strict_json.with_members(requests, "body", _LAYOUT)
+        .select("*", strict_json.once(F.struct(F.when(written_time.rlike(_TIME), to_the_second).alias("time"))))
         .withColumn("zone", F.coalesce("zone_id_integer", quoted_zone))
         .join(zones.select(F.col("zone_id").alias("zone"), F.lit(True).alias("is_declared")), "zone", "left")
     )
@@ -59,7 +60,7 @@ def only_accepted(validated: DataFrame) -> DataFrame:
 def look_up_counts(accepted: DataFrame, demand: DataFrame) -> DataFrame:
     """The count at exactly each request's zone and time; 0, and not ``is_found``, where there is none."""
     stored = demand.select("zone_id", F.col("pickup_hour").alias("pickup_time"), "trip_count")
-    return accepted.join(stored, ["zone_id", "pickup_time"], "left").select(
+    return join_skewed(accepted, stored, ["zone_id", "pickup_time"], "left").select(
         "request_id",
         store_key("pickup_time").alias("store_key"),
         F.col("trip_count").isNotNull().alias("is_found"),

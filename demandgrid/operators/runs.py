@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid.functions.measures import finite
+from demandgrid.operators.joins import join_skewed
 from demandgrid.operators.ordering import SEQUENCE, in_ranges, over_preceding, with_position
 from demandgrid.settings import PROMOTION_FACTOR, FeatureSettings
 from demandgrid.sources.scratch import materialize
@@ -157,7 +158,8 @@ def pending_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
     highest = versions.groupBy("model_name").agg(F.max("model_version").alias("highest"))
     version = F.coalesce("highest", F.lit(0)) + F.col("position") + 1
     numbered = with_position(pending, "position", RUN_ORDER, keys=["model_name"])
-    return numbered.join(highest, "model_name", "left").select("model_name", version.alias("model_version"), "run_id")
+    continued = join_skewed(numbered, highest, ["model_name"], "left")
+    return continued.select("model_name", version.alias("model_version"), "run_id")
 
 
 def model_gains(runs: DataFrame, versions: DataFrame) -> DataFrame:

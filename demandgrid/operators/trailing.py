@@ -7,9 +7,7 @@ differences are exact: equal counts give a deviation of exactly 0.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions import clock
@@ -18,10 +16,17 @@ from demandgrid.settings import FeatureSettings
 EARLIER_ROWS = "earlier_rows"
 
 # A message may carry any 64-bit count, and one absurd count must neither overflow the running sums nor blur
-# the frames after it. Squares are therefore summed apart by the size of the count: as bigint up to the first
-# limit, as decimal up to the second, and as double beyond. The last two sums are normally null.
-_BIGINT_LIMIT = 10**5
-_DECIMAL_LIMIT = 10**14
+# the frames after it. Counts are therefore summed apart by size: small ones as bigint, larger ones as
+# decimal, and the squares of huge ones as double. All but the small sums are normally null.
+_IS_SMALL = "trip_count BETWEEN -100000 AND 100000"
+_IS_HUGE = "trip_count NOT BETWEEN -100000000000000 AND 100000000000000"
+_AS_DECIMAL = "CAST(trip_count AS DECIMAL(19, 0))"
+_COUNTS = {"small": f"IF({_IS_SMALL}, trip_count, 0)", "large": f"IF({_IS_SMALL}, NULL, {_AS_DECIMAL})"}
+_SQUARES = {
+    "small_squares": f"IF({_IS_SMALL}, trip_count * trip_count, 0)",
+    "large_squares": f"IF({_IS_SMALL} OR {_IS_HUGE}, NULL, {_AS_DECIMAL} * {_AS_DECIMAL})",
+    "huge_squares": f"IF({_IS_HUGE}, pow(trip_count, 2), NULL)",
+}
 
 
 def with_trailing_rows(demand: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -30,19 +35,22 @@ def with_trailing_rows(demand: DataFrame, settings: FeatureSettings = FeatureSet
     This is how training sees history: a missing hour is skipped, so the frames reach further back. A lag or
     deviation is null until there are enough rows; a mean uses as many rows as there are.
     """
-    in_time = Window.partitionBy("zone_id").orderBy("pickup_hour")
-    earlier = F.col(EARLIER_ROWS)
-    lags = {name: F.lag("trip_count", lag).over(in_time) for name, lag in settings.lag_columns.items()}
-    sums = _frame_sums(in_time.rowsBetween, settings)
-
-    features = {name: F.col(name).cast("double") for name in lags}
-    for name, width in settings.mean_columns.items():
-        features[name] = F.when(earlier > 0, _total(width) / F.least(earlier, F.lit(width)))
-    for name, width in settings.deviation_columns.items():
-        features[name] = F.when(earlier >= width, _deviation(width))
-
-    windowed = demand.withColumns({EARLIER_ROWS: F.row_number().over(in_time) - 1, **lags, **sums})
-    return windowed.withColumns(features).drop(*sums)
+    in_time = "PARTITION BY zone_id ORDER BY pickup_hour"
+    windowed = demand.selectExpr(
+        "*",
+        f"row_number() OVER ({in_time}) - 1 AS {EARLIER_ROWS}",
+        *(f"double(lag(trip_count, {lag}) OVER ({in_time})) AS {name}" for name, lag in settings.lag_columns.items()),
+        *_frame_sums(f"{in_time} ROWS", settings),
+    )
+    means = [
+        f"IF({EARLIER_ROWS} > 0, {_total(width)} / least({EARLIER_ROWS}, {width}), NULL) AS {name}"
+        for name, width in settings.mean_columns.items()
+    ]
+    deviations = [
+        f"IF({EARLIER_ROWS} >= {width}, {_deviation(width)}, NULL) AS {name}"
+        for name, width in settings.deviation_columns.items()
+    ]
+    return windowed.selectExpr(*demand.columns, EARLIER_ROWS, *settings.lag_columns, *means, *deviations)
 
 
 def with_trailing_hours(demand: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -50,82 +58,66 @@ def with_trailing_hours(demand: DataFrame, settings: FeatureSettings = FeatureSe
 
     This is how serving sees history. Rows with a null count get features without contributing to any.
     """
-    in_time = Window.partitionBy("zone_id").orderBy("_hour_no")
-    lags = {
-        name: F.max("trip_count").over(in_time.rangeBetween(-lag, -lag)) for name, lag in settings.lag_columns.items()
-    }
-    sums = _frame_sums(in_time.rangeBetween, settings)
-
-    features = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in lags}
-    features |= {name: _total(width) / width for name, width in settings.mean_columns.items()}
-    features |= {name: _deviation(width) for name, width in settings.deviation_columns.items()}
-
-    windowed = demand.withColumn("_hour_no", clock.hour_number("pickup_hour")).withColumns(lags | sums)
-    return windowed.withColumns(features).drop("_hour_no", *sums)
+    in_time = "PARTITION BY zone_id ORDER BY _hour_no RANGE"
+    lags = [
+        f"coalesce(max(trip_count) OVER ({in_time} BETWEEN {lag} PRECEDING AND {lag} PRECEDING), 0D) AS {name}"
+        for name, lag in settings.lag_columns.items()
+    ]
+    means = [f"{_total(width)} / {width} AS {name}" for name, width in settings.mean_columns.items()]
+    deviations = [f"{_deviation(width)} AS {name}" for name, width in settings.deviation_columns.items()]
+    return (
+        demand.withColumn("_hour_no", clock.hour_number("pickup_hour"))
+        .selectExpr("*", *lags, *_frame_sums(in_time, settings))
+        .selectExpr(*demand.columns, *settings.lag_columns, *means, *deviations)
+    )
 
 
-def trailing_aggregates(hours_back: Column, settings: FeatureSettings = FeatureSettings()) -> list[Column]:
+def trailing_aggregates(settings: FeatureSettings = FeatureSettings()) -> list[Column]:
     """``known_hours`` and the features of :func:`with_trailing_hours` as aggregates.
 
-    A group holds the known counts before one hour, each ``hours_back`` from 1 to the lookback.
+    A group holds the known counts before one hour, each with its ``hours_back`` from 1 to the lookback.
     """
-    count, zero = F.col("trip_count").cast("double"), F.lit(0.0)
-    features = {name: F.max(F.when(hours_back == lag, count)) for name, lag in settings.lag_columns.items()}
-    for name, width in settings.mean_columns.items():
-        features[name] = F.sum(F.when(hours_back <= width, count)) / width
+
+    def within(width: int) -> str:
+        return f"IF(hours_back <= {width}, double(trip_count), NULL)"
+
+    features = {name: f"max(IF(hours_back = {lag}, trip_count, NULL))" for name, lag in settings.lag_columns.items()}
+    features |= {name: f"sum({within(width)}) / {width}" for name, width in settings.mean_columns.items()}
     for name, width in settings.deviation_columns.items():
-        inside = F.when(hours_back <= width, count)
-        known, total = F.count(inside), F.sum(inside)
-        # The spread of the known counts among themselves, plus that between them and the missing zeros.
-        spread = F.var_pop(inside) * known + total * total * (width - known) / (F.nullifzero(known) * width)
-        features[name] = F.sqrt(spread / (width - 1))
+        known, total = f"count({within(width)})", f"sum({within(width)})"
+        among_known = f"var_pop({within(width)}) * {known}"
+        against_zeros = f"{total} * {total} * ({width} - {known}) / (nullifzero({known}) * {width})"
+        features[name] = f"sqrt(({among_known} + {against_zeros}) / {width - 1})"
     return [
-        F.count(count).alias("known_hours"),
-        *(F.coalesce(feature, zero).alias(name) for name, feature in features.items()),
+        F.count("trip_count").alias("known_hours"),
+        *(F.expr(f"coalesce({feature}, 0D) AS {name}") for name, feature in features.items()),
     ]
 
 
-def _frame_sums(frame: Callable[[int, int], WindowSpec], settings: FeatureSettings) -> dict[str, Column]:
+def _frame_sums(window: str, settings: FeatureSettings) -> list[str]:
     """The sums that :func:`_total` and :func:`_deviation` read, for every width."""
-    count = F.col("trip_count")
-    is_small = count.between(-_BIGINT_LIMIT, _BIGINT_LIMIT)
-    is_huge = ~count.between(-_DECIMAL_LIMIT, _DECIMAL_LIMIT)
-    small = F.when(is_small, count)
-    large = F.when(~is_small, count.cast("decimal(19,0)"))
-    counts = {"small": small, "large": large}
-    squares = {
-        "small_squares": small * small,
-        "large_squares": F.when(~is_huge, large * large),
-        "huge_squares": F.when(is_huge, F.pow(count, 2)),
-    }
-
-    sums, before_row = {}, frame(Window.unboundedPreceding, -1)
-    for width in sorted({*settings.mean_widths, *settings.deviation_widths}):
-        before_frame = frame(Window.unboundedPreceding, -width - 1)
-        terms = counts | squares if width in settings.deviation_widths else counts
-        for name, term in terms.items():
-            total = F.sum(term)
-            sums[f"_{name}_{width}"] = total.over(before_row) - F.coalesce(total.over(before_frame), F.lit(0))
-    return sums
-
-
-def _total(width: int) -> Column:
-    small = F.coalesce(f"_small_{width}", F.lit(0))
-    return F.coalesce((F.col(f"_large_{width}") + small).cast("double"), small.cast("double"))
-
-
-def _deviation(width: int) -> Column:
-    def spread(total: Column, squares: Column) -> Column:
-        return (squares * width - total * total).cast("double")
-
-    small = F.coalesce(f"_small_{width}", F.lit(0))
-    small_squares = F.coalesce(f"_small_squares_{width}", F.lit(0))
-    exact_squares = F.col(f"_large_squares_{width}") + small_squares
-    huge_squares = F.col(f"_huge_squares_{width}")
-    all_squares = huge_squares + F.coalesce(exact_squares, small_squares)
-    scaled_variance = F.coalesce(
-        F.when(huge_squares > 0, F.greatest(spread(_total(width), all_squares), F.lit(0.0))),
-        spread(F.col(f"_large_{width}") + small, exact_squares),
-        spread(small, small_squares),
-    )
-    return F.sqrt(scaled_variance / (width * (width - 1)))
+
+    def running(term: str, steps_back: int) -> str:
+        return f"sum({term}) OVER ({window} BETWEEN UNBOUNDED PRECEDING AND {steps_back} PRECEDING)"
+
+    return [
+        f"{running(term, 1)} - coalesce({running(term, width + 1)}, 0) AS _{name}_{width}"
+        for width in sorted({*settings.mean_widths, *settings.deviation_widths})
+        for name, term in (_COUNTS | _SQUARES if width in settings.deviation_widths else _COUNTS).items()
+    ]
+
+
+def _total(width: int) -> str:
+    return f"coalesce(double(_large_{width} + _small_{width}), double(_small_{width}), 0D)"
+
+
+def _deviation(width: int) -> str:
+    def spread(total: str, squares: str) -> str:
+        return f"double({squares} * {width} - {total} * {total})"
+
+    small, large, huge = (f"_{name}_{width}" for name in _SQUARES)
+    all_squares = f"({huge} + coalesce({large}, 0) + {small})"
+    with_huge = f"IF({huge} > 0, greatest({spread(_total(width), all_squares)}, 0), NULL)"
+    with_large = spread(f"(_large_{width} + _small_{width})", f"({large} + {small})")
+    all_small = spread(f"_small_{width}", small)
+    return f"sqrt(coalesce({with_huge}, {with_large}, {all_small}, 0D) / {width * (width - 1)})"

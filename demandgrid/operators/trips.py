@@ -22,7 +22,12 @@ def clean_trips(trips: DataFrame, zones: DataFrame, settings: TripSettings = Tri
     A trip is valid when it was picked up in the year and in a declared zone, and its distance and fare are
     above 0. Repeated rows all stay.
     """
-    renamed = trips.where(_is_plausible(settings)).select(
+    return in_declared_zones(plausible_trips(trips, settings), zones)
+
+
+def plausible_trips(trips: DataFrame, settings: TripSettings = TripSettings()) -> DataFrame:
+    """Like :func:`clean_trips`, but in any zone, for jobs that check the zones after they have aggregated."""
+    return trips.where(_is_plausible(settings)).select(
         F.col(PICKUP).alias("pickup_dt"),
         F.col("tpep_dropoff_datetime").alias("dropoff_dt"),
         F.col("pulocationid").alias("zone_id"),
@@ -31,7 +36,11 @@ def clean_trips(trips: DataFrame, zones: DataFrame, settings: TripSettings = Tri
         "fare_amount",
         "total_amount",
     )
-    return renamed.join(zones, "zone_id", "semi").select(renamed.columns)
+
+
+def in_declared_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """The rows whose ``zone_id`` is declared. Spark broadcasts few zones, and splits a busy one among many."""
+    return rows.join(zones, "zone_id", "semi").select(rows.columns)
 
 
 def hourly_counts(
@@ -41,13 +50,13 @@ def hourly_counts(
 
     Zones are checked after counting, so the join sees one row per hour however busy a zone is.
     """
-    return (
+    counts = (
         trips.where(_is_plausible(settings))
         .select(*by, F.col("pulocationid").alias("zone_id"), pickup_hour().alias("pickup_hour"))
         .groupBy(*by, "zone_id", "pickup_hour")
         .agg(F.count("*").alias("trip_count"))
-        .join(zones, "zone_id", "semi")
     )
+    return in_declared_zones(counts, zones)
 
 
 def pickup_hour() -> Column:

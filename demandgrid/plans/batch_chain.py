@@ -12,7 +12,7 @@ from demandgrid.plans.feature_table import FeatureTable
 from demandgrid.plans.preprocessing import DemandTables, preprocess
 from demandgrid.plans.training import Trainer
 from demandgrid.settings import TrainingSettings, TripSettings
-from demandgrid.sources.trip_files import TripFiles
+from demandgrid.sources.trip_files import Deliveries
 
 
 class BatchChain:
@@ -35,9 +35,9 @@ class BatchChain:
         self.features = FeatureTable(spark, f"{folder}/features", training.features)
         self.registry = Registry(spark, f"{folder}/registry")
 
-    def run(self, files: TripFiles, names: Sequence[str]) -> None:
+    def run(self, deliveries: Deliveries, names: Sequence[str]) -> None:
         if not self.demand.exist():
-            preprocess(files.read(names), self._zones, self._folder, self._trips)
+            preprocess(deliveries, names, self._zones, self._folder, self._trips)
         if not self.features.exists():
             self.features.build(self.demand.train.path)
         Trainer(self.registry, self._training).train_once(self.matrix())

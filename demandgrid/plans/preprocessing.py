@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
-from demandgrid.operators.panel import dense_panel, split_at
+from demandgrid.operators.panel import covered_hours, dense_panel, split_at
 from demandgrid.operators.trips import KEPT, hourly_counts, outcome_counts, with_outcome
-from demandgrid.session import small_frame
+from demandgrid.session import side_by_side, small_frame
 from demandgrid.settings import TripSettings
 from demandgrid.sources.scratch import materialize
 from demandgrid.sources.table import Table
-from demandgrid.sources.trip_files import TripFiles, delivery_label
+from demandgrid.sources.trip_files import Deliveries, TripFiles, delivery_label
 
 
 class DemandTables:
@@ -37,17 +37,25 @@ def preprocess_months(
     zones: DataFrame, months: Iterable[int], raw_folder: str, folder: str, settings: TripSettings = TripSettings()
 ) -> DemandTables:
     """Run :func:`preprocess` on the files of the given months, all of which must be in ``raw_folder``."""
-    trips = TripFiles(zones.sparkSession, raw_folder).read([settings.file_name(month) for month in months])
-    return preprocess(trips, zones, folder, settings)
+    files = TripFiles(zones.sparkSession, raw_folder)
+    return preprocess(files, [settings.file_name(month) for month in months], zones, folder, settings)
 
 
-def preprocess(trips: DataFrame, zones: DataFrame, folder: str, settings: TripSettings = TripSettings()) -> DemandTables:
-    """Count valid trips for every declared zone and every hour that a file covers, and replace both tables."""
-    counts = materialize(hourly_counts(trips, zones, settings, by=["source_file"]))
-    train, stream = split_at(dense_panel(counts, zones, span_by=["source_file"]), settings.stream_start)
-    tables = DemandTables(trips.sparkSession, folder)
-    tables.train.overwrite(train)
-    tables.stream.overwrite(stream)
+def preprocess(
+    deliveries: Deliveries, names: Sequence[str], zones: DataFrame, folder: str, settings: TripSettings = TripSettings()
+) -> DemandTables:
+    """Count the valid trips of the named files for every declared zone, and replace both demand tables.
+
+    A file covers the hours from its first valid pickup to its last. A missing file is an error.
+    """
+    spark = zones.sparkSession
+    per_file = materialize(hourly_counts(deliveries.read(names), zones, settings, by=["source_file"]))
+    counts = per_file.groupBy(schemas.ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"))
+    train_hours, stream_hours = split_at(covered_hours(per_file, by=["source_file"]), settings.stream_start)
+
+    tables = DemandTables(spark, folder)
+    hours_of = {tables.train: train_hours, tables.stream: stream_hours}
+    side_by_side(spark, lambda table: table.overwrite(dense_panel(counts, zones, hours_of[table])), hours_of)
     return tables
 
 
@@ -70,13 +78,13 @@ class DeliveredCounts:
         self._table = Table(spark, path, f"source_file string, {schemas.DEMAND}", part_by=self._label)
 
     def deliver(
-        self, files: Sequence[str], trips: DataFrame, zones: DataFrame, settings: TripSettings = TripSettings()
+        self, deliveries: Deliveries, names: Sequence[str], zones: DataFrame, settings: TripSettings = TripSettings()
     ) -> None:
-        """Take in the named files, whose rows are in ``trips``. One without valid trips now gives nothing."""
-        names = small_frame(self._table.spark, [{"source_file": name} for name in files], "source_file string")
-        labels = [label for (label,) in names.select(self._label).collect()]
-        delivered = trips.where(F.col("source_file").isin(list(files)))
-        self._table.replace_parts(hourly_counts(delivered, zones, settings, by=["source_file"]), clear=labels)
+        """Take in the named files. One that has no valid trips any more takes back what it gave."""
+        files = small_frame(self._table.spark, [{"source_file": name} for name in names], "source_file string")
+        labels = [label for (label,) in files.select(self._label).collect()]
+        counts = hourly_counts(deliveries.read(names), zones, settings, by=["source_file"])
+        self._table.replace_parts(counts, clear=labels)
 
     def read(self) -> DataFrame:
         """Per zone and hour: the trips of all files, and how many files had some."""

@@ -45,7 +45,7 @@ def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the entries that are still within their retention when the last message arrives."""
     data = Inputs(spark, data_dir)
     now = data.count_messages.agg(F.max("received_at")).first()[0] or STREAM_START
-    entries = history.last_writes(data.good_messages).withColumnRenamed("received_at", "written_at")
+    entries = history.last_writes(messages.good_messages(history.topic_tail(data.count_messages, now)))
     return count_store.write_live_entries(entries, data.scratch("live"), now)
 
 

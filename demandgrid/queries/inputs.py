@@ -20,7 +20,7 @@ RETRAIN_TRIGGER = datetime(2025, 8, 17, 23)
 
 # Queries that fit models stop at this many trees, which is well past beating the naive forecasts. The jobs
 # in ``plans`` and the command line go up to ``BoostingSettings.max_trees``.
-QUERY_TREES = 20
+QUERY_TREES = 10
 
 
 def with_query_trees(settings: TrainingSettings = TrainingSettings()) -> TrainingSettings:

@@ -30,19 +30,14 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data, settings = Inputs(spark, data_dir), FeatureSettings()
     asked = materialize(data.accepted_requests.select("request_id", *ZONE_HOUR))
     inputs = point_in_time.with_serving_inputs(point_in_time.trailing_at(asked, data.history), data.profile)
-    return asked.join(inputs, ZONE_HOUR).select(
-        *asked.columns, *settings.calendar_types, *settings.trailing_columns, "zone_hour_avg"
-    )
+    return inputs.select(*asked.columns, *settings.calendar_types, *settings.trailing_columns, "zone_hour_avg")
 
 
 def request_features_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and rolling features each request really saw, given what had arrived and not yet expired."""
     data = Inputs(spark, data_dir)
-    asked = materialize(data.accepted_requests)
-    seen = point_in_time.trailing_as_received(asked, data.zone_counts, data.good_messages)
-    return asked.join(seen, point_in_time.AS_RECEIVED).select(
-        "request_id", *ZONE_HOUR, "known_hours", *FeatureSettings().trailing_columns
-    )
+    asked = materialize(data.accepted_requests.drop("pickup_time"))
+    return point_in_time.trailing_as_received(asked, data.zone_counts, data.good_messages).drop("received_at")
 
 
 def serve_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +52,8 @@ def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the forecasts with the history and model of their moment, and compare them with the final counts."""
     data = Inputs(spark, data_dir)
     good, models = materialize(data.good_messages), data.exported_models(data.saved_profile())
-
-    def as_received(asked: DataFrame, settings: FeatureSettings) -> DataFrame:
-        return point_in_time.trailing_as_received(asked, data.zone_counts, good, settings)
-
     version = live_version(models.registrations(), F.col("received_at"))
+    as_received = serving.lookup_as_received(data.zone_counts, good)
     answered = requests.only_accepted(serving.answer(data.validated_requests, models, version, as_received))
     accuracy = evaluation.served_accuracy(answered, history.merged_demand(data.zone_counts, good))
     return accuracy.withColumn("model_version", F.col("model_version").cast("bigint"))

@@ -8,7 +8,7 @@ from demandgrid.operators import panel, profiling, trips
 from demandgrid.plans import preprocessing
 from demandgrid.queries.inputs import Inputs
 from demandgrid.sources.scratch import materialize
-from demandgrid.sources.trip_files import TripFiles
+from demandgrid.sources.trip_files import TripFiles, TripTable
 
 
 def scan_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,9 @@ def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trip_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the valid trips' distance, fare and total per pickup zone."""
-    measures = ["trip_distance", "fare_amount", "total_amount"]
-    return profiling.approximate_quartiles(clean_trips(spark, data_dir), "zone_id", measures)
+    data, measures = Inputs(spark, data_dir), ["trip_distance", "fare_amount", "total_amount"]
+    quartiles = profiling.approximate_quartiles(trips.plausible_trips(data.trips), "zone_id", measures)
+    return trips.in_declared_zones(quartiles, data.zones)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +51,22 @@ def trip_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups on one unbroken grid of all declared zones and all hours, on which row lags are time lags."""
     data = Inputs(spark, data_dir)
-    return panel.dense_panel(materialize(trips.hourly_counts(data.trips, data.zones)), data.zones)
+    counts = materialize(trips.hourly_counts(data.trips, data.zones))
+    return panel.dense_panel(counts, data.zones, panel.covered_hours(counts))
 
 
 def preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the monthly files into the train and stream tables of zero-filled demand, and read both back."""
     data = Inputs(spark, data_dir)
-    files = TripFiles(spark, data.scratch("raw"))
-    return preprocessing.preprocess(files.read(files.land(data.trips)), data.zones, data.scratch("demand")).read()
+    files = TripTable(data.trips)
+    return preprocessing.preprocess(files, files.names(), data.zones, data.scratch("demand")).read()
 
 
 def merge_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files into stored hourly counts; the last one comes on its own and is then delivered again."""
     data = Inputs(spark, data_dir)
-    names = sorted(name for (name,) in data.trips.select("source_file").distinct().collect())
-    counts = preprocessing.DeliveredCounts(spark, data.scratch("counts"))
-    for delivery in (names[:-1], names[-1:], names[-1:]):
-        counts.deliver(delivery, data.trips, data.zones)
+    files, counts = TripTable(data.trips), preprocessing.DeliveredCounts(spark, data.scratch("counts"))
+    earlier, last = files.names()[:-1], files.names()[-1:]
+    for names in (earlier, last, last):
+        counts.deliver(files, names, data.zones)
     return counts.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ def local_session(cores: int | str = "*", memory: str = "8g", config: Mapping[st
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording the Python line behind every column expression takes longer than planning the query.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The jobs share many stages; a cached class keeps the machine code that the JVM has compiled for it.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.codegen.useIdInClassName": "false",
         **(config or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("demandgrid").config(map=settings).getOrCreate()
@@ -42,5 +48,5 @@ def side_by_side(
     Boosting is a long chain of short jobs, so one fit leaves executors idle that another can use.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]

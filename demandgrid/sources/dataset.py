@@ -7,6 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid import schemas
+from demandgrid.sources.files import Location
+
+_SCHEMAS = {
+    "zones": schemas.ZONES,
+    "trips": schemas.TRIPS,
+    "zone_counts": schemas.DEMAND,
+    "count_messages": schemas.MESSAGES,
+    "forecast_requests": schemas.REQUESTS,
+    "training_runs": schemas.RUNS,
+    "model_versions": schemas.VERSIONS,
+    "served_models": schemas.SERVED_MODELS,
+}
+
+# The tables of JSON texts, each with its unique column.
+_TEXT_TABLES = {"count_messages": "msg_offset", "forecast_requests": "request_id"}
+_BYTES_TO_OCCUPY_A_CORE = 2**20
 
 
 @dataclass(frozen=True)
@@ -19,45 +35,58 @@ class Dataset:
     @property
     def zones(self) -> DataFrame:
         """The declared zones."""
-        return self._read("zones", schemas.ZONES)
+        return self.read("zones")
 
     @property
     def trips(self) -> DataFrame:
         """Raw trip records, each with the name of the file it came in."""
-        return self._read("trips", schemas.TRIPS)
+        return self.read("trips")
 
     @property
     def zone_counts(self) -> DataFrame:
         """Stored demand, one row at most per zone and hour."""
-        return self._read("zone_counts", schemas.DEMAND)
+        return self.read("zone_counts")
 
     @property
     def count_messages(self) -> DataFrame:
         """The archived topic of hourly counts."""
-        return self._read("count_messages", schemas.MESSAGES)
+        return self.read("count_messages")
 
     @property
     def forecast_requests(self) -> DataFrame:
         """The archived calls for a forecast."""
-        return self._read("forecast_requests", schemas.REQUESTS)
+        return self.read("forecast_requests")
 
     @property
     def training_runs(self) -> DataFrame:
         """The run log."""
-        return self._read("training_runs", schemas.RUNS)
+        return self.read("training_runs")
 
     @property
     def model_versions(self) -> DataFrame:
         """The registered versions of the logged models."""
-        return self._read("model_versions", schemas.VERSIONS)
+        return self.read("model_versions")
 
     @property
     def served_models(self) -> DataFrame:
         """The exported tree ensembles of the live service."""
-        return self._read("served_models", schemas.SERVED_MODELS)
+        return self.read("served_models")
 
     def path_of(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(name))
+    def read(self, name: str) -> DataFrame:
+        return self._on_all_cores(name, self.spark.read.schema(_SCHEMAS[name]).parquet(self.path_of(name)))
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream: first all that it holds, then the files that are added to it."""
+        # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
+        pattern = f"{self.folder}/{name}[.]parquet"
+        return self._on_all_cores(name, self.spark.readStream.schema(_SCHEMAS[name]).parquet(pattern))
+
+    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a small table of texts. They compress so well that one task would get millions to parse."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _TEXT_TABLES and Location(self.spark, self.path_of(name)).size() < cores * _BYTES_TO_OCCUPY_A_CORE:
+            return rows.repartition(cores, _TEXT_TABLES[name])
+        return rows

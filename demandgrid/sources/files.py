@@ -27,24 +27,20 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark hides; none if it doesn't exist."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path)
-        found = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def publish_as(self, target: Location) -> None:
         """Give finished output its final name in one step. The name must be free."""
         if target.exists():
@@ -68,3 +64,19 @@ class Location:
         finally:
             stream.close()
         draft.publish_as(self)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name inside ``parent``, removed when the application ends at the latest.
+
+    It is the only thing that this library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgrid.sources.files import Location
+from demandgrid.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder that every executor can reach. It is removed when the application ends."""
-    folder = Location(spark, checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
+    """A new empty folder that every executor can reach, kept until the scope or the application ends."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that an endless job leaves none behind."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and continue from the written copy.
 

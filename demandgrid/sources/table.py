@@ -36,6 +36,7 @@ class Table:
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
         self._part_by = None if part_by is None else part_by.cast("string")
+        self._last_seen: dict = {"version": 0, "parts": {}, "batch": None}
 
     @property
     def path(self) -> str:
@@ -43,7 +44,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions.names())
+        return self._contents()["version"] > 0
 
     def labels(self) -> list[str]:
         return sorted(self._contents()["parts"])
@@ -67,10 +68,11 @@ class Table:
         before = self._contents()
         self._commit(before, self._write(rows), batch)
 
-    def replace_parts(self, rows: DataFrame, clear: Iterable[str] = (), batch: str | None = None) -> None:
-        """Replace the parts that ``rows`` fall into, and empty those in ``clear`` that they don't."""
-        before = self._contents()
-        self._commit(before, _without(before["parts"], clear) | self._write(rows), batch)
+    def replace_parts(self, rows: DataFrame, clear: Iterable[str] = (), batch: str | None = None) -> list[str]:
+        """Replace the parts that ``rows`` fall into and return their labels. Other parts in ``clear`` are emptied."""
+        before, written = self._contents(), self._write(rows)
+        self._commit(before, _without(before["parts"], clear) | written, batch)
+        return sorted(written)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
@@ -115,15 +117,23 @@ class Table:
         return {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in folder.names()}
 
     def _contents(self) -> dict:
-        versions = self._versions.names()
-        if not versions:
-            return {"version": 0, "parts": {}, "batch": None}
-        return json.loads((self._versions / versions[-1]).read_text())
+        """The latest version. The folder is listed only once; from then on the next number is tried."""
+        seen = self._last_seen
+        version = seen["version"] or max((int(name.partition(".")[0]) for name in self._versions.names()), default=0)
+        while version and self._version_file(version + 1).exists():
+            version += 1
+        if version > seen["version"]:
+            seen = self._last_seen = json.loads(self._version_file(version).read_text())
+        return seen
 
     def _commit(self, before: dict, parts: dict[str, str], batch: str | None = None) -> None:
-        version = before["version"] + 1
-        contents = {"version": version, "parts": parts, "batch": batch or before["batch"]}
-        (self._versions / f"{version:010d}.json").write_text(json.dumps(contents))
+        """Write the next version, which fails if another writer has got there first."""
+        contents = {"version": before["version"] + 1, "parts": parts, "batch": batch or before["batch"]}
+        self._version_file(contents["version"]).write_text(json.dumps(contents))
+        self._last_seen = contents
+
+    def _version_file(self, version: int) -> Location:
+        return self._versions / f"{version:010d}.json"
 
 
 def by_month(time: str = "pickup_hour") -> Column:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,28 +38,12 @@ class Topic:
 
     def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
         """Add the rows as one segment, or as one per value of the integer ``segment``, lowest first."""
-        for release in self.stage(rows, F.lit(0) if segment is None else segment).values():
-            release()
-
-    def stage(self, rows: DataFrame, segment: Column) -> dict[int, Callable[[], None]]:
-        """Write all segments in one job, still hidden, and return in order what makes each appear."""
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
-        rows.withColumn("segment", segment).write.partitionBy("segment").parquet(incoming.uri)
-        numbers = sorted(int(name.removeprefix("segment=")) for name in incoming.names())
-        return {number: partial(self._release, incoming / f"segment={number}") for number in numbers}
-
-    def _release(self, staged: Location) -> None:
-        staged.publish_as(self._folder / f"segment-{len(self._folder.names()):010d}")
-
-
-def equal_spans(frames: Sequence[DataFrame], position: Column, count: int) -> Column:
-    """A segment number that cuts the frames' common range of ``position`` into ``count`` equal spans."""
-    position = position.cast("double")
-    ends = [end for frame in frames for end in frame.agg(F.min(position), F.max(position)).first()]
-    ends = [end for end in ends if end is not None]
-    if not ends or min(ends) == max(ends):
-        return F.lit(1)
-    return F.least(F.width_bucket(position, F.lit(min(ends)), F.lit(max(ends)), count), F.lit(count))
+        numbered = rows.withColumn("segment", F.lit(0) if segment is None else segment)
+        numbered.write.partitionBy("segment").parquet(incoming.uri)
+        written = sorted(incoming.names(), key=lambda name: int(name.removeprefix("segment=")))
+        for position, name in enumerate(written, start=len(self._folder.names())):
+            (incoming / name).publish_as(self._folder / f"segment-{position:010d}")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

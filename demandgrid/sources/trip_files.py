@@ -1,10 +1,10 @@
-"""The landing folder of raw trips: one Parquet file, or one folder of them, per delivery."""
+"""Deliveries of raw trips, read by name: from a landing folder, or from a table that has collected them."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +15,32 @@ from demandgrid.sources.files import Location
 _SCHEMA = f"source_file string, {schemas.TRIP_FIELDS}"
 
 
-def delivery_label(source_file: Column) -> Column:
-    """The name of a delivery if it is safe as a folder name, else a digest of it."""
-    is_safe = source_file.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,127}\z")
-    return F.when(is_safe, source_file).otherwise(F.sha2(source_file, 256))
+class Deliveries(Protocol):
+    """Named deliveries of trips, as a rule one per month."""
+
+    def names(self) -> list[str]:
+        """The deliveries there are, in code point order."""
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The trips of all deliveries or of the named ones; ``FileNotFoundError`` if one of those is missing."""
 
 
 class TripFiles:
-    """Reads deliveries by name, with just the seven columns that forecasting needs and ``source_file``."""
+    """A landing folder with one Parquet file, or one folder of them, per delivery.
+
+    Only ``source_file`` and the seven columns that forecasting needs are read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Location(spark, folder)
 
     def names(self) -> list[str]:
-        """The deliveries that have landed."""
         return self._folder.names()
 
-    def read(self, names: Sequence[str]) -> DataFrame:
-        """The trips of the named deliveries, all of which must have landed."""
-        missing = sorted(set(names) - set(self.names()))
-        if missing:
-            raise FileNotFoundError(f"missing in {self._folder.uri}: {', '.join(missing)}")
-        paths = [f"{self._folder.uri}/{name}" for name in sorted(set(names))]
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        names = self.names() if names is None else _all_among(names, self.names())
+        paths = [f"{self._folder.uri}/{name}" for name in names]
         return self._named(self.spark.read.schema(_SCHEMA).parquet(*paths))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -50,22 +53,51 @@ class TripFiles:
         return self._named(reader.option("maxFileAge", "36500d").parquet(self._folder.uri))
 
     def land(self, trips: DataFrame) -> list[str]:
-        """Split a table of trips into one delivery per ``source_file`` and return their names."""
-        staged = self.stage(trips)
-        for release in staged.values():
-            release()
-        return list(staged)
-
-    def stage(self, trips: DataFrame) -> dict[str, Callable[[], None]]:
-        """Write all deliveries in one job, still hidden, and return by name what makes each appear."""
+        """Split a table of trips into one delivery per ``source_file`` and return their names.
+
+        Each delivery appears whole or not at all.
+        """
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
         labelled = trips.withColumn("delivery", delivery_label(F.col("source_file")))
         labelled.write.partitionBy("delivery").parquet(incoming.uri)
         names = [part.removeprefix("delivery=") for part in incoming.names()]
-        return {name: partial((incoming / f"delivery={name}").publish_as, self._folder / name) for name in names}
+        for name in names:
+            (incoming / f"delivery={name}").publish_as(self._folder / name)
+        return names
 
     def _named(self, trips: DataFrame) -> DataFrame:
         """Name rows after their delivery where the file doesn't say where they came from."""
         path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?/", "")
         delivery = F.split_part(path, F.lit("/"), F.lit(self._folder.depth + 1))
         return trips.withColumn("source_file", F.coalesce("source_file", delivery))
+
+
+class TripTable:
+    """A table of trips in which ``source_file`` tells the deliveries apart."""
+
+    def __init__(self, trips: DataFrame):
+        self._trips = trips
+        self._names: list[str] | None = None
+
+    def names(self) -> list[str]:
+        if self._names is None:
+            self._names = sorted(name for (name,) in self._trips.select("source_file").distinct().collect())
+        return self._names
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        if names is None:
+            return self._trips
+        return self._trips.where(F.col("source_file").isin(_all_among(names, self.names())))
+
+
+def delivery_label(source_file: Column) -> Column:
+    """The name of a delivery if it is safe as a folder name, else a digest of it."""
+    is_safe = source_file.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,127}\z")
+    return F.when(is_safe, source_file).otherwise(F.sha2(source_file, 256))
+
+
+def _all_among(wanted: Sequence[str], present: Sequence[str]) -> list[str]:
+    missing = sorted(set(wanted) - set(present))
+    if missing:
+        raise FileNotFoundError(f"these trip files have not landed: {', '.join(missing)}")
+    return sorted(set(wanted))
