@@ -53,6 +53,12 @@ def merged_demand(stored: DataFrame, good: DataFrame) -> DataFrame:
     return merge_history(stored, good).select(*ZONE_HOUR, "trip_count")
 
 
+def overlaid(demand: DataFrame, newer: DataFrame) -> DataFrame:
+    """Two tables of demand as one, with the count of ``newer`` where both have the zone and hour."""
+    newer = newer.select(*ZONE_HOUR, "trip_count")
+    return demand.join(newer, ZONE_HOUR, "anti").select(newer.columns).unionByName(newer)
+
+
 def live_entries(entries: DataFrame, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """The store entries written less than ``retention`` ago, with ``expires_at``."""
     dated = entries.withColumn("expires_at", F.col("written_at") + F.lit(retention))

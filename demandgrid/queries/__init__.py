@@ -4,3 +4,24 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Tho
 do so in a fresh scratch folder, so a query never changes its input and can be run any number of times.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from demandgrid.queries import counts, drift, evaluation, features, runs, serving, streams, training, trips
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (trips, features, counts, drift, evaluation, serving, runs, training, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,13 +10,13 @@ from demandgrid.plans import count_store
 from demandgrid.queries.inputs import Inputs
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import STREAM_START
-from demandgrid.sources.topic import Topic
+from demandgrid.sources.topic import FolderTopic
 
 
 def publish_count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored demand to a topic as JSON messages in time order, and read the topic back."""
     data = Inputs(spark, data_dir)
-    topic = Topic(spark, data.scratch("topic"))
+    topic = FolderTopic(spark, data.scratch("topic"))
     count_store.publish_demand(data.zone_counts, topic)
     return topic.read().select(F.col("msg_offset").alias("send_no"), "payload")
 

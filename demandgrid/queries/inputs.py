@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,13 +17,10 @@ from demandgrid.sources.snapshots import Snapshots, baseline_snapshots, profile_
 # The trigger time of the queries about a single retrain: the end of a week in mid-August.
 RETRAIN_TRIGGER = datetime(2025, 8, 17, 23)
 
-# Queries that fit models stop at this many trees, which is well past beating the naive forecasts. The jobs
-# in ``plans`` and the command line go up to ``BoostingSettings.max_trees``.
+# Queries that fit models stop at this many trees, which is well past beating the naive forecasts. The
+# functions in ``jobs`` go up to ``BoostingSettings.max_trees``.
 QUERY_TREES = 10
-
-
-def with_query_trees(settings: TrainingSettings = TrainingSettings()) -> TrainingSettings:
-    return replace(settings, boosting=replace(settings.boosting, max_trees=QUERY_TREES))
+QUICK_TRAINING = TrainingSettings().with_boosting(max_trees=QUERY_TREES)
 
 
 class Inputs(Dataset):

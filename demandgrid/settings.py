@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from typing import Literal
+from typing import Any, Literal
 
 # Stored demand ends here and the count topic takes over.
 STREAM_START = datetime(2025, 7, 1)
@@ -131,6 +131,10 @@ class TrainingSettings:
     promotion_factor: float = PROMOTION_FACTOR
     baseline_refresh: Literal["on_promotion", "always", "never"] = "on_promotion"
 
+    def with_boosting(self, **changes: Any) -> TrainingSettings:
+        """These settings with some fields of ``boosting`` changed."""
+        return replace(self, boosting=replace(self.boosting, **changes))
+
 
 CYCLIC_TRAINING = TrainingSettings(
     model_name="zone_demand_cyclic",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,30 @@ from pyspark.sql import functions as F
 from demandgrid import schemas
 from demandgrid.sources.files import Location
 
+_KAFKA = "kafka://"
 
-class Topic:
+
+class Topic(Protocol):
+    """An ordered log that can be read whole or followed."""
+
+    def read(self) -> DataFrame:
+        """Everything published so far."""
+
+    def stream(self) -> DataFrame:
+        """Everything, from the earliest offset on, as it is published."""
+
+    def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
+        """Add the rows at once, or in one step per value of the integer ``segment``, lowest first."""
+
+
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic of count messages at ``kafka://host:port/name``, or else in the folder."""
+    if location.startswith(_KAFKA):
+        return KafkaTopic(spark, *location.removeprefix(_KAFKA).split("/", 1))
+    return FolderTopic(spark, location)
+
+
+class FolderTopic:
     """A folder that grows by whole segments.
 
     A segment appears all at once and a micro-batch takes every segment that has appeared. So when rows are
@@ -19,25 +42,18 @@ class Topic:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = schemas.MESSAGES):
-        self.spark = spark
+        self._spark, self._schema = spark, schema
         self._folder = Location(spark, folder)
-        self._schema = schema
-
-    def is_empty(self) -> bool:
-        return not self._folder.names()
+        if not self._folder.exists():
+            self._folder.make_folder()
 
     def read(self) -> DataFrame:
-        """Everything published so far."""
-        self._folder.make_folder()
-        return self.spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
+        return self._spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        """Everything, from the earliest segment on, as it is published."""
-        self._folder.make_folder()
-        return self.spark.readStream.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
+        return self._spark.readStream.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
-        """Add the rows as one segment, or as one per value of the integer ``segment``, lowest first."""
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
         numbered = rows.withColumn("segment", F.lit(0) if segment is None else segment)
         numbered.write.partitionBy("segment").parquet(incoming.uri)
@@ -46,20 +62,29 @@ class Topic:
             (incoming / name).publish_as(self._folder / f"segment-{position:010d}")
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Count messages from the earliest offset of a Kafka topic. Needs Spark's Kafka connector.
+class KafkaTopic:
+    """Count messages on Kafka, keyed by zone. Needs Spark's Kafka connector on the class path.
 
-    Kafka orders offsets within a partition only. That is enough for the count store when messages are keyed
-    by zone, as :func:`to_kafka_records` does; the drift monitor needs a topic with one partition.
+    Kafka orders offsets within a partition only. That is enough for the count store, as a zone stays in one
+    partition; the drift monitor needs a topic with a single partition.
     """
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def __init__(self, spark: SparkSession, servers: str, name: str):
+        self._spark = spark
+        self._source = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
+        self._sink = {"kafka.bootstrap.servers": servers, "topic": name}
 
-def kafka_publish(messages: DataFrame, servers: str, topic: str) -> None:
-    """Send count messages to a Kafka topic, each zone's in order. Needs Spark's Kafka connector."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
-    to_kafka_records(messages).write.format("kafka").options(**options).save()
+    def read(self) -> DataFrame:
+        return from_kafka_records(self._spark.read.format("kafka").options(**self._source).load())
+
+    def stream(self) -> DataFrame:
+        return from_kafka_records(self._spark.readStream.format("kafka").options(**self._source).load())
+
+    def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
+        """Within a segment each zone's messages are in order, but zones are sent side by side."""
+        segment = F.lit(0) if segment is None else segment
+        for (number,) in sorted(rows.select(segment).distinct().collect()):
+            to_kafka_records(rows.where(segment == number)).write.format("kafka").options(**self._sink).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -72,7 +97,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka's records, keyed by zone."""
+    """Messages as Kafka's records, keyed by zone and in order within each zone."""
     keyed = messages.withColumn("key", F.get_json_object("payload", "$.zone_id"))
     ordered = keyed.repartition("key").sortWithinPartitions("msg_offset")
     return ordered.select("key", F.col("payload").alias("value"))
