@@ -40,6 +40,13 @@ def rough_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("rough"), made_up.rough_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """No rows but for the declared zones and the exported models."""
+    kept = {name: rows for name, rows in made_up.rough_tables().items() if name in ("zones", "served_models")}
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), kept)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> SparkSession:
     """A session that leaves even a few rows in several partitions, as a cluster does with many."""

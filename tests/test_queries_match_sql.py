@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as its SQL, on the sample tables and on rough ones."""
+"""Every query that SQL can state gives the same rows as its SQL, on sample, rough and empty tables."""
 
 from __future__ import annotations
 
@@ -112,9 +112,9 @@ def outcomes(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "rough_tables"])
+@pytest.mark.parametrize("tables", ["sample_tables", "rough_tables", "empty_tables"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(outcomes, query, tables):
     actual, expected = outcomes.pop((query, tables)).result()
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or tables == "empty_tables"
     assert_same_rows(actual, expected)
