@@ -47,6 +47,7 @@ _OPTIONS = {
     "progress": {"help": "folder in which the stream saves how far it has got"},
     "output": {"help": "where to write the result"},
     "model_name": {"help": "name of the registered model"},
+    "exported": {"help": "table of exported tree ensembles to serve, with the registry's profile"},
     "version": {"type": int, "help": "model version, the newest by default"},
     "cyclic": {"action": "store_true", "help": "use sines and cosines of hour and weekday in place of the flags"},
     "max_trees": {"type": int, "help": "the most trees to grow"},

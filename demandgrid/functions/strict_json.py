@@ -2,80 +2,90 @@
 
 ``from_json`` alone is too forgiving for validation: it ignores text after the first value, accepts single
 quotes and turns numbers into strings. Here a text is an object only if it is exactly one valid JSON object,
-and each member keeps the kind it was written with.
+and a member has a value only if it was written in the form that is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TIME_LENGTH = len("YYYY-MM-DDTHH:MM:SS")
 
-# Values that need no parser: integers that surely fit 64 bits, and strings without escapes or commas.
-_PLAIN_VALUE = {int: r"(?:0|-?+[1-9]\d{0,17}+)", str: r'"[--Z]*+"'}
 
-_KINDS = {"integer": "BIGINT", "text": "STRING"}
+@dataclass(frozen=True)
+class Integer:
+    """A number without fraction or exponent that fits 64 bits; with ``or_digits`` also a string of digits."""
 
+    name: str
+    or_digits: bool = False
+    usual_form = r"(?:[1-9]\d*+|0)"
 
-def with_members(rows: DataFrame, text: str, usual_layout: Mapping[str, type]) -> DataFrame:
-    """Read the members named in ``usual_layout`` from the column ``text``.
+    def from_parsed(self, value: Column) -> Column:
+        digits = _of_kind(value, "STRING")
+        quoted = F.when(F.lit(self.or_digits) & digits.rlike(r"\A\d++\z"), digits.try_cast("bigint"))
+        return F.coalesce(_of_kind(value, "BIGINT"), quoted)
 
-    Adds ``is_object`` and two columns per member: ``<name>_integer``, set if the member is a number without
-    fraction or exponent that fits 64 bits, and ``<name>_text``, set if it is a string. Of a repeated name the
-    last counts.
+    def from_usual(self, text: Column, position: int, is_last: bool) -> Column:
+        if is_last:
+            return F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
+        return F.substring_index(F.substring_index(text, ",", position + 1), ":", -1).try_cast("bigint")
 
-    ``usual_layout`` gives the order and the kinds (``int`` or ``str``) that producers normally write. Such
-    texts are cut apart directly, which is several times faster than parsing; the result is the same.
-    """
-    body = ", ?+".join(f'"{name}": ?+{_PLAIN_VALUE[kind]}' for name, kind in usual_layout.items())
-    is_usual = F.col("_is_usual")
-    members = F.when(is_usual, _cut(text, usual_layout)).otherwise(_typed("_document", usual_layout))
-    return (
-        rows.withColumn("_is_usual", F.col(text).rlike(r"\A\{" + body + r"\}\z"))
-        .withColumn("_document", F.when(~is_usual, _parse(F.col(text), usual_layout)))
-        .select(*rows.columns, once(members))
-    )
 
+@dataclass(frozen=True)
+class Time:
+    """A string that matches ``pattern`` and begins with a real time to the second, which is its value."""
+
+    name: str
+    pattern: str
+    usual_form: str = r'"[1-9]\d\d\d-\d\d-\d\dT\d\d:00:00"'
+
+    def from_parsed(self, value: Column) -> Column:
+        written = _of_kind(value, "STRING")
+        time = F.substring(written, 1, _TIME_LENGTH).try_cast("timestamp_ntz")
+        return F.when(written.rlike(rf"\A(?!0000){self.pattern}\z"), time)
 
-def once(fields: Column) -> Column:
-    """The fields of a costly struct as a generator of one row, which later filters reuse and don't repeat."""
-    return F.inline(F.array(fields))
+    def from_usual(self, text: Column, position: int, is_last: bool) -> Column:
+        """The time has a fixed length and follows its name after two spaces at most, so it is cut out by bytes."""
+        earliest = F.octet_length(F.substring_index(text, ",", position)) + len(f',"{self.name}":"') + 1
+        around = F.substring(text.cast("binary"), earliest, F.lit(_TIME_LENGTH + 2)).cast("string")
+        return F.substring(around, F.instr(around, "-") - len("YYYY"), F.lit(_TIME_LENGTH)).try_cast("timestamp_ntz")
 
 
-def _cut(text: str, layout: Mapping[str, type]) -> Column:
-    fields = ["true AS is_object"]
-    for position, (name, kind) in enumerate(layout.items(), start=1):
-        is_last = position == len(layout)
-        through_member = text if is_last else f"substring_index({text}, ',', {position})"
-        integer = string = "NULL"
-        if kind is int:
-            integer = f"substring_index({through_member}, ':', -1)"
-            integer = f"substring_index({integer}, '}}', 1)" if is_last else integer
-        else:
-            string = f"""substring_index(substring_index({through_member}, '"', -2), '"', 1)"""
-        fields += [f"try_cast({integer} AS BIGINT) AS {name}_integer", f"CAST({string} AS STRING) AS {name}_text"]
-    return F.expr(f"struct({', '.join(fields)})")
+def with_members(rows: DataFrame, column: str, members: Sequence[Integer | Time]) -> DataFrame:
+    """Add ``is_object`` and a column per member, null unless it is there in its form. A repeated name's last counts.
+
+    Producers normally write just these members, in this order and in their usual forms. Such texts are cut
+    apart directly, which is several times faster than parsing; the result is the same.
+    """
+    text, is_usual, document = F.col(column), F.col("_is_usual"), F.col("_document")
+    layout = ", ?+".join(f'"{member.name}": ?+{member.usual_form}' for member in members)
+    fields = [(is_usual | document.isNotNull()).alias("is_object")]
+    for position, member in enumerate(members):
+        cut_out = member.from_usual(text, position, is_last=position == len(members) - 1)
+        fields.append(F.when(is_usual, cut_out).otherwise(member.from_parsed(document[member.name])).alias(member.name))
+    # Through a generator of one row, or Catalyst would copy the work into every later filter on the result.
+    return (
+        rows.withColumn("_is_usual", text.rlike(r"\A\{" + layout + r"\}\z"))
+        .withColumn("_document", F.when(~is_usual, _parse(text, members)))
+        .select(*rows.columns, F.inline(F.array(F.struct(*fields))))
+        .fillna(False, "is_object")
+    )
 
 
-def _parse(text: Column, names: Iterable[str]) -> Column:
+def _parse(text: Column, members: Sequence[Integer | Time]) -> Column:
     """The members as a struct of variants, or null unless the text is exactly one object."""
     # Only a single JSON value is valid both as an object's member and as an array's one element, so the
     # two wrappers together rule out anything after the value.
-    schema = "document struct<{}>".format(", ".join(f"{name}: variant" for name in names))
+    schema = "document struct<{}>".format(", ".join(f"{member.name}: variant" for member in members))
     as_member = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), schema, _STRICT)
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.when(is_single, as_member["document"])
 
 
-def _typed(document: str, names: Iterable[str]) -> Column:
-    fields = [f"{document} IS NOT NULL AS is_object"]
-    for name in names:
-        member = f"{document}.{name}"
-        fields += [
-            f"IF(schema_of_variant({member}) = '{kind}', try_cast({member} AS {kind}), NULL) AS {name}_{suffix}"
-            for suffix, kind in _KINDS.items()
-        ]
-    return F.expr(f"struct({', '.join(fields)})")
+def _of_kind(value: Column, kind: str) -> Column:
+    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid import schemas
+from demandgrid.models.catalog import ExportedModels, ModelCatalog
 from demandgrid.models.registry import Registry
 from demandgrid.operators import drift
 from demandgrid.operators.features import model_matrix
@@ -128,11 +129,12 @@ def serve(
     registry: str,
     output: str,
     model_name: str = MODEL_NAME,
+    exported: str | None = None,
     version: int | None = None,
 ) -> None:
     """Answer all forecast requests from the count store with one model version, and write the responses."""
     asked, counts = FolderTopic(spark, requests, schemas.REQUESTS).read(), CountStore(spark, store).read()
-    serving.serve(asked, _zones(spark, zones), counts, Registry(spark, registry).catalog(model_name), output, version)
+    serving.serve(asked, _zones(spark, zones), counts, _models(spark, registry, model_name, exported), output, version)
 
 
 def consume(spark: SparkSession, messages: str, store: str, progress: str, every: timedelta | None = None) -> None:
@@ -168,10 +170,11 @@ def serve_stream(
     output: str,
     progress: str,
     model_name: str = MODEL_NAME,
+    exported: str | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Answer forecast requests as they arrive, switching to each newly registered version without a restart."""
-    models, lookup = Registry(spark, registry).catalog(model_name), serving.lookup_in_store(CountStore(spark, store))
+    models, lookup = _models(spark, registry, model_name, exported), serving.lookup_in_store(CountStore(spark, store))
     server = ForecastServer(_zones(spark, zones), models, lookup, output)
     server.start(FolderTopic(spark, requests, schemas.REQUESTS).stream(), progress, every).awaitTermination()
 
@@ -212,5 +215,10 @@ def _demand(spark: SparkSession, path: str) -> DataFrame:
     return read_input(spark, path, schemas.DEMAND)
 
 
+def _models(spark: SparkSession, folder: str, model_name: str, exported: str | None) -> ModelCatalog:
+    registry = Registry(spark, folder)
+    return ExportedModels(spark, exported, registry.profiles) if exported else registry.catalog(model_name)
+
+
 def _training(cyclic: bool) -> TrainingSettings:
     return CYCLIC_TRAINING if cyclic else TrainingSettings()

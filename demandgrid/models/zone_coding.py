@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.operators.ordering import with_position
+from demandgrid.session import small_frame
 from demandgrid.settings import BoostingSettings
 from demandgrid.sources.scratch import materialize
 
 _SCHEMA = "zone_id bigint, zone_code bigint, zone_group bigint"
 
 
+@dataclass(frozen=True)
 class ZoneCoding:
     """Numbers the zones seen in training from 0, by id. All other zones share the next code.
 
@@ -19,24 +23,27 @@ class ZoneCoding:
     that; then it pools zones of similar demand.
     """
 
-    def __init__(self, codes: DataFrame):
-        self.codes = codes
-        self.zone_count, self.group_count = codes.agg(F.count("*"), F.coalesce(F.max("zone_group") + 1, F.lit(0))).first()
+    codes: DataFrame
+    zone_count: int
+    group_count: int
 
     @classmethod
     def fit(cls, train_rows: DataFrame, max_groups: int = BoostingSettings.max_zone_groups) -> ZoneCoding:
         seen = materialize(train_rows.groupBy("zone_id").agg(F.avg("trip_count").alias("level")))
         zone_count = seen.count()
-        coded = with_position(seen, "zone_code", ["zone_id"])
-        group = F.col("zone_code")
-        if zone_count > max_groups:
-            coded = with_position(coded, "rank", ["level", "zone_id"])
-            group = F.floor(F.col("rank") * max_groups / zone_count)
-        return cls(materialize(coded.select("zone_id", "zone_code", group.alias("zone_group"))))
+        if zone_count <= max_groups:
+            zones = sorted(row.zone_id for row in seen.collect())
+            rows = [{"zone_id": zone, "zone_code": code, "zone_group": code} for code, zone in enumerate(zones)]
+            return cls(small_frame(seen.sparkSession, rows, _SCHEMA), zone_count, zone_count)
+
+        ranked = with_position(with_position(seen, "zone_code", ["zone_id"]), "rank", ["level", "zone_id"])
+        group = F.floor(F.col("rank") * max_groups / zone_count).alias("zone_group")
+        return cls(materialize(ranked.select("zone_id", "zone_code", group)), zone_count, max_groups)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ZoneCoding:
-        return cls(spark.read.schema(_SCHEMA).parquet(path))
+        codes = spark.read.schema(_SCHEMA).parquet(path)
+        return cls(codes, *codes.agg(F.count("*"), F.coalesce(F.max("zone_group") + 1, F.lit(0))).first())
 
     def save(self, path: str) -> None:
         self.codes.write.parquet(path)

@@ -7,13 +7,15 @@ table, however many zones and messages there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid.functions import clock
 from demandgrid.operators.wasserstein import ColumnComparison, distances
+from demandgrid.session import side_by_side
 from demandgrid.settings import DriftSettings
 from demandgrid.sources.scratch import materialize
 
@@ -150,33 +152,20 @@ def replay_with_refresh(
     before the holdout, so demand is summarised once however many triggers follow. Each trigger depends on the
     one before, so they are found one after another, on the hourly statistics alone.
     """
-    first_baseline, history_baseline, stats = map(materialize, (first_baseline, history_baseline, stats))
-    last_hours = stats.groupBy("week_start").agg(F.max("pickup_hour").alias("last_hour"))
-
-    def first_trigger(baseline: DataFrame, weeks: DataFrame) -> datetime | None:
-        fired = judge_windows(score_windows(baseline, weeks, settings), settings).where("retrain")
-        return fired.join(last_hours, "week_start").agg(F.min("last_hour")).first()[0]
-
-    def is_trained_on(trigger: datetime) -> Column:
-        return F.col("pickup_hour") < clock.at(trigger) - F.lit(holdout)
-
-    def is_after(trigger: datetime) -> Column:
-        return F.col("pickup_hour") > clock.at(trigger)
-
-    triggers, trigger = [], first_trigger(first_baseline, stats)
-    while trigger is not None:
-        triggers.append(trigger)
-        trigger = first_trigger(history_baseline.where(is_trained_on(trigger)), stats.where(is_after(trigger)))
-
-    numbers = F.array(*(F.when(is_trained_on(time), number) for number, time in enumerate(triggers, start=2)))
-    baselines = first_baseline.withColumn("baseline_no", F.lit(1)).unionByName(
-        history_baseline.withColumn("baseline_no", F.explode(F.array_compact(numbers.cast("array<bigint>"))))
-    )
-    in_force = sum((is_after(time).cast("bigint") for time in triggers), F.lit(1))
-    scores = score_windows(baselines, stats.withColumn("baseline_no", in_force), settings, by=["baseline_no"])
-    sizes = baselines.groupBy("baseline_no").agg(F.count("*").alias("baseline_hours"))
-    verdicts = judge_windows(scores, settings, by=["baseline_no"])
-    return verdicts.join(sizes, "baseline_no", "left").fillna(0, "baseline_hours")
+    hourly = (first_baseline, history_baseline, stats)
+    baseline, history_baseline, weeks = side_by_side(stats.sparkSession, materialize, hourly)
+    last_hours = weeks.groupBy("week_start").agg(F.max("pickup_hour").alias("last_hour"))
+    periods: list[DataFrame] = []
+    while True:
+        described = {"baseline_no": len(periods) + 1, "baseline_hours": baseline.count()}
+        judged = judge_windows(score_windows(baseline, weeks, settings), settings).join(last_hours, "week_start")
+        verdicts = materialize(judged.withColumns({name: F.lit(n).cast("bigint") for name, n in described.items()}))
+        trigger = verdicts.where("retrain").agg(F.min("last_hour")).first()[0]
+        if trigger is None:
+            return reduce(DataFrame.unionByName, periods, verdicts)
+        periods.append(verdicts.where(F.col("last_hour") <= clock.at(trigger)))
+        baseline = history_baseline.where(F.col("pickup_hour") < clock.at(trigger) - F.lit(holdout))
+        weeks = weeks.where(F.col("pickup_hour") > clock.at(trigger))
 
 
 def zone_drift(train_rows: DataFrame, current: DataFrame, settings: DriftSettings = DriftSettings()) -> DataFrame:

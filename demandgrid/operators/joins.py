@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandgrid.session import small_frame
+
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, so that adaptive execution can split a hot key's rows.
@@ -17,3 +19,35 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def join_salted(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    row_id: str,
+    how: str = "inner",
+    min_rows_per_task: int = 5_000,
+) -> DataFrame:
+    """An inner or left join, on the keys and a further condition, of rows that each meet many partners.
+
+    Adaptive execution splits tasks by their bytes, which say little about such a join's work. Here the rows of
+    each key with more than a task's share are dealt out over several tasks by their ``row_id``, and only those
+    keys' partners are copied. ``rows`` is read several times.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    share = max(min_rows_per_task, rows.count() // (4 * spark.sparkContext.defaultParallelism) + 1)
+    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    # Fewer than four keys per core can each hold more than that share.
+    hot_keys = [key.asDict() for key in sizes.where(F.col("_salts") > 1).collect()]
+    if hot_keys:
+        hot, salts = F.broadcast(small_frame(spark, hot_keys, sizes.schema.toDDL())), F.coalesce("_salts", F.lit(1))
+        own_salt, every_salt = F.pmod(F.xxhash64(row_id), salts), F.sequence(F.lit(0), salts - 1)
+        rows = rows.join(hot, keys, "left").select(*rows.columns, own_salt.alias("_salt"))
+        partners = partners.join(hot, keys, "left").select(*partners.columns, F.explode(every_salt).alias("_salt"))
+        keys.append("_salt")
+
+    theirs = {key: f"_partner_{key}" for key in keys}
+    is_pair = [condition, *(F.col(key) == F.col(their_key) for key, their_key in theirs.items())]
+    return rows.join(partners.withColumnsRenamed(theirs), is_pair, how).drop("_salt", *theirs.values())

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandgrid.functions import clock, strict_json
+from demandgrid.functions import clock
 from demandgrid.functions.calendar import week_key
+from demandgrid.functions.strict_json import Integer, Time, with_members
 from demandgrid.operators.ordering import RANGE, in_ranges, over_preceding, with_position
 from demandgrid.operators.panel import PUBLISHED_ORDER
 from demandgrid.schemas import ZONE_HOUR
@@ -14,8 +15,7 @@ from demandgrid.sources.scratch import materialize
 
 OK = "ok"
 
-_LAYOUT = {"zone_id": int, "pickup_hour": str, "trip_count": int}
-_WHOLE_HOUR = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:00:00\z"
+_MEMBERS = [Integer("zone_id"), Time("pickup_hour", r"\d{4}-\d\d-\d\dT\d\d:00:00"), Integer("trip_count")]
 
 
 def encode(demand: DataFrame, first_offset: int = 1) -> DataFrame:
@@ -34,22 +34,15 @@ def decode(messages: DataFrame) -> DataFrame:
     Otherwise the status names the first fault: ``bad_json``, ``bad_zone``, ``bad_time`` or ``bad_count``.
     Only the form is judged, so negative counts and undeclared zones pass.
     """
-    read = strict_json.with_members(messages, "payload", _LAYOUT)
-    written_hour = F.col("pickup_hour_text")
-    hour = F.when(written_hour.rlike(_WHOLE_HOUR), written_hour.try_cast("timestamp_ntz"))
     status = (
         F.when(~F.col("is_object"), "bad_json")
-        .when(F.col("zone_id_integer").isNull(), "bad_zone")
-        .when(F.col("hour").isNull(), "bad_time")
-        .when(F.col("trip_count_integer").isNull(), "bad_count")
+        .when(F.col("zone_id").isNull(), "bad_zone")
+        .when(F.col("pickup_hour").isNull(), "bad_time")
+        .when(F.col("trip_count").isNull(), "bad_count")
         .otherwise(OK)
     )
-    values = {"zone_id": "zone_id_integer", "pickup_hour": "hour", "trip_count": "trip_count_integer"}
-    return read.select("*", strict_json.once(F.struct(hour.alias("hour")))).select(
-        *messages.columns,
-        status.alias("status"),
-        *(F.when(status == OK, F.col(source)).alias(name) for name, source in values.items()),
-    )
+    values = [F.when(status == OK, F.col(member.name)).alias(member.name) for member in _MEMBERS]
+    return with_members(messages, "payload", _MEMBERS).select(*messages.columns, status.alias("status"), *values)
 
 
 def only_good(decoded: DataFrame) -> DataFrame:
@@ -125,11 +118,11 @@ def arrival_windows(good: DataFrame) -> DataFrame:
 
     Runs are found within each range of offsets, and those that cross into the next range are joined up.
     """
-    key = F.struct(*(column.alias(name) for name, column in week_key().items()))
+    year, week = week_key().values()
     in_range = Window.partitionBy(RANGE).orderBy("msg_offset")
     pieces = materialize(
-        in_ranges(materialize(good.select("msg_offset", "pickup_hour", "trip_count")), ["msg_offset"])
-        .withColumn("key", key)
+        in_ranges(materialize(good.select("msg_offset", "pickup_hour", "trip_count")), ["msg_offset"], read_once=True)
+        .withColumn("key", year * 100 + week)
         .withColumn("opens", _differs(F.col("key"), F.lag("key").over(in_range)))
         .withColumn("piece_no", F.sum("opens").over(in_range))
         .groupBy(RANGE, "piece_no", "key")
@@ -163,7 +156,7 @@ def arrival_windows(good: DataFrame) -> DataFrame:
         pieces.join(F.broadcast(shifts), RANGE)
         .withColumn("window_no", F.col("piece_no") + F.col("shift"))
         .where(F.col("window_no") < F.col("open_window"))
-        .groupBy("window_no", "key.week_year", "key.week_number")
+        .groupBy("window_no", F.expr("key DIV 100").alias("week_year"), F.expr("key % 100").alias("week_number"))
         .agg(
             F.min("first_offset").alias("first_offset"),
             F.max("last_offset").alias("last_offset"),

@@ -18,14 +18,15 @@ RANGE = "_range"
 SEQUENCE = "_sequence"
 
 
-def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_ranges(frame: DataFrame, order: Sequence[str], read_once: bool = False) -> DataFrame:
     """Cut the rows into consecutive ranges of ``order``, which should tell all rows apart.
 
-    ``RANGE`` numbers the ranges. ``SEQUENCE`` rises with the order, by one at a time within a range. The
-    cuts come from a sample, so the result is stored: every reader must see the same ones.
+    ``RANGE`` numbers the ranges. ``SEQUENCE`` rises with the order, by one at a time within a range. The cuts
+    come from a sample, and every reader must see the same ones, so the result is stored unless ``read_once``.
     """
-    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({RANGE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ordered.withColumns({RANGE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()})
+    return ranged if read_once else materialize(ranged)
 
 
 def over_preceding(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandgrid.functions import clock
 from demandgrid.functions.calendar import calendar_columns
 from demandgrid.operators.features import with_profile
+from demandgrid.operators.joins import join_salted, join_skewed
 from demandgrid.operators.ordering import in_ranges, over_preceding
 from demandgrid.operators.trailing import trailing_aggregates, with_trailing_hours
 from demandgrid.schemas import ZONE_HOUR
@@ -43,41 +44,40 @@ def trailing_as_received(
     """Add ``known_hours`` and the features that the store could give at each request's ``received_at``.
 
     A count is known once it has been written, by a message or by loading ``stored`` at ``stored_at``, until
-    ``retention`` after the winning write. ``asked`` has no row twice and is read several times.
+    ``retention`` after the winning write. ``asked`` has a unique ``request_id``. All inputs are read several times.
 
     Each key's writes are first summarised in one row, so a request meets at most one row per hour of its
     lookback however often that hour was rewritten. That row settles it unless the request came between the
     key's first and last write; only those few look at the single writes.
     """
     loaded = stored.select(*ZONE_HOUR, "trip_count", clock.at(stored_at).alias("received_at"))
-    writes = materialize(
-        _within_reach(good.unionByName(loaded, allowMissingColumns=True), asked, settings.lookback).select(
-            "zone_id",
-            clock.hour_number("pickup_hour").alias("hour_no"),
-            "msg_offset",
-            F.col("received_at").alias("written_at"),
-            "trip_count",
-        )
+    writes = _within_reach(good.unionByName(loaded, allowMissingColumns=True), asked, settings.lookback).select(
+        "zone_id",
+        clock.hour_number("pickup_hour").alias("hour_no"),
+        "msg_offset",
+        F.col("received_at").alias("written_at"),
+        "trip_count",
     )
     keys = materialize(_summarise_writes(writes)).withColumn("block", _block(F.col("hour_no"), settings.lookback))
     reaching = asked.withColumns(
         {"asked_no": clock.hour_number("pickup_hour"), "expired_until": F.col("received_at") - F.lit(retention)}
     ).withColumn("block", F.explode(_blocks_before(F.col("asked_no"), settings.lookback)))
 
-    def met(summaries: DataFrame) -> DataFrame:
-        pairs = reaching.join(summaries, ["zone_id", "block"])
-        pairs = pairs.withColumn("hours_back", F.col("asked_no") - F.col("hour_no"))
-        return pairs.where(F.col("hours_back").between(1, settings.lookback))
-
+    hours_back = F.col("asked_no") - F.col("hour_no")
+    is_reached = hours_back.between(1, settings.lookback)
     now, first, last = F.col("received_at"), F.col("first_write"), F.col("last_write")
-    carried = [*asked.columns, "hours_back", "expired_until"]
-    settled = met(keys).where(now >= last).select(*carried, "written_at", "trip_count")
-    unsettled = met(keys.where(first < last)).where((now >= first) & (now < last)).select(*carried, "hour_no")
-    seen = settled.unionByName(_winning_writes(unsettled, writes).select(settled.columns))
+    rewritten = reaching.join(keys.where(first < last), ["zone_id", "block"])
+    interim = _interim_counts(rewritten.where(is_reached & (now >= first) & (now < last)), writes)
 
-    known = seen.where(F.col("written_at") > F.col("expired_until"))
-    every_request = known.unionByName(asked, allowMissingColumns=True)
-    return every_request.groupBy(asked.columns).agg(*trailing_aggregates(settings))
+    final_count = F.when(F.col("written_at") > F.col("expired_until"), F.col("trip_count"))
+    seen_count = F.when(now >= last, final_count).otherwise(F.try_element_at("interim", "hour_no"))
+    prepared = materialize(reaching.join(interim, "request_id", "left"))
+    return (
+        join_salted(prepared, keys, ["zone_id", "block"], is_reached, "request_id", "left")
+        .withColumns({"hours_back": hours_back, "trip_count": seen_count})
+        .groupBy(asked.columns)
+        .agg(*trailing_aggregates(settings))
+    )
 
 
 def next_hour_features(history: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -117,13 +117,15 @@ def _blocks_before(hour_no: Column, lookback: int) -> Column:
 
 
 def _within_reach(counts: DataFrame, asked: DataFrame, lookback: int) -> DataFrame:
-    """Drop, ahead of any shuffle, the counts that no request reaches; with too many requests, keep all."""
-    if 2 * asked.count() > _MAX_BROADCAST_BLOCKS:
-        return counts
+    """Drop, ahead of any shuffle, the blocks of counts that no request reaches."""
     hour_no = clock.hour_number("pickup_hour")
-    blocks = asked.select("zone_id", F.explode(_blocks_before(hour_no, lookback)).alias("block"))
-    placed = counts.withColumn("block", _block(hour_no, lookback))
-    return placed.join(F.broadcast(blocks), ["zone_id", "block"], "semi").drop("block")
+    requests, first, last = asked.agg(F.count("*"), F.min(hour_no) - lookback, F.max(hour_no)).first()
+    # With too many requests to broadcast their zones, only the blocks are, which the calendar bounds.
+    keys = ["zone_id", "block"] if 2 * requests <= _MAX_BROADCAST_BLOCKS else ["block"]
+    reached = asked.withColumn("block", F.explode(_blocks_before(hour_no, lookback))).select(keys).distinct()
+    in_range = F.col("pickup_hour").between(*(clock.hour_from_number(F.lit(end)) for end in (first, last)))
+    placed = counts.where(in_range).withColumn("block", _block(hour_no, lookback))
+    return placed.join(F.broadcast(reached), keys, "semi").drop("block")
 
 
 def _summarise_writes(writes: DataFrame) -> DataFrame:
@@ -141,19 +143,22 @@ def _summarise_writes(writes: DataFrame) -> DataFrame:
     )
 
 
-def _winning_writes(questions: DataFrame, writes: DataFrame) -> DataFrame:
-    """Give each question the highest-ranking write of its key that had been made by ``received_at``."""
+def _interim_counts(questions: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per request, ``interim``: by hour, the live count of the highest-ranking write made before it came."""
     key = ["zone_id", "hour_no"]
-    questions = materialize(questions)
-    events = writes.join(questions, key, "semi").select(
+    questions = materialize(questions.select(*key, "received_at", "request_id", "expired_until"))
+    events = join_skewed(writes, questions.select(key).distinct(), key, "semi").select(
         *key,
         F.col("written_at").alias("received_at"),
         "msg_offset",
         F.struct("msg_offset", "written_at", "trip_count").alias("write"),
     )
-    # Writes have no ``tiebreak``, which sorts them ahead of the questions of the same moment.
-    numbered = questions.withColumn("tiebreak", F.xxhash64(*questions.columns))
-    order = [*key, "received_at", "tiebreak", "msg_offset"]
-    timeline = in_ranges(events.unionByName(numbered, allowMissingColumns=True), order)
-    answered = over_preceding(timeline, key, maxima={"winner": F.col("write")}).where(F.col("write").isNull())
-    return answered.select(*questions.columns, "winner.written_at", "winner.trip_count")
+    # Writes have no ``request_id``, which sorts them ahead of the requests of the same moment.
+    order = [*key, "received_at", "request_id", "msg_offset"]
+    timeline = in_ranges(materialize(events).unionByName(questions, allowMissingColumns=True), order)
+    return (
+        over_preceding(timeline, key, maxima={"winner": F.col("write")})
+        .where(F.col("winner.written_at") > F.col("expired_until"))
+        .groupBy("request_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour_no", "winner.trip_count"))).alias("interim"))
+    )

@@ -7,19 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.functions import clock, strict_json
+from demandgrid.functions import clock
+from demandgrid.functions.strict_json import Integer, Time, with_members
 from demandgrid.operators.history import store_key
-from demandgrid.operators.joins import join_skewed
+from demandgrid.operators.joins import join_salted, join_skewed
 from demandgrid.operators.messages import OK
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import RETENTION
 
-_LAYOUT = {"zone_id": int, "pickup_hour": str}
-_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(?:\.[0-9]++)?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
-)
-_LENGTH_TO_THE_SECOND = len("YYYY-MM-DDTHH:MM:SS")
+_MEMBERS = [
+    Integer("zone_id", or_digits=True),
+    Time(
+        "pickup_hour",
+        pattern=r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?",
+        usual_form=r'"[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d"',
+    ),
+]
 
 
 def validate(requests: DataFrame, zones: DataFrame) -> DataFrame:
@@ -29,22 +32,16 @@ def validate(requests: DataFrame, zones: DataFrame) -> DataFrame:
     declared, and written as an integer or a string of digits. The time is taken as written: an offset is
     dropped and never converted.
     """
-    written_zone, written_time = F.col("zone_id_text"), F.col("pickup_hour_text")
-    quoted_zone = F.when(written_zone.rlike(r"\A[0-9]++\z"), written_zone.try_cast("bigint"))
-    to_the_second = F.substring(written_time, 1, _LENGTH_TO_THE_SECOND).try_cast("timestamp_ntz")
-    asked = (
-        strict_json.with_members(requests, "body", _LAYOUT)
-        .select("*", strict_json.once(F.struct(F.when(written_time.rlike(_TIME), to_the_second).alias("time"))))
-        .withColumn("zone", F.coalesce("zone_id_integer", quoted_zone))
-        .join(zones.select(F.col("zone_id").alias("zone"), F.lit(True).alias("is_declared")), "zone", "left")
-    )
+    declared = zones.select("zone_id", F.lit(True).alias("is_declared"))
+    asked = with_members(requests, "body", _MEMBERS).join(declared, "zone_id", "left")
+    time = F.col("pickup_hour")
     status = (
         F.when(~F.col("is_object"), "bad_json")
         .when(F.col("is_declared").isNull(), "bad_zone")
-        .when(F.col("time").isNull(), "bad_time")
+        .when(time.isNull(), "bad_time")
         .otherwise(OK)
     )
-    values = {"zone_id": F.col("zone"), "pickup_time": F.col("time"), "pickup_hour": clock.hour_start("time")}
+    values = {"zone_id": F.col("zone_id"), "pickup_time": time, "pickup_hour": clock.hour_start(time)}
     return asked.select(
         "request_id",
         "received_at",
@@ -73,5 +70,5 @@ def pair_with_counts(accepted: DataFrame, good: DataFrame, within: timedelta = R
     asked = accepted.select("request_id", *ZONE_HOUR, F.col("received_at").alias("asked_at"))
     is_near = F.col("received_at").between(F.col("asked_at") - F.lit(within), F.col("asked_at") + F.lit(within))
     wait = clock.whole_seconds("asked_at", "received_at")
-    pairs = asked.join(good, ZONE_HOUR).where(is_near)
+    pairs = join_salted(asked, good, ZONE_HOUR, is_near, "request_id")
     return pairs.select("request_id", "msg_offset", *ZONE_HOUR, "trip_count", wait.alias("wait_s"))

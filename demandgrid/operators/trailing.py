@@ -40,7 +40,7 @@ def with_trailing_rows(demand: DataFrame, settings: FeatureSettings = FeatureSet
         "*",
         f"row_number() OVER ({in_time}) - 1 AS {EARLIER_ROWS}",
         *(f"double(lag(trip_count, {lag}) OVER ({in_time})) AS {name}" for name, lag in settings.lag_columns.items()),
-        *_frame_sums(f"{in_time} ROWS", settings),
+        *_running_sums(f"{in_time} ROWS", settings),
     )
     means = [
         f"IF({EARLIER_ROWS} > 0, {_total(width)} / least({EARLIER_ROWS}, {width}), NULL) AS {name}"
@@ -67,7 +67,7 @@ def with_trailing_hours(demand: DataFrame, settings: FeatureSettings = FeatureSe
     deviations = [f"{_deviation(width)} AS {name}" for name, width in settings.deviation_columns.items()]
     return (
         demand.withColumn("_hour_no", clock.hour_number("pickup_hour"))
-        .selectExpr("*", *lags, *_frame_sums(in_time, settings))
+        .selectExpr("*", *lags, *_running_sums(in_time, settings))
         .selectExpr(*demand.columns, *settings.lag_columns, *means, *deviations)
     )
 
@@ -94,30 +94,38 @@ def trailing_aggregates(settings: FeatureSettings = FeatureSettings()) -> list[C
     ]
 
 
-def _frame_sums(window: str, settings: FeatureSettings) -> list[str]:
-    """The sums that :func:`_total` and :func:`_deviation` read, for every width."""
-
-    def running(term: str, steps_back: int) -> str:
-        return f"sum({term}) OVER ({window} BETWEEN UNBOUNDED PRECEDING AND {steps_back} PRECEDING)"
-
+def _running_sums(window: str, settings: FeatureSettings) -> list[str]:
+    """The sums up to the start of each frame, and up to the row itself as the width 0."""
+    with_squares = {0, *settings.deviation_widths}
     return [
-        f"{running(term, 1)} - coalesce({running(term, width + 1)}, 0) AS _{name}_{width}"
-        for width in sorted({*settings.mean_widths, *settings.deviation_widths})
-        for name, term in (_COUNTS | _SQUARES if width in settings.deviation_widths else _COUNTS).items()
+        f"sum({term}) OVER ({window} BETWEEN UNBOUNDED PRECEDING AND {width + 1} PRECEDING) AS _{name}_{width}"
+        for width in sorted({*settings.mean_widths, *with_squares})
+        for name, term in (_COUNTS | _SQUARES if width in with_squares else _COUNTS).items()
     ]
 
 
+def _in_frame(name: str, width: int) -> str:
+    return f"(coalesce(_{name}_0, 0) - coalesce(_{name}_{width}, 0))"
+
+
 def _total(width: int) -> str:
-    return f"coalesce(double(_large_{width} + _small_{width}), double(_small_{width}), 0D)"
+    small, large = (_in_frame(name, width) for name in _COUNTS)
+    return _unless_large(f"double({small})", f"double({large} + {small})")
 
 
 def _deviation(width: int) -> str:
     def spread(total: str, squares: str) -> str:
-        return f"double({squares} * {width} - {total} * {total})"
-
-    small, large, huge = (f"_{name}_{width}" for name in _SQUARES)
-    all_squares = f"({huge} + coalesce({large}, 0) + {small})"
-    with_huge = f"IF({huge} > 0, greatest({spread(_total(width), all_squares)}, 0), NULL)"
-    with_large = spread(f"(_large_{width} + _small_{width})", f"({large} + {small})")
-    all_small = spread(f"_small_{width}", small)
-    return f"sqrt(coalesce({with_huge}, {with_large}, {all_small}, 0D) / {width * (width - 1)})"
+        return f"double(({squares}) * {width} - ({total}) * ({total}))"
+
+    small, large = (_in_frame(name, width) for name in _COUNTS)
+    small_squares, large_squares, huge_squares = (_in_frame(name, width) for name in _SQUARES)
+    exact = spread(f"{large} + {small}", f"{large_squares} + {small_squares}")
+    rounded = spread(f"double({large} + {small})", f"{huge_squares} + {large_squares} + {small_squares}")
+    either = _unless_large(spread(small, small_squares), f"IF({huge_squares} > 0, greatest({rounded}, 0), {exact})")
+    return f"sqrt({either} / {width * (width - 1)})"
+
+
+def _unless_large(usual: str, general: str) -> str:
+    # The lambda keeps the rare decimal arithmetic out of the generated code. There it would push the method
+    # past the size up to which the JVM compiles it, which slows every row down several times.
+    return f"IF(_large_0 IS NULL, {usual}, transform(array(0), unused -> {general})[0])"

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandgrid.models.registry import Registry
 from demandgrid.operators import drift, features, history
 from demandgrid.operators.panel import split_at
 from demandgrid.plans.drift_check import drift_reports, report_weeks
 from demandgrid.queries.inputs import RETRAIN_TRIGGER, Inputs
+from demandgrid.schemas import ZONE_HOUR
+from demandgrid.session import side_by_side
 from demandgrid.settings import STREAM_START, FeatureSettings, TrainingSettings
 from demandgrid.sources.scratch import materialize
 
@@ -21,13 +24,17 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the baseline of the first training and then that of a retrain, and read both snapshots back."""
+    """Save the baseline and profile of the first training and then of a retrain; read both baselines back."""
     data = Inputs(spark, data_dir)
-    snapshots = data.saved_baseline()
+    registry = Registry(spark, data.scratch("registry"))
     retrained_on = features.retraining_matrix(data.history, RETRAIN_TRIGGER).where(features.is_split(features.TRAIN))
-    snapshots.save(drift.baseline_of(retrained_on))
-    original = snapshots.original.read().select(F.lit("original").alias("snapshot"), "*")
-    return original.unionByName(snapshots.current.read().select(F.lit("current").alias("snapshot"), "*"))
+    trainings = [rows.select(*ZONE_HOUR, "hour_of_day", "trip_count") for rows in (data.train_rows, retrained_on)]
+    for train_rows in side_by_side(spark, materialize, trainings):
+        registry.baselines.save(drift.baseline_of(train_rows))
+        registry.profiles.save(features.zone_hour_profile(train_rows))
+
+    original = registry.baselines.original.read().select(F.lit("original").alias("snapshot"), "*")
+    return original.unionByName(registry.baselines.read().select(F.lit("current").alias("snapshot"), "*"))
 
 
 def citywide_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

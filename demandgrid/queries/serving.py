@@ -10,6 +10,7 @@ from demandgrid.operators import evaluation, history, point_in_time, requests
 from demandgrid.plans import serving
 from demandgrid.queries.inputs import Inputs
 from demandgrid.schemas import ZONE_HOUR
+from demandgrid.session import side_by_side
 from demandgrid.settings import FeatureSettings
 from demandgrid.sources.scratch import materialize
 
@@ -36,8 +37,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and rolling features each request really saw, given what had arrived and not yet expired."""
     data = Inputs(spark, data_dir)
-    asked = materialize(data.accepted_requests.drop("pickup_time"))
-    return point_in_time.trailing_as_received(asked, data.zone_counts, data.good_messages).drop("received_at")
+    asked, good = side_by_side(spark, materialize, [data.accepted_requests.drop("pickup_time"), data.good_messages])
+    return point_in_time.trailing_as_received(asked, data.zone_counts, good).drop("received_at")
 
 
 def serve_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ def local_session(cores: int | str = "*", memory: str = "8g", config: Mapping[st
     settings = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        # Hourly counts compress to about a byte per row, so even a small file is worth splitting.
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python line behind every column expression takes longer than planning the query.

@@ -41,6 +41,9 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def set_modified(self, milliseconds: int) -> None:
+        self._system.setTimes(self._path, milliseconds, -1)
+
     def publish_as(self, target: Location) -> None:
         """Give finished output its final name in one step. The name must be free."""
         if target.exists():

@@ -35,7 +35,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
-        self._part_by = None if part_by is None else part_by.cast("string")
+        self._part_by = part_by
         self._last_seen: dict = {"version": 0, "parts": {}, "batch": None}
 
     @property
@@ -80,7 +80,8 @@ class Table:
         """Rewrite just the parts that ``rows`` fall into as ``combine(stored, rows)``."""
         touched = [_WHOLE]
         if self._part_by is not None and self.exists():
-            touched = [label for (label,) in rows.select(self._part_by).distinct().collect()]
+            parts = rows.select(self._part_by.alias(_PART)).distinct()
+            touched = [label for (label,) in parts.select(F.col(_PART).cast("string")).collect()]
         self.replace_parts(combine(self.read(touched), rows), clear=touched, batch=batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import time
 import uuid
 from typing import Protocol
 
@@ -37,7 +39,7 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 class FolderTopic:
     """A folder that grows by whole segments.
 
-    A segment appears all at once and a micro-batch takes every segment that has appeared. So when rows are
+    A segment appears all at once, and a stream takes its files in the order of publication. So when rows are
     published in order, no batch holds a row that belongs before one of an earlier batch.
     """
 
@@ -50,15 +52,23 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Don't limit the files per batch on an object store, which ignores the times that order them."""
+        reader = self._spark.readStream.schema(self._schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
         numbered = rows.withColumn("segment", F.lit(0) if segment is None else segment)
         numbered.write.partitionBy("segment").parquet(incoming.uri)
         written = sorted(incoming.names(), key=lambda name: int(name.removeprefix("segment=")))
+        # A file stream goes by modification time, and tasks finish in any order.
+        times = itertools.count(time.time_ns() // 1_000_000)
         for position, name in enumerate(written, start=len(self._folder.names())):
+            for file in (incoming / name).names():
+                (incoming / name / file).set_modified(next(times))
             (incoming / name).publish_as(self._folder / f"segment-{position:010d}")
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from demandgrid import schemas
 from demandgrid.functions import clock
 from demandgrid.operators import history, point_in_time, requests
+from demandgrid.operators.joins import join_salted
 from demandgrid.operators.trips import in_declared_zones
 from demandgrid.queries import drift, features, trips
 from demandgrid.queries.inputs import Inputs
 from demandgrid.sources.scratch import materialize
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 @pytest.fixture
@@ -76,3 +77,15 @@ def test_the_rows_of_a_hot_key_are_split_over_tasks(crowded, plan_of, join):
     joined = join(materialize(asked), history.merged_demand(stored, frame(crowded, [], schemas.GOOD_MESSAGES)))
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_key_and_changes_no_result(crowded, how):
+    rows = crowded.range(3_000).selectExpr("id", "if(id % 3 = 0, nullif(id % 50, 9), 7) AS key")
+    partners = crowded.range(400).selectExpr("id AS partner", "id % 40 AS key")
+    fits = F.col("partner") < F.col("id")
+    crowded.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    salted = join_salted(rows, partners, ["key"], fits, "id", how, min_rows_per_task=10)
+    plain = rows.join(partners.withColumnRenamed("key", "other"), [F.col("key") == F.col("other"), fits], how)
+    assert tuples(salted) == tuples(plain.drop("other"))
+    assert salted.select("key", F.spark_partition_id()).distinct().where("key = 7").count() > 3

@@ -21,6 +21,7 @@ from demandgrid.sources.snapshots import Snapshots
 from demandgrid.sources.table import Table, read_input
 from demandgrid.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from demandgrid.sources.trip_files import TripFiles, TripTable
+from demandgrid.streaming.micro_batches import for_each_batch
 from tests.support import HOUR, frame, tuples
 
 JUNE, JULY = datetime(2025, 6, 30, 23), datetime(2025, 7, 1)
@@ -146,6 +147,18 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path):
     assert tuples(good_messages(topic.read()), "msg_offset", "trip_count") == [(1, 5), (2, 0), (3, 7)]
 
 
+def test_a_stream_reads_published_demand_in_time_order(many_partitions, tmp_path):
+    topic, batches = FolderTopic(many_partitions, str(tmp_path / "topic")), []
+    demand = [(zone, JUNE + step * HOUR, 1) for zone in (1, 2) for step in range(20, -20, -1)]
+    publish_demand(frame(many_partitions, demand, schemas.DEMAND), topic)
+
+    def note(batch, _label):
+        batches.append([offset for (offset,) in tuples(batch, "msg_offset")])
+
+    for_each_batch(topic.stream(files_per_batch=1), note, str(tmp_path / "progress")).awaitTermination()
+    assert len(batches) > 3 and [offset for batch in batches for offset in batch] == list(range(1, 81))
+
+
 def test_kafka_records_are_keyed_by_zone_and_read_back(spark):
     assert isinstance(open_topic(spark, "kafka://broker.invalid:9092/counts"), KafkaTopic)
     text = '{"zone_id":7,"pickup_hour":"2025-07-01T00:00:00","trip_count":1}'
