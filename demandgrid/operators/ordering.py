@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandgrid.sources.scratch import materialize
+from demandgrid.sources.scratch import checkpointed, materialize
 
 RANGE = "_range"
 SEQUENCE = "_sequence"
@@ -65,12 +65,17 @@ def over_preceding(
 
 
 def with_position(frame: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 0 by ``order``; without ``keys`` the table is one group."""
-    ranged = in_ranges(frame, [*keys, *order])
+    """Number the rows of each group from 0 by ``order``.
+
+    Without ``keys`` the table is one group, and the result's partitions follow the order too.
+    """
     if keys:
+        ranged = in_ranges(frame, [*keys, *order])
         return over_preceding(ranged, keys, sums={name: F.lit(1)}).select(*frame.columns, name)
 
     # One group needs no second shuffle: the sequence numbers are shifted, by one broadcast row per range.
+    # A checkpoint keeps the partitions as they are, which a written table would not.
+    ranged = checkpointed(in_ranges(frame, order, read_once=True))
     sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(RANGE)) - F.col("size")
     shifts = sizes.select(RANGE, (rows_before - F.col("first")).alias("_shift"))

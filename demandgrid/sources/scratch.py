@@ -46,6 +46,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and continue from a reliable checkpoint of its partitions."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
