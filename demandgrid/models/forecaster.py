@@ -68,7 +68,8 @@ class Forecaster:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forecaster:
         model = json.loads(Location(spark, f"{folder}/model.json").read_text())
-        features = {name: tuple(value) if isinstance(value, list) else value for name, value in model["features"].items()}
+        saved = model["features"]
+        features = {name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()}
         return cls(
             Ensemble(**model["ensemble"]),
             spark.read.schema(schemas.PROFILE).parquet(f"{folder}/profile"),

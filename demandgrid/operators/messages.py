@@ -20,11 +20,19 @@ _MEMBERS = [Integer("zone_id"), Time("pickup_hour", r"\d{4}-\d\d-\d\dT\d\d:00:00
 
 def encode(demand: DataFrame, first_offset: int = 1) -> DataFrame:
     """One JSON message per demand row, numbered by hour and then zone, and dated at the end of its hour."""
-    members = F.struct("zone_id", clock.iso_text("pickup_hour").alias("pickup_hour"), "trip_count")
+    payload = F.concat(
+        F.lit('{"zone_id":'),
+        "zone_id",
+        F.lit(',"pickup_hour":"'),
+        clock.iso_text("pickup_hour"),
+        F.lit('","trip_count":'),
+        "trip_count",
+        F.lit("}"),
+    )
     return with_position(demand, "position", PUBLISHED_ORDER).select(
         (F.col("position") + first_offset).alias("msg_offset"),
         (F.col("pickup_hour") + clock.hours(1)).alias("received_at"),
-        F.to_json(members).alias("payload"),
+        payload.alias("payload"),
     )
 
 

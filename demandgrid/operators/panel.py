@@ -26,8 +26,9 @@ _MAX_BROADCAST_HOURS = 1_000_000
 def covered_hours(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every ``pickup_hour`` from the first counted to the last, or of any group of the columns ``by``."""
     spans = counts.groupBy(*by).agg(F.min("pickup_hour").alias("first"), F.max("pickup_hour").alias("last"))
-    numbers = spans.select(F.explode(F.sequence(clock.hour_number("first"), clock.hour_number("last"))).alias("hour_no"))
-    return numbers.distinct().select(clock.hour_from_number(F.col("hour_no")).alias("pickup_hour"))
+    each_hour = F.explode(F.sequence(clock.hour_number("first"), clock.hour_number("last")))
+    numbers = spans.select(each_hour.alias("hour_no")).distinct()
+    return numbers.select(clock.hour_from_number(F.col("hour_no")).alias("pickup_hour"))
 
 
 def dense_panel(counts: DataFrame, zones: DataFrame, hours: DataFrame) -> DataFrame:

@@ -82,10 +82,8 @@ def trailing_as_received(
 
 def next_hour_features(history: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Per zone, the features of the hour after its latest count, and the ``recent`` rows they rest on."""
-    latest_first = Window.partitionBy("zone_id").orderBy(F.desc("pickup_hour")).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = history.withColumns(
-        {"rows_back": F.row_number().over(latest_first), "latest": F.max("pickup_hour").over(latest_first)}
-    )
+    back = Window.partitionBy("zone_id").orderBy(F.desc("pickup_hour")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = history.withColumns({"rows_back": F.row_number().over(back), "latest": F.max("pickup_hour").over(back)})
     # Spark applies the limit on ``rows_back`` before the shuffle, so the older rows never travel.
     return (
         ranked.where(F.col("rows_back") <= settings.lookback)

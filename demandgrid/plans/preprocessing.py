@@ -59,7 +59,9 @@ def preprocess(
     return tables
 
 
-def quarantine_trips(trips: DataFrame, zones: DataFrame, path: str, settings: TripSettings = TripSettings()) -> DataFrame:
+def quarantine_trips(
+    trips: DataFrame, zones: DataFrame, path: str, settings: TripSettings = TripSettings()
+) -> DataFrame:
     """Store the trips that cleaning drops, unchanged but for their ``outcome``; return the counts per outcome."""
     judged = with_outcome(trips, zones, settings)
     Table(trips.sparkSession, path, judged.schema.toDDL()).overwrite(judged.where(F.col("outcome") != KEPT))

@@ -41,8 +41,8 @@ def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and MAPE of every exported model on the same train and validation rows."""
     data = Inputs(spark, data_dir)
-    scored = scoring.with_each_prediction(features.training_matrix(data.zone_counts), data.exported_models().ensembles())
-    return evaluation.errors_by(scored, ["model_version", "split"])
+    matrix, ensembles = features.training_matrix(data.zone_counts), data.exported_models().ensembles()
+    return evaluation.errors_by(scoring.with_each_prediction(matrix, ensembles), ["model_version", "split"])
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:

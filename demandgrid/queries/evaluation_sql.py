@@ -54,8 +54,9 @@ FIRST_VALIDATION_WEEK = f"""
 """
 
 ERROR_BREAKDOWN = f"""
-    SELECT ['zone_hour', 'zone', 'hour', 'all'][grouping(zone_id, hour_of_day) + 1] AS group_level, zone_id, hour_of_day,
-           count(*) AS row_count, avg(prediction - trip_count) AS bias, avg(abs(prediction - trip_count)) AS mae,
+    SELECT ['zone_hour', 'zone', 'hour', 'all'][grouping(zone_id, hour_of_day) + 1] AS group_level,
+           zone_id, hour_of_day, count(*) AS row_count,
+           avg(prediction - trip_count) AS bias, avg(abs(prediction - trip_count)) AS mae,
            sqrt(avg(pow(prediction - trip_count, 2))) AS rmse, sqrt(avg(pow(lag_168h - trip_count, 2))) AS naive_rmse
     FROM ({_SCORED}) GROUP BY CUBE (zone_id, hour_of_day) HAVING count(*) > 0
 """
@@ -74,8 +75,8 @@ STOPPED_CURVES = f"""
     ),
     curves AS (SELECT model_version, round_no, sqrt(avg(miss * miss)) AS val_rmse FROM rounds GROUP BY ALL),
     ranked AS (
-        SELECT *, arg_min(round_no, (val_rmse, round_no)) OVER (PARTITION BY model_version ORDER BY round_no) AS best_round
-        FROM curves
+        SELECT *, arg_min(round_no, (val_rmse, round_no)) OVER so_far AS best_round
+        FROM curves WINDOW so_far AS (PARTITION BY model_version ORDER BY round_no)
     ),
     reached AS (
         FROM ranked QUALIFY round_no <= coalesce(min(round_no) FILTER (round_no - best_round = 50)

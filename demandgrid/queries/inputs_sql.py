@@ -69,8 +69,8 @@ VALIDATED = f"""
                 WHEN asked_time IS NULL THEN 'bad_time' ELSE 'ok' END AS status,
            asked_zone, asked_time
     FROM (
-        SELECT *,
-               coalesce({_json_integer("zone_id")}, TRY_CAST({_json_text("zone_id", "[0-9]+")} AS BIGINT)) AS asked_zone,
+        SELECT *, TRY_CAST({_json_text("zone_id", "[0-9]+")} AS BIGINT) AS quoted_zone,
+               coalesce({_json_integer("zone_id")}, quoted_zone) AS asked_zone,
                TRY_CAST(left({_json_text("pickup_hour", _ANY_TIME)}, 19) AS TIMESTAMP) AS asked_time
         FROM (SELECT *, {_json_object("body")} AS document FROM forecast_requests)
     )

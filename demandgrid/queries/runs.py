@@ -19,7 +19,8 @@ def log_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry(spark, data.scratch("registry"))
     registry.runs.overwrite(data.training_runs)
     params, metrics = measure_matrix(features.training_matrix(data.zone_counts))
-    registry.log(Run("naive_baselines", "naive", "naive_baselines", datetime.now(), {"model": "naive"}, params, metrics))
+    name = "naive_baselines"
+    registry.log(Run(name, "naive", name, datetime.now(), {"model": "naive"}, params, metrics))
     return runs.logged_values(registry.runs.read())
 
 

@@ -91,7 +91,7 @@ MODEL_GAINS = f"""
            (first_rmse - best_rmse) / nullif(first_rmse, 0) AS gain,
            first(list_min([error FOR error IN naive IF isfinite(error)]) ORDER BY model_version) AS naive_rmse
     FROM (
-        SELECT *, [metrics['baseline_lag1_rmse'], metrics['baseline_lag24_rmse'], metrics['baseline_lag168_rmse']] AS naive
+        SELECT *, [metrics['baseline_lag' || lag || '_rmse'] FOR lag IN [1, 24, 168]] AS naive
         FROM ({_VERSIONS}) WHERE isfinite(val_rmse)
     ) GROUP BY model_name
 """

@@ -64,4 +64,5 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's next 24 hours by the newest exported model, each forecast feeding the following ones."""
     data = Inputs(spark, data_dir)
     forecaster = data.exported_models(data.saved_profile()).load()
-    return forecaster.forecast_ahead(data.zones, history.merged_demand(data.zone_counts, materialize(data.good_messages)))
+    demand = history.merged_demand(data.zone_counts, materialize(data.good_messages))
+    return forecaster.forecast_ahead(data.zones, demand)

@@ -73,7 +73,9 @@ COUNTS_OF_ALL_FILES = f"""
 
 def _panel(grouping: str) -> str:
     return f"""
-        WITH spans AS (SELECT min(pickup_hour) AS first_hour, max(pickup_hour) AS last_hour FROM ({_PICKUPS}) {grouping}),
+        WITH spans AS (
+            SELECT min(pickup_hour) AS first_hour, max(pickup_hour) AS last_hour FROM ({_PICKUPS}) {grouping}
+        ),
         covered AS (SELECT DISTINCT unnest(generate_series(first_hour, last_hour, INTERVAL 1 HOUR)) AS hour FROM spans)
         SELECT zone_id, pickup_hour, coalesce(trip_count, 0) AS trip_count
         FROM (SELECT zone_id, unnest((SELECT list(hour) FROM covered)) AS pickup_hour FROM zones)

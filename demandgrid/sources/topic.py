@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
 import time
 import uuid
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
+from demandgrid.functions import clock
 from demandgrid.sources.files import Location
+from demandgrid.sources.scratch import materialize
 
 _KAFKA = "kafka://"
 
@@ -25,8 +26,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """Everything, from the earliest offset on, as it is published."""
 
-    def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
-        """Add the rows at once, or in one step per value of the integer ``segment``, lowest first."""
+    def publish(self, rows: DataFrame) -> None:
+        """Add rows, whose partitions are in order, after those already there."""
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -59,17 +60,13 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
-    def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
+    def publish(self, rows: DataFrame) -> None:
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
-        numbered = rows.withColumn("segment", F.lit(0) if segment is None else segment)
-        numbered.write.partitionBy("segment").parquet(incoming.uri)
-        written = sorted(incoming.names(), key=lambda name: int(name.removeprefix("segment=")))
+        rows.write.parquet(incoming.uri)
         # A file stream goes by modification time, and tasks finish in any order.
-        times = itertools.count(time.time_ns() // 1_000_000)
-        for position, name in enumerate(written, start=len(self._folder.names())):
-            for file in (incoming / name).names():
-                (incoming / name / file).set_modified(next(times))
-            (incoming / name).publish_as(self._folder / f"segment-{position:010d}")
+        for moment, name in enumerate(incoming.names(), start=time.time_ns() // 1_000_000):
+            (incoming / name).set_modified(moment)
+        incoming.publish_as(self._folder / f"segment-{len(self._folder.names()):010d}")
 
 
 class KafkaTopic:
@@ -90,11 +87,13 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka_records(self._spark.readStream.format("kafka").options(**self._source).load())
 
-    def publish(self, rows: DataFrame, segment: Column | None = None) -> None:
-        """Within a segment each zone's messages are in order, but zones are sent side by side."""
-        segment = F.lit(0) if segment is None else segment
-        for (number,) in sorted(rows.select(segment).distinct().collect()):
-            to_kafka_records(rows.where(segment == number)).write.format("kafka").options(**self._sink).save()
+    def publish(self, rows: DataFrame) -> None:
+        """Zones are sent side by side, but a week at a time, so that no message is late for the drift monitor."""
+        week = clock.week_start(F.get_json_object("payload", "$.pickup_hour").try_cast("timestamp_ntz"))
+        dated = materialize(rows.withColumn("week", week))
+        for (start,) in dated.select(F.col("week").cast("date")).distinct().orderBy("week").collect():
+            messages = dated.where(F.col("week").eqNullSafe(start))
+            to_kafka_records(messages).write.format("kafka").options(**self._sink).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from demandgrid.settings import FeatureSettings
 from tests.support import HOUR, hours_from
 
 _TIME, _TEXT, _INTEGER, _DOUBLE = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
-_NODE = pa.struct({"tree_no": pa.int32(), "node_no": pa.int32(), "feature": _TEXT, "threshold": _DOUBLE, "leaf": _DOUBLE})
+_NODES = pa.list_(
+    pa.struct({"tree_no": pa.int32(), "node_no": pa.int32(), "feature": _TEXT, "threshold": _DOUBLE, "leaf": _DOUBLE})
+)
 
 SCHEMAS = {
     "zones": {"zone_id": _INTEGER, "zone_name": _TEXT},
@@ -44,7 +46,7 @@ SCHEMAS = {
         "metrics": pa.map_(_TEXT, _DOUBLE),
     },
     "model_versions": {"model_name": _TEXT, "model_version": _INTEGER, "run_id": _TEXT, "registered_at": _TIME},
-    "served_models": {"model_version": _INTEGER, "registered_at": _TIME, "base_score": _DOUBLE, "nodes": pa.list_(_NODE)},
+    "served_models": {"model_version": _INTEGER, "registered_at": _TIME, "base_score": _DOUBLE, "nodes": _NODES},
 }
 
 # Two ids that a double cannot tell apart.
@@ -193,8 +195,9 @@ def _messages(dice: Random) -> list[tuple]:
 
 def _requests(dice: Random) -> Iterator[tuple]:
     odd_zones = ["7", "007", "-5", " 7", "７", 7.0, None, 2**64, UNLISTED, True]
-    odd_times = ["2025-03-09T02:30:00", "2025-11-02 01:59:59.999Z", "2025-07-09T09:00:00.5+05:30", "9999-12-31T23:59:59"]
-    odd_times += ["1900-01-01T00:00:01", "2025-02-29T00:00:00", "2025-07-09T09:00", "2025-07-09T23:59:60", "", None, 5]
+    odd_times = ["2025-03-09T02:30:00", "2025-11-02 01:59:59.999Z", "2025-07-09T09:00:00.5+05:30"]
+    odd_times += ["9999-12-31T23:59:59", "1900-01-01T00:00:01", "2025-02-29T00:00:00"]
+    odd_times += ["2025-07-09T09:00", "2025-07-09T23:59:60", "", None, 5]
     corrupted = [None, "", "null", '{"zone_id": 7', "[7]"]
     for number in range(900):
         at = JULY + timedelta(minutes=30 * dice.randint(-20, 2900), microseconds=dice.choice([0, 0, 0, 500_000]))

@@ -110,21 +110,24 @@ def test_checking_a_week_again_replaces_only_its_report(spark, tmp_path):
     assert tuples(totals, "week_start", "distance") == [(MONDAY, 8.0), (MONDAY + WEEK, 4.0)]
 
 
-def test_each_trigger_replaces_the_baseline_for_the_weeks_after_it(spark, sample_tables):
+@pytest.mark.parametrize("tables", ["sample_tables", "rough_tables"])
+def test_each_trigger_replaces_the_baseline_for_the_weeks_after_it(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+
     def table(sql: str):
-        return run_sql(sql, sample_tables).to_pandas()
+        return run_sql(sql, data_dir).to_pandas()
 
     history = table(drift_sql.hourly_stats_of(inputs_sql.features_of(inputs_sql.HISTORY)))
     baseline, number, drifted_weeks, calm_weeks = table(drift_sql.BASELINE), 1, 0, 0
     weeks = table(drift_sql.HOURLY_STATS).groupby("week_start")
-    found = tuples(drift_queries.drift_with_refreshed_baseline(spark, sample_tables))
+    found = tuples(drift_queries.drift_with_refreshed_baseline(spark, data_dir))
     for row, (week_start, week) in zip(found, weeks, strict=True):
         scores = [brute_force.drift_score(baseline[name].dropna(), week[name].dropna()) for name in drift.MONITORED]
         drifted = sum(score > 0.1 for score in scores)
         calm_weeks = 0 if drifted > 2 else calm_weeks + 1
         drifted_weeks = 0 if calm_weeks >= 2 else drifted_weeks + (drifted > 2)
-        assert row[0] == week_start
-        assert row[1:] == pytest.approx((number, len(baseline), max(scores), drifted, drifted_weeks % 3, drifted_weeks == 3))
+        assert row[:3] == (week_start, number, len(baseline))
+        assert row[3:] == pytest.approx((max(scores), drifted, drifted_weeks % 3, drifted_weeks == 3))
         if drifted_weeks == 3:
             baseline = history[history.pickup_hour < week.pickup_hour.max() - timedelta(days=30)]
             number, drifted_weeks = number + 1, 0

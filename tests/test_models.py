@@ -117,7 +117,7 @@ def test_a_registered_model_loads_back_whole(spark, tmp_path, matrix):
         trainer.catalog.load(2)
 
 
-def test_only_a_clearly_better_retrain_is_promoted_and_a_stop_repeats_nothing(spark, tmp_path, demand, matrix, monkeypatch):
+def test_only_a_clear_gain_is_promoted_and_a_stop_repeats_nothing(spark, tmp_path, demand, matrix, monkeypatch):
     registry = Registry(spark, str(tmp_path))
     trainer = Trainer(registry, SETTINGS)
     trainer.train_once(matrix)

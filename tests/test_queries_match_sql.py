@@ -103,12 +103,12 @@ def outcomes(spark, request):
     def both_results(query, data_dir):
         return query(spark, data_dir).toArrow(), run_sql(SQL_OF[query], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    def start(query, tables):
+        return pool.submit(both_results, query, request.getfixturevalue(tables))
+
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["query"], case["tables"]): pool.submit(both_results, case["query"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["query"], case["tables"]): start(**case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

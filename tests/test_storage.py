@@ -172,7 +172,8 @@ def test_the_highest_offset_wins_in_the_store_whatever_the_order_of_batches(spar
     store = CountStore(spark, str(tmp_path), compact_after=2)
 
     def write(*sent):
-        store.upsert(frame(spark, [(offset, JULY, 1, hour, count) for offset, hour, count in sent], schemas.GOOD_MESSAGES))
+        messages = [(offset, JULY, 1, hour, count) for offset, hour, count in sent]
+        store.upsert(frame(spark, messages, schemas.GOOD_MESSAGES))
         return tuples(store.read(), "pickup_hour", "trip_count", "origin")
 
     assert write((5, JUNE, 50), (4, JUNE, 40)) == [(JUNE, 50, "stream")]
