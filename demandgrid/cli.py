@@ -53,7 +53,11 @@ _OPTIONS = {
     "max_trees": {"type": int, "help": "the most trees to grow"},
     "trigger": {"type": datetime.fromisoformat, "help": "last hour to train and validate on, now by default"},
     "now": {"type": datetime.fromisoformat, "help": "the time to measure age from, now by default"},
-    "retention": {"type": lambda days: timedelta(days=float(days)), "metavar": "DAYS", "help": "life of an entry"},
+    "retention": {
+        "type": lambda days: timedelta(days=float(days)),
+        "metavar": "DAYS",
+        "help": "how long a store entry counts after its last write",
+    },
     "every": {
         "type": lambda seconds: timedelta(seconds=float(seconds)),
         "metavar": "SECONDS",

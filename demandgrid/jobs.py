@@ -131,9 +131,10 @@ def serve(
     model_name: str = MODEL_NAME,
     exported: str | None = None,
     version: int | None = None,
+    retention: timedelta | None = None,
 ) -> None:
     """Answer all forecast requests from the count store with one model version, and write the responses."""
-    asked, counts = FolderTopic(spark, requests, schemas.REQUESTS).read(), CountStore(spark, store).read()
+    asked, counts = FolderTopic(spark, requests, schemas.REQUESTS).read(), CountStore(spark, store).read(retention)
     serving.serve(asked, _zones(spark, zones), counts, _models(spark, registry, model_name, exported), output, version)
 
 
@@ -171,11 +172,12 @@ def serve_stream(
     progress: str,
     model_name: str = MODEL_NAME,
     exported: str | None = None,
+    retention: timedelta | None = None,
     every: timedelta | None = None,
 ) -> None:
     """Answer forecast requests as they arrive, switching to each newly registered version without a restart."""
-    models, lookup = _models(spark, registry, model_name, exported), serving.lookup_in_store(CountStore(spark, store))
-    server = ForecastServer(_zones(spark, zones), models, lookup, output)
+    lookup = serving.lookup_in_store(CountStore(spark, store), retention)
+    server = ForecastServer(_zones(spark, zones), _models(spark, registry, model_name, exported), lookup, output)
     server.start(FolderTopic(spark, requests, schemas.REQUESTS).stream(), progress, every).awaitTermination()
 
 

@@ -43,22 +43,14 @@ def baseline_of(train_rows: DataFrame) -> DataFrame:
 
 
 def score_windows(
-    baseline: DataFrame,
-    stats: DataFrame,
-    settings: DriftSettings = DriftSettings(),
-    window: str = "week_start",
-    by: Sequence[str] = (),
+    baseline: DataFrame, stats: DataFrame, settings: DriftSettings = DriftSettings(), window: str = "week_start"
 ) -> DataFrame:
-    """Score each monitored column of each window of hourly statistics against the baseline.
-
-    With ``by``, both sides carry those columns and a window meets the baseline with the same values.
-    """
-    columns = [*by, *(F.col(name).cast("double") for name in MONITORED)]
+    """Score each monitored column of each window of hourly statistics against the baseline."""
+    columns = [F.col(name).cast("double") for name in MONITORED]
     both = stats.select(window, *columns).unionByName(baseline.select(columns), allowMissingColumns=True)
-    values = both.unpivot([*by, window], MONITORED, "column_name", "value").withColumn("weight", F.lit(1))
-    scored = _with_score(distances(values, [*by, "column_name"], window), settings)
-    hours_used = F.col("size").alias("hours_used")
-    return scored.select(*by, window, "column_name", hours_used, "distance", "score", "drifted")
+    values = both.unpivot(window, MONITORED, "column_name", "value").withColumn("weight", F.lit(1))
+    scored = _with_score(distances(values, ["column_name"], window), settings)
+    return scored.select(window, "column_name", F.col("size").alias("hours_used"), "distance", "score", "drifted")
 
 
 def judge_windows(

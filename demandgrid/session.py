@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", config: Mapping[st
     """A session for one machine. On a cluster, use ``spark-submit`` and set ``spark.checkpoint.dir``."""
     settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         # Hourly counts compress to about a byte per row, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "256k",

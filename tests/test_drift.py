@@ -81,6 +81,7 @@ def test_bucketed_distances_are_exact_and_their_estimates_close(many_partitions)
         "smooth": lambda size, shift: dice.normal(shift / 50, 1, size),
         "heavy": lambda size, shift: dice.standard_cauchy(size) * 10**shift,
         "mostly_zero": lambda size, shift: dice.poisson(0.2 + shift / 10, size).astype(float),
+        "outlier": lambda size, shift: np.append(dice.random(size - 1), 0.5 if shift else 1e6),
         "constant": lambda size, shift: np.full(size, 3.0 + (shift > 1)),
     }
     sizes = {None: 3000, 1: 2000, 2: 300, 3: 1}
@@ -94,7 +95,7 @@ def test_bucketed_distances_are_exact_and_their_estimates_close(many_partitions)
         return brute_force.wasserstein(drawn[None][column], drawn[row.week][column])
 
     exact, estimated = comparison.exact().collect(), comparison.estimated().collect()
-    assert len(exact) == len(estimated) == 12
+    assert len(exact) == len(estimated) == 3 * len(shapes)
     for row in exact:
         assert (row.size, row.distance) == pytest.approx((sizes[row.week], truth(row)), rel=1e-9, abs=1e-12)
     for row in estimated:
