@@ -8,10 +8,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from demandgrid import jobs
 from demandgrid.queries import all_queries
+from demandgrid.session import job_session
 
 JOBS = [
     jobs.preprocess,
@@ -73,8 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("demandgrid").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("demandgrid").config("spark.ui.enabled", "false").getOrCreate()
-    report = options.pop("job")(spark, **options)
+    report = options.pop("job")(job_session(), **options)
     if isinstance(report, DataFrame):
         report.show(60, truncate=False)
 

@@ -66,7 +66,7 @@ class Registry:
 
     def run_ids(self, model_name: str) -> dict[int, str]:
         """The run behind each version of a model."""
-        return dict(self._versions_of(model_name).select("model_version", "run_id").collect())
+        return dict(self.versions_of(model_name).select("model_version", "run_id").collect())
 
     def register(self, run: Run, at: datetime) -> int:
         """Make the run the next version of its model, unless it is a version already; return the number."""
@@ -96,10 +96,10 @@ class Registry:
         return RegisteredModels(self, model_name)
 
     def summary(self) -> DataFrame:
-        """One row per run: its data, its errors, the error it had to beat and the version it became."""
+        """One row per run, oldest first: its data, its errors, the error it had to beat and the version it became."""
         metric = run_reports.metric
         with_versions = self.runs.read().join(self.versions.read().select("run_id", "model_version"), "run_id", "left")
-        return with_versions.select(
+        return with_versions.orderBy("start_time", "run_id").select(
             "run_name",
             F.try_element_at("tags", F.lit("trigger_timestamp")).cast("timestamp_ntz").alias("trigger_time"),
             F.try_element_at("params", F.lit("train_rows")).cast("bigint").alias("train_rows"),
@@ -112,7 +112,7 @@ class Registry:
             "model_version",
         )
 
-    def _versions_of(self, model_name: str) -> DataFrame:
+    def versions_of(self, model_name: str) -> DataFrame:
         return self.versions.read().where(F.col("model_name") == model_name)
 
 
@@ -124,8 +124,7 @@ class RegisteredModels:
     model_name: str
 
     def registrations(self) -> dict[int, datetime]:
-        versions = self.registry.versions.read().where(F.col("model_name") == self.model_name)
-        return dict(versions.select("model_version", "registered_at").collect())
+        return dict(self.registry.versions_of(self.model_name).select("model_version", "registered_at").collect())
 
     def load(self, version: int | None = None) -> Forecaster:
         run_ids = self.registry.run_ids(self.model_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,25 +17,34 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LOCAL_CONFIG = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Hourly counts compress to about a byte per row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A window over two years of one zone needs no spillable buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "20000",
+    # Recording the Python line behind every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages; a cached class keeps the machine code that the JVM has compiled for it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, use ``spark-submit`` and set ``spark.checkpoint.dir``."""
-    settings = {
-        "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
-        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        # Hourly counts compress to about a byte per row, so even a small file is worth splitting.
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Recording the Python line behind every column expression takes longer than planning the query.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # The jobs share many stages; a cached class keeps the machine code that the JVM has compiled for it.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.codegen.useIdInClassName": "false",
-        **(config or {}),
-    }
-    return SparkSession.builder.master(f"local[{cores}]").appName("demandgrid").config(map=settings).getOrCreate()
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": os.cpu_count() if cores == "*" else cores}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("demandgrid")
+    return builder.config(map={**_LOCAL_CONFIG, **sizes, **(config or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, else the one that ``spark-submit`` has configured, else a local one."""
+    if SparkSession.getActiveSession() is None and "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    return SparkSession.builder.appName("demandgrid").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
