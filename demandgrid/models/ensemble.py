@@ -46,6 +46,12 @@ class Ensemble:
         kept = list(self._trees.values())[:tree_count]
         return Ensemble(self.base_score, [node for tree in kept for node in tree.values()], self.weights)
 
+    def followed_by(self, nodes: Iterable[Node]) -> Ensemble:
+        """The model with further trees, which are numbered from 0 in ``nodes``."""
+        next_tree = max(self._trees, default=-1) + 1
+        later = [{**node, "tree_no": next_tree + node["tree_no"]} for node in nodes]
+        return Ensemble(self.base_score, self.nodes + later, self.weights)
+
     def predict(self, inputs: Batch, row_count: int) -> np.ndarray:
         """Predictions for a batch of rows, given as one array per feature."""
         return sum((_leaves(tree, inputs) for tree in self._trees.values()), self._start(inputs, row_count))

@@ -6,6 +6,7 @@ Python functions on executors. They work on Arrow batches, wherever the rows hap
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -19,6 +20,9 @@ from demandgrid.settings import FeatureSettings
 
 def prediction(ensemble: Ensemble) -> Column:
     """The raw prediction from a row's feature columns. True is 1, and false and null are 0."""
+    if not ensemble.nodes:
+        terms = map(operator.mul, _as_inputs(list(ensemble.weights)), ensemble.weights.values())
+        return sum(terms, F.lit(ensemble.base_score))
 
     def predict(*columns: pa.Array) -> pa.Array:
         inputs = {name: column.to_numpy() for name, column in zip(ensemble.features, columns)}
@@ -96,4 +100,4 @@ def recursive_forecasts(
 
 
 def _as_inputs(names: Sequence[str]) -> list[Column]:
-    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in names]
+    return [F.expr(f"coalesce(double({name}), 0) AS {name}") for name in names]

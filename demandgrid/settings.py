@@ -118,6 +118,10 @@ class BoostingSettings:
     max_zone_groups: int = 300
     linear_start: bool = True
 
+    def __post_init__(self) -> None:
+        if min(self.max_trees, self.patience) < 1:
+            raise ValueError("max_trees and patience must be at least 1")
+
 
 @dataclass(frozen=True)
 class TrainingSettings:

@@ -29,6 +29,9 @@ class Topic(Protocol):
     def publish(self, rows: DataFrame) -> None:
         """Add rows, whose partitions are in order, after those already there."""
 
+    def next_offset(self) -> int:
+        """The ``msg_offset`` to give the next message that is published."""
+
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic of count messages at ``kafka://host:port/name``, or else in the folder."""
@@ -47,14 +50,13 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, folder: str, schema: str = schemas.MESSAGES):
         self._spark, self._schema = spark, schema
         self._folder = Location(spark, folder)
-        if not self._folder.exists():
-            self._folder.make_folder()
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Don't limit the files per batch on an object store, which ignores the times that order them."""
+        self._folder.make_folder()
         reader = self._spark.readStream.schema(self._schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -68,6 +70,10 @@ class FolderTopic:
             (incoming / name).set_modified(moment)
         incoming.publish_as(self._folder / f"segment-{len(self._folder.names()):010d}")
 
+    def next_offset(self) -> int:
+        last = self.read().agg(F.max("msg_offset")).first()[0] if self._folder.names() else None
+        return 1 if last is None else last + 1
+
 
 class KafkaTopic:
     """Count messages on Kafka, keyed by zone. Needs Spark's Kafka connector on the class path.
@@ -95,6 +101,10 @@ class KafkaTopic:
             messages = dated.where(F.col("week").eqNullSafe(start))
             to_kafka_records(messages).write.format("kafka").options(**self._sink).save()
 
+    def next_offset(self) -> int:
+        """Any will do, as the broker assigns its own."""
+        return 1
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages; ``received_at`` is the record's time in the session's time zone."""
