@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import lru_cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,16 @@ from demandgrid.sources.table import read_input
 # Models are sent to every executor, so what is loaded at once must stay below this many tree nodes.
 MAX_LOADED_NODES = 2_000_000
 
+# A version never changes, so a server need not load it again for every batch.
+VERSIONS_KEPT_LOADED = 8
+
 
 class NoModelError(LookupError):
     """The wanted model version doesn't exist."""
 
 
 class ModelCatalog(Protocol):
-    """The versions of one model. Every call looks at storage afresh, so new versions show up at once."""
+    """The versions of one model. They are listed afresh on every call, so new ones show up at once."""
 
     def registrations(self) -> dict[int, datetime]:
         """From when each version can be served."""
@@ -39,24 +43,31 @@ class ExportedModels:
 
     def __init__(self, spark: SparkSession, path: str, profiles: Snapshots | None = None):
         self._spark, self._path, self._profiles = spark, path, profiles
+        self.ensemble = lru_cache(VERSIONS_KEPT_LOADED)(self._ensemble)
 
     def registrations(self) -> dict[int, datetime]:
         return dict(self._rows().select("model_version", "registered_at").collect())
 
-    def ensembles(self, version: int | None = None) -> dict[int, Ensemble]:
-        """The trees of all versions, or of one."""
-        rows = self._rows() if version is None else self._rows().where(F.col("model_version") == version)
-        node_count = rows.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if node_count > MAX_LOADED_NODES:
-            raise ValueError(f"{node_count} tree nodes are too many to load at once")
-        models = rows.select("model_version", "base_score", "nodes").toArrow().to_pylist()
+    def ensembles(self) -> dict[int, Ensemble]:
+        """The trees of all versions."""
+        _check_size(self._rows().agg(F.sum(F.size("nodes"))).first()[0] or 0)
+        models = self._rows().toArrow().to_pylist()
         return {model["model_version"]: Ensemble(model["base_score"], model["nodes"]) for model in models}
 
     def load(self, version: int | None = None) -> Forecaster:
         if self._profiles is None:
             raise ValueError("serving exported models needs the profile snapshots")
-        version = resolve_version(self.registrations(), version)
-        return Forecaster(self.ensembles(version)[version], self._profiles.read())
+        version = resolve_version(self.registrations()) if version is None else version
+        return Forecaster(self.ensemble(version), self._profiles.read())
+
+    def _ensemble(self, version: int) -> Ensemble:
+        size = F.size("nodes")
+        guarded = {"size": size, "nodes": F.when(size <= MAX_LOADED_NODES, F.col("nodes"))}
+        found = self._rows().where(F.col("model_version") == version).withColumns(guarded).toArrow().to_pylist()
+        if not found:
+            raise NoModelError(f"there is no model version {version}")
+        _check_size(found[0]["size"])
+        return Ensemble(found[0]["base_score"], found[0]["nodes"])
 
     def _rows(self) -> DataFrame:
         return read_input(self._spark, self._path, schemas.SERVED_MODELS)
@@ -75,3 +86,8 @@ def live_version(registrations: Mapping[int, datetime], time: Column) -> Column:
     """The highest version registered at or before the time, null if there is none yet."""
     choices = [F.when(time >= clock.at(registrations[version]), version) for version in sorted(registrations)]
     return F.coalesce(*reversed(choices), F.lit(None)).cast("bigint")
+
+
+def _check_size(node_count: int) -> None:
+    if node_count > MAX_LOADED_NODES:
+        raise ValueError(f"{node_count} tree nodes are too many to load at once")

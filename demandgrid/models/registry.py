@@ -6,12 +6,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
-from demandgrid.models.catalog import resolve_version
+from demandgrid.models.catalog import VERSIONS_KEPT_LOADED, resolve_version
 from demandgrid.models.forecaster import Forecaster
 from demandgrid.operators import runs as run_reports
 from demandgrid.session import small_frame
@@ -76,14 +77,13 @@ class Registry:
                 return version
         version = max(run_ids, default=0) + 1
         row = {"model_name": run.model_name, "model_version": version, "run_id": run.run_id, "registered_at": at}
-        self.versions.append_once(uuid.uuid4().hex, small_frame(self.spark, [row], schemas.VERSIONS))
+        self.versions.append(small_frame(self.spark, [row], schemas.VERSIONS))
         return version
 
     def register_pending(self, runs: DataFrame) -> DataFrame:
         """Give a version to each finished initial or promoted run of a log that lacks one; return those added."""
         pending = run_reports.pending_versions(runs, self.versions.read())
-        label = uuid.uuid4().hex
-        self.versions.append_once(label, pending.withColumn("registered_at", F.localtimestamp()))
+        label = self.versions.append(pending.withColumn("registered_at", F.localtimestamp()))
         return self.versions.read([label])
 
     def champion_rmse(self, model_name: str) -> float:
@@ -116,18 +116,21 @@ class Registry:
         return self.versions.read().where(F.col("model_name") == model_name)
 
 
-@dataclass(frozen=True)
 class RegisteredModels:
     """One model's versions in a registry, each with its own profile and zone coding."""
 
-    registry: Registry
-    model_name: str
+    def __init__(self, registry: Registry, model_name: str):
+        self._registry, self._model_name = registry, model_name
+        self._loaded = lru_cache(VERSIONS_KEPT_LOADED)(self._load)
 
     def registrations(self) -> dict[int, datetime]:
-        return dict(self.registry.versions_of(self.model_name).select("model_version", "registered_at").collect())
+        return dict(self._registry.versions_of(self._model_name).select("model_version", "registered_at").collect())
 
     def load(self, version: int | None = None) -> Forecaster:
-        run_ids = self.registry.run_ids(self.model_name)
+        return self._loaded(resolve_version(self.registrations()) if version is None else version)
+
+    def _load(self, version: int) -> Forecaster:
+        run_ids = self._registry.run_ids(self._model_name)
         run_id = run_ids[resolve_version(run_ids, version)]
-        run = self.registry.find([run_id])[run_id]
-        return Forecaster.load(self.registry.spark, self.registry.artifacts_of(run))
+        run = self._registry.find([run_id])[run_id]
+        return Forecaster.load(self._registry.spark, self._registry.artifacts_of(run))

@@ -68,5 +68,5 @@ def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_validation_rows(data: Inputs, version: int | None = None) -> DataFrame:
     models = data.exported_models()
-    ensembles = models.ensembles(resolve_version(models.registrations(), version))
-    return scoring.with_each_prediction(data.validation_rows, ensembles)
+    version = resolve_version(models.registrations(), version)
+    return scoring.with_each_prediction(data.validation_rows, {version: models.ensemble(version)})

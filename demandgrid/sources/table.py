@@ -88,11 +88,11 @@ class Table:
         """Add the rows, replacing stored rows with the same keys."""
         self.merge(self._typed(rows), lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
 
-    def append_once(self, label: str, rows: DataFrame) -> None:
-        """Add the rows to a table without ``part_by`` as the part ``label``, unless it already has that part."""
-        before = self._contents()
-        if label not in before["parts"]:
-            self._commit(before, before["parts"] | {label: self._write(rows)[_WHOLE]})
+    def append(self, rows: DataFrame) -> str:
+        """Add the rows to a table without ``part_by`` as a new part, and return its label."""
+        before, folder = self._contents(), self._write(rows)[_WHOLE]
+        self._commit(before, before["parts"] | {folder: folder})
+        return folder
 
     def forget(self, labels: Iterable[str]) -> None:
         """Take parts out of the table. Their files stay for readers that still use them."""
@@ -145,7 +145,7 @@ def by_month(time: str = "pickup_hour") -> Column:
 def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a job's input, which may be a :class:`Table` or plain Parquet, and must exist."""
     table = Table(spark, path, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(str(path))
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(str(path)).to(table.schema)
 
 
 def _without(parts: dict[str, str], labels: Iterable[str]) -> dict[str, str]:

@@ -19,8 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
-        # On so few rows the JVM's optimising compiler never pays for itself.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1",
     }
     session = local_session(config=config)
     session.sparkContext.setLogLevel("ERROR")

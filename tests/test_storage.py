@@ -16,6 +16,7 @@ from demandgrid.operators.messages import good_messages
 from demandgrid.plans import preprocessing
 from demandgrid.plans.count_store import CountStore, publish_demand, write_live_entries
 from demandgrid.session import side_by_side
+from demandgrid.sources.batch_log import BatchLog
 from demandgrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from demandgrid.sources.snapshots import Snapshots
 from demandgrid.sources.table import Table, read_input
@@ -32,6 +33,10 @@ def trip(file: str, pickup: datetime | None, zone: int = 1, fare: float = 8.0) -
     return file, pickup, None, zone, 1.2, None, fare, None, 1
 
 
+def failing_rows(spark):
+    return spark.range(10).selectExpr("id AS key", "if(id < 9, 'x', raise_error('lost')) AS value")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     pairs = Table(spark, str(tmp_path / "table"), PAIRS, part_by=F.col("key") % 2)
@@ -45,9 +50,8 @@ def zones(spark):
 
 
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, table):
-    value = F.when(F.col("id") < 9, "x").otherwise(F.raise_error("lost"))
     with pytest.raises(PySparkException, match="lost"):
-        table.overwrite(spark.range(10).select(F.col("id").alias("key"), value.alias("value")))
+        table.overwrite(failing_rows(spark))
     assert tuples(read_input(spark, table.path, PAIRS)) == [(1, "a"), (2, "b"), (3, "c")]
 
 
@@ -68,11 +72,15 @@ def test_replaced_folders_are_reported_but_not_deleted(spark, table):
     assert table.exists() and table.read().isEmpty()
 
 
-def test_a_part_is_appended_once(spark, tmp_path):
-    log = Table(spark, str(tmp_path), PAIRS)
+def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), PAIRS)
+    with pytest.raises(PySparkException, match="lost"):
+        log.append_once("first", failing_rows(spark))
+    assert log.read().isEmpty()
     for label, key in (("first", 1), ("second", 2), ("second", 3)):
         log.append_once(label, frame(spark, [(key, label)], PAIRS))
     assert tuples(log.read()) == [(1, "first"), (2, "second")]
+    assert tuples(log.read(without="second")) == tuples(log.read_batch("first")) == [(1, "first")]
 
 
 def test_snapshots_keep_the_original_and_fall_back_to_it(spark, tmp_path):

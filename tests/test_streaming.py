@@ -135,7 +135,8 @@ def test_each_request_is_answered_once(data, calls, output, progress):
 
 def test_a_running_server_picks_up_new_models_and_counts(spark, tmp_path, calls, output, progress):
     now, store = datetime(2025, 7, 1), CountStore(spark, str(tmp_path / "store"))
-    exported, profiles = Table(spark, str(tmp_path / "models"), schemas.SERVED_MODELS), profile_snapshots(spark, output)
+    exported = Table(spark, str(tmp_path / "models"), schemas.SERVED_MODELS)
+    profiles = profile_snapshots(spark, str(tmp_path))
     profiles.save(frame(spark, [], schemas.PROFILE))
     models, zones = ExportedModels(spark, exported.path, profiles), frame(spark, [(7,)], "zone_id bigint")
     server = ForecastServer(zones, models, lookup_in_store(store), output)
@@ -146,7 +147,7 @@ def test_a_running_server_picks_up_new_models_and_counts(spark, tmp_path, calls,
     try:
         for version in (1, 2):
             store.load(frame(spark, [(7, now - HOUR, 10 * version)], schemas.DEMAND))
-            exported.append_once(str(version), frame(spark, [(version, now, version, nodes)], schemas.SERVED_MODELS))
+            exported.append(frame(spark, [(version, now, version, nodes)], schemas.SERVED_MODELS))
             calls.publish(frame(spark, [(version, now, body(7, now))], schemas.REQUESTS))
             running.processAllAvailable()
     finally:
