@@ -80,12 +80,11 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     numbers = frame.select(*map(as_number, columns))
     summaries = materialize(numbers.agg(F.array(*map(summary_of, columns)).alias("rows")).select(F.inline("rows")))
-    searches = {
-        (row.column_name, quartile): Search(row.column_name, rank, row.min_value, row.max_value)
-        for row in summaries.collect()
-        for quartile, percent in QUARTILES.items()
-        if (rank := -(-row.value_count * percent // 100))
-    }
+    searches = {}
+    for row in summaries.where(F.col("value_count") > 0).collect():
+        for quartile, percent in QUARTILES.items():
+            rank = (row.value_count * percent + 99) // 100
+            searches[row.column_name, quartile] = Search(row.column_name, rank, row.min_value, row.max_value)
     found = values_at_ranks(numbers, searches)
 
     def per_column(quartile: str) -> Column:

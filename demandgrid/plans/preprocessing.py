@@ -12,7 +12,7 @@ from demandgrid.operators.panel import covered_hours, dense_panel, split_at
 from demandgrid.operators.trips import KEPT, hourly_counts, outcome_counts, with_outcome
 from demandgrid.session import side_by_side, small_frame
 from demandgrid.settings import TripSettings
-from demandgrid.sources.scratch import materialize
+from demandgrid.sources.scratch import materialize, scratch_scope
 from demandgrid.sources.table import Table
 from demandgrid.sources.trip_files import Deliveries, TripFiles, delivery_label
 
@@ -41,6 +41,7 @@ def preprocess_months(
     return preprocess(files, [settings.file_name(month) for month in months], zones, folder, settings)
 
 
+@scratch_scope()
 def preprocess(
     deliveries: Deliveries, names: Sequence[str], zones: DataFrame, folder: str, settings: TripSettings = TripSettings()
 ) -> DemandTables:

@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in the block when it ends, so that an endless job leaves none behind."""
+    """Remove the scratch folders made in a block or function when it ends. Its results must be stored elsewhere."""
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:
