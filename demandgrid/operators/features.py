@@ -24,6 +24,13 @@ def build_features(demand: DataFrame, settings: FeatureSettings = FeatureSetting
     return complete.select(*demand.columns, *calendar, *settings.trailing_columns)
 
 
+def features_since(demand: DataFrame, start: datetime, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """The feature rows from ``start`` on. Demand that none of them looks back on is dropped before the sums."""
+    last_reader = F.lead("pickup_hour", settings.lookback).over(Window.partitionBy("zone_id").orderBy("pickup_hour"))
+    marked = demand.withColumn("is_needed", F.coalesce(last_reader >= clock.at(start), F.lit(True)))
+    return split_at(build_features(marked.where("is_needed").drop("is_needed"), settings), start)[1]
+
+
 def warmup_features(demand: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Lags and rolling statistics for every row, with ``full_mean_*`` that wait for a full frame."""
     full_means = [

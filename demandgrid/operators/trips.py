@@ -78,11 +78,17 @@ def with_outcome(trips: DataFrame, zones: DataFrame, settings: TripSettings = Tr
     return trips.join(declared, "pulocationid", "left").select(*trips.columns, outcome.alias("outcome"))
 
 
-def outcome_counts(judged: DataFrame) -> DataFrame:
-    """Trips per file and outcome, and their share of the file."""
-    counts = judged.groupBy("source_file", "outcome").agg(F.count("*").alias("trip_rows"))
-    file_rows = F.sum("trip_rows").over(Window.partitionBy("source_file"))
-    return counts.withColumn("share", F.col("trip_rows") / file_rows)
+def outcome_counts(trips: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Trips per file and outcome, and their share of the file. Those not among the ``dropped`` were kept."""
+    sizes = trips.groupBy("source_file").agg(F.count("*").alias("rows")).withColumn("outcome", F.lit(KEPT))
+    faults = dropped.groupBy("source_file", "outcome").agg(F.count("*").alias("rows"))
+    file, is_size = Window.partitionBy("source_file"), F.col("outcome") == KEPT
+    kept_rows = F.sum(F.when(is_size, F.col("rows")).otherwise(-F.col("rows"))).over(file)
+    trip_rows = F.when(is_size, kept_rows).otherwise(F.col("rows"))
+    counts = sizes.unionByName(faults).select(
+        "source_file", "outcome", trip_rows.alias("trip_rows"), (trip_rows / F.max("rows").over(file)).alias("share")
+    )
+    return counts.where(F.col("trip_rows") > 0)
 
 
 def _is_plausible(settings: TripSettings) -> Column:

@@ -65,8 +65,9 @@ def quarantine_trips(
 ) -> DataFrame:
     """Store the trips that cleaning drops, unchanged but for their ``outcome``; return the counts per outcome."""
     judged = with_outcome(trips, zones, settings)
-    Table(trips.sparkSession, path, judged.schema.toDDL()).overwrite(judged.where(F.col("outcome") != KEPT))
-    return outcome_counts(judged)
+    quarantine = Table(trips.sparkSession, path, judged.schema.toDDL())
+    quarantine.overwrite(judged.where(F.col("outcome") != KEPT))
+    return outcome_counts(trips, quarantine.read())
 
 
 class DeliveredCounts:

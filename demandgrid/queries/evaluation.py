@@ -14,7 +14,7 @@ from demandgrid.schemas import ZONE_HOUR
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of the three naive forecasts: the bar that any model must beat."""
-    return evaluation.naive_errors(Inputs(spark, data_dir).validation_rows)
+    return evaluation.naive_errors(Inputs(spark, data_dir).validation_features)
 
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from demandgrid.models.catalog import ExportedModels
 from demandgrid.operators import drift, features, history, messages, requests
-from demandgrid.operators.panel import split_at
 from demandgrid.settings import STREAM_START, TrainingSettings
 from demandgrid.sources.dataset import Dataset
 from demandgrid.sources.scratch import scratch_folder
@@ -38,7 +37,7 @@ class Inputs(Dataset):
     @property
     def streamed_features(self) -> DataFrame:
         """The feature rows of the history from the start of the stream on."""
-        return split_at(features.build_features(self.history), STREAM_START)[1]
+        return features.features_since(self.history, STREAM_START)
 
     @property
     def validated_requests(self) -> DataFrame:
@@ -52,9 +51,14 @@ class Inputs(Dataset):
     def train_rows(self) -> DataFrame:
         return features.train_rows(self.zone_counts)
 
+    @property
+    def validation_features(self) -> DataFrame:
+        return features.features_since(self.zone_counts, TrainingSettings.validation_start)
+
     @property
     def validation_rows(self) -> DataFrame:
-        return features.training_matrix(self.zone_counts).where(features.is_split(features.VALIDATION))
+        """The validation side of the training matrix."""
+        return features.with_profile(self.validation_features, self.profile)
 
     @property
     def profile(self) -> DataFrame:

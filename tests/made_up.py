@@ -87,6 +87,24 @@ def rough_tables() -> dict[str, list[tuple]]:
     }
 
 
+def learnable_tables() -> dict[str, list[tuple]]:
+    """Rough tables that a model can be judged on.
+
+    Trips are steady and the messages end before the absurd count. Each request comes once, or the error on the
+    one hour after the falsified, flooded count would outweigh all others.
+    """
+    dice, tables = Random(11), rough_tables()
+    tables["forecast_requests"] = list({request[2]: request for request in tables["forecast_requests"]}.values())
+    tables["count_messages"] = [message for message in tables["count_messages"] if message[1] < datetime(2025, 8, 20)]
+    tables["trips"] = [trip for trip in tables["trips"] if "1969" in trip[0]] + [
+        (f"trips_{hour:%Y-%m}.parquet", hour + HOUR / 2, None, None, 1.0, zone, 1, 9.0, None)
+        for hour in hours_from(datetime(2025, 5, 10), 24 * 54)
+        for zone in (7, FAR, UNLISTED)
+        for _ in range(demand_at(dice, _LEVELS[zone] / 6, hour))
+    ]
+    return tables
+
+
 def payload(zone: object, hour: object, count: object) -> str:
     written = hour.isoformat() if isinstance(hour, datetime) else hour
     return json.dumps({"zone_id": zone, "pickup_hour": written, "trip_count": count})

@@ -16,7 +16,7 @@ from demandgrid import schemas
 from demandgrid.models.catalog import ExportedModels
 from demandgrid.plans.count_store import CountStore
 from demandgrid.plans.serving import lookup_in, lookup_in_store
-from demandgrid.queries import inputs_sql, streams_sql
+from demandgrid.queries import inputs_sql, streams, streams_sql
 from demandgrid.queries.inputs import Inputs
 from demandgrid.sources.snapshots import profile_snapshots
 from demandgrid.sources.table import Table
@@ -179,3 +179,9 @@ def test_monitor_keeps_its_open_week_and_counters_and_hands_over_each_week_once(
     assert_same_rows(monitor.verdicts.read().select(expected.column_names).toArrow(), expected)
     assert handed_over == tuples(monitor.verdicts.read(), "week_start", "messages")
     assert monitor.triggers() and monitor.reports.read().count() == 4 * expected.num_rows
+
+
+def test_an_input_table_may_be_a_folder_of_files_in_any_order(spark, data, tmp_path):
+    for name in ("count_messages", "zone_counts"):
+        data.read(name).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches(streams.monitor_drift_stream(spark, str(tmp_path)), streams_sql.CLOSED_WEEK_VERDICTS, data)
