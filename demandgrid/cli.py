@@ -64,7 +64,7 @@ _OPTIONS = {
         "metavar": "SECONDS",
         "help": "keep running and poll at this interval; by default take what is there and stop",
     },
-    "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of the queries below"},
     "data": {"help": "folder of the input tables"},
 }
 
@@ -82,13 +82,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("demandgrid", description="Forecast hourly demand per zone.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    query_list = "\n".join(f"{name}\n    {_summary(query)}" for name, query in all_queries().items())
     for job in JOBS:
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=query_list if job is jobs.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():

@@ -83,7 +83,8 @@ def store_key(time: Column | str = "pickup_hour") -> Column:
 def estimate_store_size(good: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """Per day with messages: their number, and about how many keys were written within the retention.
 
-    Each day becomes one HyperLogLog sketch with a standard error of 0.6 percent, so no key is shuffled.
+    Each day becomes one HyperLogLog sketch with a standard error of 0.6 percent, so no key is shuffled
+    and the window sees one row per day.
     """
     days = good.groupBy(F.col("received_at").cast("date").alias("received_day")).agg(
         F.count("*").alias("writes"), F.hll_sketch_agg(F.xxhash64(*ZONE_HOUR), 15).alias("keys")

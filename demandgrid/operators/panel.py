@@ -91,6 +91,7 @@ def page(demand: DataFrame, slices: Mapping[str, slice]) -> DataFrame:
     total = demand.count()
     bounds = {name: wanted.indices(total)[:2] for name, wanted in slices.items()}
 
+    # One row per calendar hour, however many zones there are: few enough for one window and for a broadcast.
     sizes = demand.groupBy("pickup_hour").agg(F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.orderBy("pickup_hour")) - F.col("size")
     is_reached = F.lit(False)
@@ -104,7 +105,6 @@ def page(demand: DataFrame, slices: Mapping[str, slice]) -> DataFrame:
 
     row_no = F.col("skipped") + F.col("position")
     names = [F.when((row_no >= start) & (row_no < stop), name) for name, (start, stop) in bounds.items()]
-    # ``reached`` has one row per calendar hour at most.
     rows = with_position(demand.join(F.broadcast(reached), "pickup_hour"), "position", PUBLISHED_ORDER)
     slice_name = F.explode(F.array_compact(F.array(*names)))
     return rows.select(slice_name.alias("slice_name"), row_no.alias("row_no"), *demand.columns)

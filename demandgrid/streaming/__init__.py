@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint and tolerates a replayed batch."""
+"""Structured Streaming jobs. Each resumes from its checkpoint and tolerates a replayed batch.
+
+A job's ``start`` takes its streams and a checkpoint folder and returns the running query. With ``every`` the
+query polls at that interval; without, it takes what is there and stops. ``take`` handles one micro-batch, so
+that several jobs can share one stream.
+"""
