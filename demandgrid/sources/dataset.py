@@ -24,6 +24,9 @@ _SCHEMAS = {
 _TEXT_TABLES = {"count_messages": "msg_offset", "forecast_requests": "request_id"}
 _BYTES_TO_OCCUPY_A_CORE = 2**20
 
+# How much of a backlog a micro-batch takes, which is the most that a stopped stream has to do again.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -78,11 +81,17 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self._on_all_cores(name, self.spark.read.schema(_SCHEMAS[name]).parquet(self.path_of(name)))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream: first all that it holds, then the files that are added to it."""
+    def stream(self, name: str, in_order: bool = False) -> DataFrame:
+        """A table as a stream: what it holds, in batches of bounded size, and then the files that are added.
+
+        A table's files follow no order, so for a job that needs its batches ``in_order`` they all form one batch.
+        """
+        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        if not in_order:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
-        pattern = f"{self.folder}/{name}[.]parquet"
-        return self._on_all_cores(name, self.spark.readStream.schema(_SCHEMAS[name]).parquet(pattern))
+        return self._on_all_cores(name, reader.parquet(f"{self.folder}/{name}[.]parquet"))
 
     def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
         """Spread a small table of texts. They compress so well that one task would get millions to parse."""

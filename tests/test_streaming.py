@@ -18,12 +18,14 @@ from demandgrid.plans.count_store import CountStore
 from demandgrid.plans.serving import lookup_in, lookup_in_store
 from demandgrid.queries import inputs_sql, streams, streams_sql
 from demandgrid.queries.inputs import Inputs
+from demandgrid.sources import dataset
 from demandgrid.sources.snapshots import profile_snapshots
 from demandgrid.sources.table import Table
 from demandgrid.sources.topic import FolderTopic
 from demandgrid.sources.trip_files import TripFiles
 from demandgrid.streaming.aggregates import NextHourFeatures, TripCounts, WeeklyTotals
 from demandgrid.streaming.consumer import CountConsumer, MessageLog
+from demandgrid.streaming.micro_batches import for_each_batch
 from demandgrid.streaming.monitor import DriftMonitor
 from demandgrid.streaming.serving import ForecastServer, RequestActuals
 from tests.made_up import body
@@ -181,7 +183,13 @@ def test_monitor_keeps_its_open_week_and_counters_and_hands_over_each_week_once(
     assert monitor.triggers() and monitor.reports.read().count() == 4 * expected.num_rows
 
 
-def test_an_input_table_may_be_a_folder_of_files_in_any_order(spark, data, tmp_path):
+def test_an_input_table_may_be_a_large_folder_of_files_in_any_order(spark, data, tmp_path, progress, monkeypatch):
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
     for name in ("count_messages", "zone_counts"):
-        data.read(name).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert_matches(streams.monitor_drift_stream(spark, str(tmp_path)), streams_sql.CLOSED_WEEK_VERDICTS, data)
+        data.read(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, labels = str(tmp_path), []
+    backlog = Inputs(spark, folder).stream("count_messages")
+    for_each_batch(backlog, lambda _, label: labels.append(label), progress).awaitTermination()
+    assert len(labels) == 3
+    assert_matches(streams.consume_count_stream(spark, folder), streams_sql.STORE_ENTRIES, data)
+    assert_matches(streams.monitor_drift_stream(spark, folder), streams_sql.CLOSED_WEEK_VERDICTS, data)
