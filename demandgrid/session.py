@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -63,3 +64,8 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other side by side, and return their results."""
+    return side_by_side(spark, operator.call, steps)

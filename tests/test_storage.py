@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from demandgrid.plans import preprocessing
 from demandgrid.plans.count_store import CountStore, publish_demand, write_live_entries
 from demandgrid.session import side_by_side
 from demandgrid.sources.batch_log import BatchLog
+from demandgrid.sources.files import Location
 from demandgrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from demandgrid.sources.snapshots import Snapshots
 from demandgrid.sources.table import Table, read_input
@@ -63,6 +65,20 @@ def test_an_upsert_rewrites_only_its_parts_and_spares_earlier_readers(spark, tab
     assert tuples(earlier) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_writer_that_was_overtaken_fails(spark, table, monkeypatch):
+    publish = Location.publish_as
+
+    def overtake(draft, target):
+        monkeypatch.undo()
+        Table(spark, table.path, PAIRS).overwrite(frame(spark, [(8, "first")], PAIRS))
+        publish(draft, target)
+
+    monkeypatch.setattr(Location, "publish_as", overtake)
+    with pytest.raises(FileExistsError):
+        table.overwrite(frame(spark, [(9, "second")], PAIRS))
+    assert tuples(table.read()) == [(8, "first")]
+
+
 def test_replaced_folders_are_reported_but_not_deleted(spark, table):
     assert table.unused_folders() == []
     table.overwrite(frame(spark, [(4, "d")], PAIRS))
@@ -104,6 +120,12 @@ def test_a_scratch_scope_removes_just_what_was_made_in_it(spark):
     assert not any(folder.exists() for folder in made) and kept.count() == 3
 
 
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "frame")
+
+
 def test_monthly_files_become_two_tables_and_a_rerun_changes_nothing(spark, tmp_path, zones):
     raw = tmp_path / "raw files"
     raw.mkdir()
