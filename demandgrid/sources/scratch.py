@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,6 +47,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now. It does so only after a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute the frame now and continue from a reliable checkpoint of its partitions."""
     checkpoint_root(frame.sparkSession)
