@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandgrid.operators.joins import join_skewed
 from demandgrid.sources.files import Location
 
 _BYTES_TO_OCCUPY_A_CORE = 4 * 2**20
@@ -68,6 +69,11 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.hash(text_of()).alias("text_hash")).alias("doc_key")
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that carry text to one finding at most. Findings grow with the corpus, so they are never broadcast."""
+    return join_skewed(texts, findings.hint("merge"), [key], how)
+
+
 def whole_row() -> Column:
     """All of the caller's columns as one, so that none can clash with a working column."""
     return F.struct("*").alias("row")

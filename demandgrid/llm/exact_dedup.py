@@ -18,9 +18,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.llm.corpus import doc_id, text_of, unpacked, whole_row
-from demandgrid.operators.joins import join_skewed
-from demandgrid.sources.scratch import materialize
+from demandgrid.llm.corpus import doc_id, join_findings, text_of, unpacked, whole_row
+from demandgrid.sources.scratch import materialize, release_shuffles
 
 Keep = Literal["smallest", "largest"]
 
@@ -34,7 +33,7 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> Da
     Rows that repeat both that id and the text all count as kept.
     """
     rows = docs.select(whole_row(), doc_id(), _digest())
-    marked = join_skewed(rows, copy_groups(docs, keep, fan_in), ["digest"], "left")
+    marked = join_findings(rows, copy_groups(docs, keep, fan_in), "digest", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     results = {
         "keep_id": keep_id,
@@ -74,6 +73,7 @@ def copy_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> Da
 
     groups = materialize(root.select("digest", ranked(F.col("rank")).alias("keep_id"), "group_size"))
     _compare_texts(docs, groups)
+    release_shuffles(docs.sparkSession)
     return groups
 
 
@@ -92,7 +92,7 @@ def _merge(runs: DataFrame, into: Column) -> DataFrame:
 
 
 def _compare_texts(docs: DataFrame, groups: DataFrame) -> None:
-    copies = join_skewed(docs.select(_digest(), text_of().alias("text")), groups.select("digest"), ["digest"], "semi")
+    copies = join_findings(docs.select(_digest(), text_of().alias("text")), groups.select("digest"), "digest", "semi")
     compared = copies.groupBy("digest").agg((F.min("text") != F.max("text")).alias("differ"))
     if compared.where("differ").count():
         raise RuntimeError(_COLLISION)
