@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.llm.corpus import doc_key, text_of, unpacked, whole_row
+from demandgrid.llm.corpus import doc_key, join_findings, text_of, unpacked, whole_row
 from demandgrid.operators.joins import join_skewed
 from demandgrid.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def mark_contamination(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    marked = join_skewed(docs.select(whole_row(), doc_key()), materialize(findings), ["doc_key"], "left")
+    marked = join_findings(docs.select(whole_row(), doc_key()), findings, "doc_key", "left")
     return unpacked(marked, {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
 

@@ -6,11 +6,35 @@ two runs cheap to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.llm import decontamination, exact_dedup, sharding
+from demandgrid.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 from demandgrid.llm.corpus import Corpus, text_of
+from demandgrid.llm.learning import in_fold
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes and what stays when every repeated string of 400 bytes is removed."""
+    cleaned = substring_dedup.remove_repeats(Corpus(spark, data_dir).documents)
+    n_bytes = F.octet_length(text_of()).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +45,25 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", *measures, law, "shard", "slot", grown_shard)
 
 
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site around it."""
+    extracted = html_extraction.extract_main_text(Corpus(spark, data_dir).pages)
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. The labels of a third are held out, to measure the model by."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(1, folds=3)
+    model = quality.fit_quality(corpus.documents, corpus.labels.where(~held_out))
+    return corpus.documents.withColumn("score", model.score(spark)).select(_verdict(held_out))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group under links of up to two differing bits."""
+    marked = near_dedup.mark_near_copies(Corpus(spark, data_dir).documents)
+    return marked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a ten-word window of a benchmark item, and of which items."""
     corpus = Corpus(spark, data_dir)
@@ -39,3 +82,20 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which of the rows with the identical text stays: the one with the largest id."""
     marked = exact_dedup.mark_copies(Corpus(spark, data_dir).documents, keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, also against its language's threshold. A fifth is held out."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(0, folds=5)
+    scored = toxicity.score_toxicity(corpus.documents, corpus.labels.where(~held_out))
+    return scored.select(*_verdict(held_out), F.col("threshold").alias("language_threshold"), "flagged")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents with their places in sequences of 1,024 tokens."""
+    pieces = packing.with_checksums(packing.pack(Corpus(spark, data_dir).documents, capacity=1024, end_id=0))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def _verdict(held_out: Column) -> list[Column | str]:
+    return ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")]
