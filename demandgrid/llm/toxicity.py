@@ -35,6 +35,7 @@ _DEFAULT_THRESHOLD = 0.5
 class ToxicitySettings(NamedTuple):
     """``max_train_rows`` and ``max_train_bytes`` bound the labelled whole texts that the network is fitted on.
 
+    ``label_noise`` is the share of harmless texts that are taken to be labelled toxic by mistake.
     A language needs ``min_examples`` labelled documents of each class to get a threshold of its own.
     """
 
@@ -43,7 +44,10 @@ class ToxicitySettings(NamedTuple):
     dimensions: int = 4
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 400
+    steps: int = 600
+    filter_rate: float = 0.03
+    embedding_rate: float = 0.2
+    label_noise: float = 0.01
     max_train_rows: int = 12_000
     max_train_bytes: int = 24 * 2**20
     min_examples: int = 20
@@ -148,10 +152,12 @@ def fit_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Toxic
         return model
 
     # A filter that peaks on a harmless word learns nothing, so all start out drawn to the words that count as evidence.
-    model.embeddings[:, 0], is_shared = _word_evidence(texts, labels, len(model.embeddings))
+    evidence, is_shared = _word_evidence(texts, labels, len(model.embeddings))
+    model.embeddings[is_shared] = random.normal(0, 0.05, (is_shared.sum(), settings.dimensions))
+    model.embeddings[:, 0] = evidence
     model.filters[:, 0, 0] = 1
 
-    optimiser = Adam(model[2:], rate=0.03)
+    optimiser = Adam(model[2:], settings.filter_rate)
     # Half of each batch is toxic, and weights restore the classes' true shares.
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for _ in range(settings.steps):
@@ -159,7 +165,9 @@ def fit_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Toxic
         for n in np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes]):
             weight = 2 * len(classes[labels[n]]) / len(labels) / _TEXTS_PER_STEP
             peaks, places = model.peaks(texts[n])
-            error = weight * (sigmoid(peaks @ model.output + model.output_bias) - labels[n])
+            score = sigmoid(peaks @ model.output + model.output_bias)
+            # A toxic label counts as far as the text explains it better than a mistake does.
+            error = weight * (score - labels[n] * score / (score + settings.label_noise * (1 - score)))
             blame = error * model.output * (peaks > 0)
 
             covered = places[:, None] + np.arange(widths.max())
@@ -170,14 +178,11 @@ def fit_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Toxic
             gradients[2] += error * peaks
             gradients[3] += error
             push = blame[filters, None] * model.filters[filters, later] * is_shared[rows][:, :, None]
-            np.subtract.at(model.embeddings, rows, (_EMBEDDING_RATE * push).astype(np.float32))
+            np.subtract.at(model.embeddings, rows, (settings.embedding_rate * push).astype(np.float32))
         optimiser.step(gradients)
     return model
 
 
-_EMBEDDING_RATE = 0.2
-
-
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Per hashed row: how surely a text that has it is toxic, from 0 to 1, and whether several texts have it."""
     counts = np.zeros((2, rows), np.float32)
@@ -186,7 +191,8 @@ def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, rows: int) -
     clean, toxic = counts
     total, share = np.maximum(clean + toxic, 1), toxic.sum() / max(counts.sum(), 1)
     # The lower end of Wilson's interval at three deviations, since most of so many words lean one way by chance.
-    at_least = (toxic + 4.5 - 3 * np.sqrt(toxic * clean / total + 2.25)) / (total + 9)
+    z = 3
+    at_least = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / total + z**2 / 4)) / (total + z**2)
     return np.maximum(at_least - share, 0) / max(1 - share, 1e-9), total > 2
 
 
