@@ -138,8 +138,11 @@ def context_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
     tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
     schema = "slice bigint, sums binary"
     partial_sums = docs.select(text_of().alias("text")).coalesce(tasks).mapInArrow(sum_contexts, schema)
-    slices = sorted(partial_sums.repartition("slice").mapInArrow(add_up, schema).collect())
-    return np.frombuffer(b"".join(sums for _, sums in slices), np.int64).reshape(-1, settings.dimensions)
+    total = np.zeros((2**settings.word_bits, settings.dimensions), np.int64)
+    slices = np.array_split(total.ravel(), _TABLE_SLICES)
+    for number, sums in partial_sums.repartition("slice").mapInArrow(add_up, schema).collect():
+        slices[number][:] = np.frombuffer(sums, np.int64)
+    return total
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
