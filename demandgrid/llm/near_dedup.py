@@ -12,6 +12,7 @@ spanning forest of its links, never the pairs.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice, repeat
@@ -27,7 +28,6 @@ from demandgrid.llm.batches import blocks, expand, offsets_of, portions
 from demandgrid.llm.components import LINKS, connected_components, stars
 from demandgrid.llm.corpus import doc_key, join_findings, text_of, unpacked, whole_row
 from demandgrid.operators.joins import join_skewed
-from demandgrid.session import small_frame
 from demandgrid.sources.scratch import materialize
 
 _SHINGLE_SEED = 42
@@ -77,11 +77,13 @@ def near_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links that connect the values of ``fingerprint`` just as all pairs within the distance would."""
     if not 0 <= settings.distance < 64 or settings.bucket_size < 2**settings.distance:
         raise ValueError("distance must be from 0 to 63, and bucket_size at least 2 to that power")
-    members = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("bigint").alias("free")).distinct()
+    members = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("bigint").alias("free"))
     rings, small, bucket = [_ALL_BITS], [], ["free", "segment", "agreed"]
     while rings:
-        starts = [{"free": free, "segment": segment} for free in rings for segment in _ring(free, settings.distance)]
-        dealt = members.join(F.broadcast(small_frame(members.sparkSession, starts, "free long, segment long")), "free")
+        segments = json.dumps({free: _ring(free, settings.distance) for free in rings})
+        ring = F.from_json(F.lit(segments), "map<string,array<bigint>>")[F.col("free").cast("string")]
+        # Different ways of cutting can leave the same free bits.
+        dealt = members.distinct().withColumn("segment", F.explode(ring))
         rest = F.col("free").bitwiseXOR(F.col("segment"))
         dealt = dealt.withColumn("agreed", F.col("fingerprint").bitwiseAND(F.bitwise_not(rest)))
 
