@@ -22,6 +22,7 @@ _INLINE = frozenset(
     "select small span strike strong sub sup svg time tt u var".split()
 )
 _ROOTS = frozenset({"html", "head", "body"})
+DECLARED_CONTENT = frozenset({"article", "main"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 PROSE = HEADINGS | set("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 # The open elements that a start tag ends.
@@ -160,7 +161,7 @@ class _Builder:
         self.pieces.clear()
 
     def start(self, tag: str, attributes: str) -> None:
-        is_block = tag not in _INLINE and (tag not in _VOID or tag in ("br", "hr"))
+        is_block = not self.hiding and tag not in _INLINE and (tag not in _VOID or tag in ("br", "hr"))
         if is_block:
             self.end_block()
         if tag in _VOID or tag in _ROOTS or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
@@ -186,7 +187,7 @@ class _Builder:
                 return self.close_down_to(depth)
             if tag in _INLINE and self.open[depth][1]:
                 break
-        if tag not in _INLINE:
+        if tag not in _INLINE and not self.hiding:
             self.end_block()
 
     def close_down_to(self, depth: int) -> None:
@@ -224,14 +225,14 @@ def _children(element: Element) -> list[Element]:
 def _prune(element: Element, page_chars: int) -> None:
     """Remove furniture, menus and what is left empty. Of an article's own header, the headings stay."""
     for child in _children(element):
-        wraps_page = child.holds_title and 2 * child.chars > page_chars
+        wraps_page = child.holds_title and (child.tag in DECLARED_CONTENT or 2 * child.chars > page_chars)
         is_menu = child.links > 2 and child.link_chars > 0.8 * child.chars and child.tag != "p"
         if wraps_page:
             _prune(child, page_chars)
         elif child.furniture or is_menu:
             child.items = []
         elif child.tag == "header" or "header" in child.name.split():
-            in_article = any(outer.tag in ("article", "main") for outer in child.lineage())
+            in_article = any(outer.tag in DECLARED_CONTENT for outer in child.lineage())
             headings = dict.fromkeys(inner for inner, _ in child.blocks() if inner.tag in HEADINGS and in_article)
             child.items = child.items if child in headings else list(headings)
         else:

@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from demandgrid.llm.corpus import join_findings, text_of
-from demandgrid.llm.dom import PROSE, Element, Shape, match_trees, parse, shape_of
+from demandgrid.llm.dom import DECLARED_CONTENT, PROSE, Element, Shape, match_trees, parse, shape_of
 from demandgrid.operators.joins import join_skewed
 from demandgrid.sources.scratch import materialize, release_shuffles
 
@@ -32,15 +32,14 @@ _OUTLINE = "struct<story:bigint,shape:string,blocks:array<struct<node:int,text_h
 _SLOTS = "array<struct<slot:string,containers:array<string>>>"
 _BARE_PAGE = '["body", "", []]'
 
-# Text inside these elements counts several times when the content is looked for.
-_DECLARED_CONTENT = frozenset({"article", "main"})
+# Text that the markup declares to be content counts several times when the content is looked for.
 _DECLARED_WEIGHT = 4
 
 
 class WrapperSettings(NamedTuple):
     """Text is template if ``template_share`` of a host's stories have it, and at least ``min_stories``.
 
-    Pages with the same title and headline are one story, so copies of an article can't make it look like template.
+    Pages with the same title and headline are one story and count once, so copies never look like template.
     An outline that is longer than ``max_reference_chars`` is aligned like any other but is never the reference.
     """
 
@@ -64,13 +63,13 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
 def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSettings()) -> DataFrame:
     """``host`` and its ``wrapper``, a JSON text that can be stored and applied to later crawls."""
     outlined = pages.select(_host(), _per_row(_outline, _OUTLINE)(text_of("html")).alias("outline"))
-    outlines = materialize(outlined.where(F.col("host") != "").select("host", "outline.*"))
+    stories = outlined.where(F.col("host") != "").groupBy("host", "outline.story")
+    outlines = materialize(stories.agg(F.max("outline").alias("outline")).select("host", "outline.*"))
 
     shapes = outlines.groupBy("host", "shape").count()
     eligible = F.when(F.length("shape") <= settings.max_reference_chars, F.struct("count", F.length("shape"), "shape"))
-    references = shapes.groupBy("host").agg(F.coalesce(F.max(eligible)["shape"], F.lit(_BARE_PAGE)).alias("reference"))
-    stories = outlines.groupBy("host").agg(F.count_distinct("story").alias("all_stories"))
-    hosts = materialize(references.join(stories, "host"))
+    reference = F.coalesce(F.max(eligible)["shape"], F.lit(_BARE_PAGE)).alias("reference")
+    hosts = materialize(shapes.groupBy("host").agg(reference, F.sum("count").alias("all_stories")))
 
     # Pages share few outlines, and each is aligned once.
     slots = _per_row(_slots, _SLOTS)("shape", "reference").alias("slots")
@@ -132,7 +131,7 @@ def _hash(text: str) -> int:
 
 
 def _weight(element: Element, text: str) -> int:
-    is_declared = any(outer.tag in _DECLARED_CONTENT for outer in element.lineage())
+    is_declared = any(outer.tag in DECLARED_CONTENT for outer in element.lineage())
     return len(text) * (_DECLARED_WEIGHT if is_declared else 1)
 
 
