@@ -74,6 +74,12 @@ def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str = "i
     return join_skewed(texts, findings.hint("merge"), [key], how)
 
 
+def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row for each ``doc_key`` that is among the keys. Dropping repeats and joining share one shuffle."""
+    once_each = docs.select(whole_row(), doc_key()).dropDuplicates(["doc_key"])
+    return unpacked(once_each.join(keys.hint("merge"), "doc_key", "semi"))
+
+
 def whole_row() -> Column:
     """All of the caller's columns as one, so that none can clash with a working column."""
     return F.struct("*").alias("row")

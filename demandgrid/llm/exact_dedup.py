@@ -18,7 +18,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.llm.corpus import doc_id, join_findings, text_of, unpacked, whole_row
+from demandgrid.llm.corpus import doc_id, doc_key, join_findings, keep_once, text_of, unpacked, whole_row
 from demandgrid.sources.scratch import materialize, release_shuffles
 
 Keep = Literal["smallest", "largest"]
@@ -46,11 +46,8 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> Da
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
     """Exactly one row for each distinct text: the one that :func:`mark_copies` keeps, or one of those."""
-    marked = mark_copies(docs.select(whole_row(), "doc_id", "text"), keep, fan_in)
-    is_alone = F.col("group_size") == 1
-    # Only the keepers of real groups can be there twice, so the rest of the corpus is not shuffled again.
-    kept = materialize(marked.where("kept").select("row", "text_sha256", "group_size"))
-    return unpacked(kept.where(is_alone).unionByName(kept.where(~is_alone).dropDuplicates(["text_sha256"])))
+    marked = mark_copies(docs.select(doc_key(), "doc_id", "text"), keep, fan_in)
+    return keep_once(docs, marked.where("kept").select("doc_key"))
 
 
 def copy_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:

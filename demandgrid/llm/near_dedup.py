@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from demandgrid.llm.batches import blocks, expand, offsets_of, portions
 from demandgrid.llm.components import LINKS, connected_components, stars
-from demandgrid.llm.corpus import doc_key, join_findings, text_of, unpacked, whole_row
+from demandgrid.llm.corpus import doc_key, join_findings, keep_once, text_of, unpacked, whole_row
 from demandgrid.operators.joins import join_skewed
 from demandgrid.sources.scratch import materialize
 
@@ -54,9 +54,7 @@ def mark_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
 
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row of each group: that with the smallest ``doc_id``, or one of those."""
-    keepers = _grouped(docs, settings).where(F.col("doc_key") == F.col("first")).select("doc_key")
-    once_each = docs.select(whole_row(), doc_key()).dropDuplicates(["doc_key"])
-    return unpacked(once_each.join(keepers.hint("merge"), "doc_key"))
+    return keep_once(docs, _grouped(docs, settings).where(F.col("doc_key") == F.col("first")).select("doc_key"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
