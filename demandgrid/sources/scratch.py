@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -49,6 +50,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the shuffle files of finished steps now. It does so only after a garbage collection."""
+    # Until the listeners have taken the last events of a step, those still refer to its shuffles.
+    time.sleep(0.3)
     gc.collect()
     spark._jvm.System.gc()
 
