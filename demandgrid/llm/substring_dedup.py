@@ -39,7 +39,6 @@ from demandgrid.sources.scratch import materialize, release_shuffles, scratch_fo
 _SEPARATOR = 0xFF
 
 _WINDOWS_PER_BLOCK = 2**15
-_MAX_WINDOWS_PER_EXCERPT = 1024
 
 
 @dataclass(frozen=True)
@@ -131,18 +130,20 @@ def _candidate_excerpts(texts: DataFrame, anchor_length: int, length: int) -> Da
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], anchor_length: int, length: int) -> Iterator[pa.RecordBatch]:
     """The excerpts of each text. ``times`` is 2 where the anchor may occur twice within the excerpt, and else 1."""
+    choices = length - anchor_length + 1
     for batch in batches:
         data, offsets = joined_bytes(batch["data"])
         # Where the windows of a text begin, and where they begin to reach into the next one.
         borders = np.union1d(offsets, offsets - length + 1)
         for block in blocks(len(data) - length + 1, _WINDOWS_PER_BLOCK):
             hashes = _substring_hashes(data[block.start : block.stop + length - 1], anchor_length)
-            anchors = _sliding_minima(hashes, length - anchor_length + 1)
+            anchors = _sliding_minima(hashes, choices)
             is_first = starts_run(anchors)
             is_first[borders[slice(*np.searchsorted(borders, [block.start, block.stop]))] - block.start] = True
             firsts = np.flatnonzero(is_first)
-            run, part = expand(-(-np.diff(firsts, append=len(anchors)) // _MAX_WINDOWS_PER_EXCERPT))
-            firsts = firsts[run] + part * _MAX_WINDOWS_PER_EXCERPT
+            # Only periodic text keeps an anchor for longer. Cut evenly, it gives few different excerpts.
+            run, part = expand(-(-np.diff(firsts, append=len(anchors)) // choices))
+            firsts = firsts[run] + part * choices
 
             starts, sizes = firsts + block.start, np.diff(firsts, append=len(anchors)) + length - 1
             owners = np.searchsorted(offsets, starts, "right") - 1
@@ -191,16 +192,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sort_in_shards(excerpts: DataFrame, settings: RepeatSettings) -> DataFrame:
     spill_folder = urlparse(scratch_folder(excerpts.sparkSession, "suffixes")).path
-    longest_excerpt = settings.length + _MAX_WINDOWS_PER_EXCERPT
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = Workspace(spill_folder if os.path.isdir(spill_folder) else None, settings.memory_bytes)
-        shard = _Shard(space, longest_excerpt)
+        shard = _Shard(space)
         for batch in batches:
             for excerpt in batch.to_pylist():
                 if shard.size >= settings.shard_bytes and excerpt["anchor"] != shard.anchors[-1]:
                     yield shard.repeats(settings.length)
-                    shard = _Shard(space, shard.size)
+                    shard = _Shard(space)
                 shard.add(**excerpt)
         yield shard.repeats(settings.length)
 
@@ -213,9 +213,9 @@ def _sort_in_shards(excerpts: DataFrame, settings: RepeatSettings) -> DataFrame:
 class _Shard:
     """Excerpts laid end to end."""
 
-    def __init__(self, space: Workspace, expected_size: int):
+    def __init__(self, space: Workspace):
         self.space = space
-        self.text = space.array(expected_size, np.uint8)
+        self.text = space.array(0, np.uint8)
         self.offsets, self.anchors, self.digests, self.copies = [0], [], [], []
 
     @property
