@@ -6,7 +6,7 @@ so the corpus is sharded by content:
 1. A window's *anchor* is the smallest hash among its substrings of a fixed shorter length. Equal windows have equal
    anchors, and consecutive windows mostly share theirs; the bytes of such a run are an *excerpt*.
 2. An excerpt whose anchor occurs once in the corpus holds no repeated window. The others are cut out, and identical
-   ones are reduced to one with a count, so that a passage with a billion copies is sorted once.
+   ones are reduced to one, which repeats as a whole. So a passage with a billion copies is sorted once at most.
 3. Excerpts are shuffled by anchor into shards. External induced sorting gives each shard's suffix array and common
    prefixes, and a window repeats if its suffix shares ``length`` bytes with a neighbour.
 4. An anchor with too many different excerpts for one shard, such as a licence line amid ever different text, is split
@@ -18,6 +18,7 @@ Hashes only decide where bytes meet, so the result is that of one suffix array o
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -89,19 +90,20 @@ def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], settings: R
     spark = texts.sparkSession
     occurrences = materialize(_candidate_excerpts(texts, anchor_lengths[0], settings.length))
     release_shuffles(spark)
-    excerpts = occurrences.groupBy("anchor", "digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    counted = materialize(occurrences.groupBy("anchor", "digest", "size").agg(copies))
+    whole = F.lit(0).alias("start"), F.col("size").alias("stop")
+    found = counted.where(F.col("copies") > 1).select("anchor", "digest", *whole)
 
-    sizes = occurrences.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
+    excerpts = occurrences.groupBy("anchor", "digest").agg(F.first("data").alias("data"), copies)
+    sizes = counted.groupBy("anchor").agg(F.sum("size").alias("size"))
     crowded = materialize(sizes.where(F.col("size") > settings.max_anchor_bytes).select("anchor"))
-    if len(anchor_lengths) == 1 or crowded.isEmpty():
-        found = _sort_in_shards(excerpts, settings)
-    else:
-        to_split = materialize(join_skewed(excerpts, crowded, ["anchor"], "semi"))
-        # Two copies are enough for the next level to see that an excerpt repeats as a whole.
-        twice_at_most = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int"))).alias("data")
-        finer = _repeated_spans(to_split.select(_excerpt_id(), twice_at_most), anchor_lengths[1:], settings)
-        found = _sort_in_shards(join_skewed(excerpts, crowded, ["anchor"], "anti"), settings)
+    if len(anchor_lengths) > 1 and not crowded.isEmpty():
+        to_split = materialize(join_skewed(excerpts, crowded, ["anchor"], "semi").select(_excerpt_id(), "data"))
+        finer = _repeated_spans(to_split, anchor_lengths[1:], settings)
         found = found.unionByName(finer.select("text_id.*", "start", "stop"))
+        excerpts = join_skewed(excerpts, crowded, ["anchor"], "anti")
+    found = found.unionByName(_sort_in_shards(excerpts, settings))
 
     within = _merged(found.select(_excerpt_id(), "start", "stop")).select("text_id.*", "spans")
     placed = join_skewed(occurrences.select("anchor", "digest", "text_id", "offset"), within, ["anchor", "digest"])
@@ -206,8 +208,11 @@ def _sort_in_shards(excerpts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     # A stated number of partitions keeps Spark from merging them by their bytes, which understate this work.
     partitions = int(excerpts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = excerpts.repartition(partitions, "anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(sort_shards, "anchor bigint, digest binary, start int, stop int")
+    fewest_copies = F.min("copies").over(Window.partitionBy("anchor"))
+    dealt = excerpts.repartition(partitions, "anchor").withColumn("copies", fewest_copies)
+    # Where every excerpt of an anchor has copies, nothing is left to find.
+    undecided = dealt.where(F.col("copies") == 1).drop("copies").sortWithinPartitions("anchor")
+    return undecided.mapInArrow(sort_shards, "anchor bigint, digest binary, start int, stop int")
 
 
 class _Shard:
@@ -216,13 +221,13 @@ class _Shard:
     def __init__(self, space: Workspace):
         self.space = space
         self.text = space.array(0, np.uint8)
-        self.offsets, self.anchors, self.digests, self.copies = [0], [], [], []
+        self.offsets, self.anchors, self.digests = [0], [], []
 
     @property
     def size(self) -> int:
         return self.offsets[-1]
 
-    def add(self, anchor: int, digest: bytes, data: bytes, copies: int) -> None:
+    def add(self, anchor: int, digest: bytes, data: bytes) -> None:
         end = self.size + len(data)
         if end >= len(self.text):
             full, self.text = self.text, self.space.array(2 * end, np.uint8)
@@ -231,7 +236,6 @@ class _Shard:
         self.offsets.append(end + 1)
         self.anchors.append(anchor)
         self.digests.append(digest)
-        self.copies.append(copies)
 
     def repeats(self, length: int) -> pa.RecordBatch:
         """The spans of each excerpt that runs of repeated windows cover."""
@@ -242,11 +246,9 @@ class _Shard:
             is_repeat[suffixes.positions[block][with_a_neighbour >= length]] = True
 
         spans = []
-        for n, (start, end) in enumerate(zip(self.offsets, self.offsets[1:])):
-            windows = is_repeat[start : end - length] | (self.copies[n] > 1)
-            changes = np.flatnonzero(np.diff(windows, prepend=False, append=False)).tolist()
-            excerpt = {"anchor": self.anchors[n], "digest": self.digests[n]}
-            spans += [{**excerpt, "start": a, "stop": b + length - 1} for a, b in zip(changes[::2], changes[1::2])]
+        for anchor, digest, start, end in zip(self.anchors, self.digests, self.offsets, self.offsets[1:]):
+            for run in re.finditer(b"\x01+", is_repeat[start : end - length].tobytes()):
+                spans.append({"anchor": anchor, "digest": digest, "start": run.start(), "stop": run.end() + length - 1})
         schema = pa.schema({"anchor": pa.int64(), "digest": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
         return pa.RecordBatch.from_pylist(spans, schema)
 
