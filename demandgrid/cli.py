@@ -20,6 +20,7 @@ JOBS = [
     jobs.train,
     jobs.batch_chain,
     jobs.retrain,
+    jobs.evaluate,
     jobs.seed_store,
     jobs.expire_store,
     jobs.publish,
@@ -53,6 +54,9 @@ _OPTIONS = {
     "cyclic": {"action": "store_true", "help": "use sines and cosines of hour and weekday in place of the flags"},
     "max_trees": {"type": int, "help": "the most trees to grow"},
     "trigger": {"type": datetime.fromisoformat, "help": "last hour to train and validate on, now by default"},
+    "again": {"action": "store_true", "help": "fit anew even if this trigger has been retrained for"},
+    "since": {"type": datetime.fromisoformat, "help": "first hour that the model was not fitted on"},
+    "batch_bytes": {"type": int, "help": "the most that a micro-batch takes of a backlog, 256 MB per core by default"},
     "now": {"type": datetime.fromisoformat, "help": "the time to measure age from, now by default"},
     "retention": {
         "type": lambda days: timedelta(days=float(days)),

@@ -6,6 +6,7 @@ here, use the classes in ``plans`` and ``streaming`` directly.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ from demandgrid.operators import drift
 from demandgrid.operators.features import model_matrix
 from demandgrid.operators.history import overlaid
 from demandgrid.operators.messages import good_messages
-from demandgrid.plans import count_store, serving
+from demandgrid.plans import count_store, model_reports, serving
 from demandgrid.plans.batch_chain import BatchChain
 from demandgrid.plans.count_store import CountStore
 from demandgrid.plans.drift_check import drift_reports, report_weeks
@@ -90,13 +91,30 @@ def retrain(
     registry: str,
     trigger: datetime | None = None,
     max_trees: int = MAX_TREES,
+    again: bool = False,
 ) -> DataFrame:
     """Refit on the stored demand and the count store through a trigger time, and promote a clearly better model."""
     trainer = Trainer(Registry(spark, registry), TrainingSettings().with_boosting(max_trees=max_trees))
-    trainer.retrain(overlaid(_demand(spark, demand), CountStore(spark, store).read()), trigger)
+    trainer.retrain(overlaid(_demand(spark, demand), CountStore(spark, store).read()), trigger, again)
     return trainer.registry.summary()
 
 
+def evaluate(
+    spark: SparkSession,
+    demand: str,
+    registry: str,
+    output: str,
+    store: str | None = None,
+    model_name: str = MODEL_NAME,
+    version: int | None = None,
+    since: datetime = TrainingSettings.validation_start,
+) -> DataFrame:
+    """Report on a registered model: its errors by split, zone, hour and week, its first week, and its inputs."""
+    known = overlaid(_demand(spark, demand), CountStore(spark, store).read()) if store else _demand(spark, demand)
+    models = Registry(spark, registry).catalog(model_name)
+    return model_reports.write_reports(known, models, since, output, version)["errors"]
+
+
 def seed_store(spark: SparkSession, demand: str, store: str) -> None:
     """Bulk-load a demand table into the count store, replacing entries with the same zone and hour."""
     CountStore(spark, store).load(_demand(spark, demand))
@@ -131,16 +149,25 @@ def serve(
     model_name: str = MODEL_NAME,
     exported: str | None = None,
     version: int | None = None,
-    retention: timedelta | None = None,
+    retention: timedelta = RETENTION,
 ) -> None:
     """Answer all forecast requests from the count store with one model version, and write the responses."""
-    asked, counts = FolderTopic(spark, requests, schemas.REQUESTS).read(), CountStore(spark, store).read(retention)
-    serving.serve(asked, _zones(spark, zones), counts, _models(spark, registry, model_name, exported), output, version)
+    asked = FolderTopic(spark, requests, schemas.REQUESTS).read()
+    lookup = serving.lookup_in_store(CountStore(spark, store), retention)
+    serving.serve(asked, _zones(spark, zones), lookup, _models(spark, registry, model_name, exported), output, version)
 
 
-def consume(spark: SparkSession, messages: str, store: str, progress: str, every: timedelta | None = None) -> None:
+def consume(
+    spark: SparkSession,
+    messages: str,
+    store: str,
+    progress: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
+) -> None:
     """Consume the count topic into the count store, setting malformed messages aside."""
-    CountConsumer(spark, store).start(open_topic(spark, messages).stream(), progress, every).awaitTermination()
+    sent = open_topic(spark, messages).stream(batch_bytes)
+    CountConsumer(spark, store).start(sent, progress, every).awaitTermination()
 
 
 def monitor(
@@ -150,6 +177,7 @@ def monitor(
     folder: str,
     max_trees: int = MAX_TREES,
     every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Consume the count topic, check each closed week for drift, and retrain and promote when it lasts.
 
@@ -158,7 +186,7 @@ def monitor(
     """
     consumer = RetrainingConsumer(_demand(spark, demand), folder, TrainingSettings().with_boosting(max_trees=max_trees))
     consumer.train_base_model()
-    consumer.start(open_topic(spark, messages).stream(), f"{folder}/progress", every).awaitTermination()
+    consumer.start(open_topic(spark, messages).stream(batch_bytes), f"{folder}/progress", every).awaitTermination()
     return consumer.registry.summary()
 
 
@@ -172,13 +200,14 @@ def serve_stream(
     progress: str,
     model_name: str = MODEL_NAME,
     exported: str | None = None,
-    retention: timedelta | None = None,
+    retention: timedelta = RETENTION,
     every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Answer forecast requests as they arrive, switching to each newly registered version without a restart."""
     lookup = serving.lookup_in_store(CountStore(spark, store), retention)
     server = ForecastServer(_zones(spark, zones), _models(spark, registry, model_name, exported), lookup, output)
-    server.start(FolderTopic(spark, requests, schemas.REQUESTS).stream(), progress, every).awaitTermination()
+    server.start(FolderTopic(spark, requests, schemas.REQUESTS).stream(batch_bytes), progress, every).awaitTermination()
 
 
 def service(
@@ -190,14 +219,19 @@ def service(
     folder: str,
     max_trees: int = MAX_TREES,
     every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Run the consumer, drift checks, retraining and serving as one stream."""
+    """Run the consumer, drift checks, retraining and serving as one job."""
     settings = TrainingSettings().with_boosting(max_trees=max_trees)
     running = SelfHealingService(_demand(spark, demand), _zones(spark, zones), folder, settings)
     running.consumer.train_base_model()
-    asked = FolderTopic(spark, requests, schemas.REQUESTS).stream()
-    running.start(open_topic(spark, messages).stream(), asked, f"{folder}/progress", every).awaitTermination()
-    return running.consumer.registry.summary()
+    sent = open_topic(spark, messages).stream(batch_bytes)
+    asked = FolderTopic(spark, requests, schemas.REQUESTS).stream(batch_bytes)
+    while True:
+        running.catch_up(sent, asked, f"{folder}/progress")
+        if every is None:
+            return running.consumer.registry.summary()
+        time.sleep(every.total_seconds())
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from demandgrid import schemas
 from demandgrid.functions import clock
 from demandgrid.models.ensemble import Ensemble
 from demandgrid.models.forecaster import Forecaster
+from demandgrid.sources.scratch import materialize
 from demandgrid.sources.snapshots import Snapshots
 from demandgrid.sources.table import read_input
 
@@ -48,11 +49,22 @@ class ExportedModels:
     def registrations(self) -> dict[int, datetime]:
         return dict(self._rows().select("model_version", "registered_at").collect())
 
-    def ensembles(self) -> dict[int, Ensemble]:
-        """The trees of all versions."""
-        _check_size(self._rows().agg(F.sum(F.size("nodes"))).first()[0] or 0)
-        models = self._rows().toArrow().to_pylist()
-        return {model["model_version"]: Ensemble(model["base_score"], model["nodes"]) for model in models}
+    def report_on_all(self, report: Callable[[dict[int, Ensemble]], DataFrame]) -> DataFrame:
+        """The rows of a report on each version, made for as many versions at a time as can be loaded."""
+        groups, loaded = [[]], 0
+        for version, size in sorted(self._rows().select("model_version", F.size("nodes")).collect()):
+            _check_size(size)
+            if loaded + size > MAX_LOADED_NODES:
+                groups, loaded = [*groups, []], 0
+            groups[-1].append(version)
+            loaded += size
+
+        def report_on(versions: list[int]) -> DataFrame:
+            models = self._rows().where(F.col("model_version").isin(versions)).toArrow().to_pylist()
+            return report({model["model_version"]: Ensemble(model["base_score"], model["nodes"]) for model in models})
+
+        earlier = [materialize(report_on(versions)) for versions in groups[:-1]]
+        return reduce(DataFrame.unionByName, earlier, report_on(groups[-1]))
 
     def load(self, version: int | None = None) -> Forecaster:
         if self._profiles is None:
@@ -90,4 +102,4 @@ def live_version(registrations: Mapping[int, datetime], time: Column) -> Column:
 
 def _check_size(node_count: int) -> None:
     if node_count > MAX_LOADED_NODES:
-        raise ValueError(f"{node_count} tree nodes are too many to load at once")
+        raise ValueError(f"{node_count} tree nodes are too many for one model")

@@ -17,18 +17,16 @@ Batch = Mapping[str, np.ndarray]
 
 
 class Ensemble:
-    """Predicts ``base_score``, plus the features times their ``weights``, plus one leaf of each tree.
+    """Predicts ``base_score`` plus one leaf of each tree.
 
     A node has ``tree_no``, ``node_no`` and either a ``leaf`` or a ``feature``. Node 0 is a tree's root. From
-    node n a row goes to 2n+1 if its feature is below ``threshold``, or is one of the node's ``categories``,
-    and else to 2n+2.
+    node n a row goes to 2n+1 if its feature is below ``threshold``, and else to 2n+2.
     """
 
-    def __init__(self, base_score: float, nodes: Iterable[Node], weights: Mapping[str, float] | None = None):
+    def __init__(self, base_score: float, nodes: Iterable[Node]):
         self.base_score = base_score
-        self.weights = dict(weights or {})
         self.nodes = sorted(map(dict, nodes), key=lambda node: (node["tree_no"], node["node_no"]))
-        self.features = sorted({node.get("feature") for node in self.nodes} - {None} | set(self.weights))
+        self.features = sorted({node.get("feature") for node in self.nodes} - {None})
         self._trees: dict[int, dict[int, Node]] = {}
         for node in self.nodes:
             self._trees.setdefault(node["tree_no"], {})[node["node_no"]] = node
@@ -39,34 +37,24 @@ class Ensemble:
 
     def as_dict(self) -> dict[str, Any]:
         """The constructor's arguments, fit for JSON."""
-        return {"base_score": self.base_score, "weights": self.weights, "nodes": self.nodes}
+        return {"base_score": self.base_score, "nodes": self.nodes}
 
     def first(self, tree_count: int) -> Ensemble:
         """The model as it was after that many rounds."""
         kept = list(self._trees.values())[:tree_count]
-        return Ensemble(self.base_score, [node for tree in kept for node in tree.values()], self.weights)
-
-    def followed_by(self, nodes: Iterable[Node]) -> Ensemble:
-        """The model with further trees, which are numbered from 0 in ``nodes``."""
-        next_tree = max(self._trees, default=-1) + 1
-        later = [{**node, "tree_no": next_tree + node["tree_no"]} for node in nodes]
-        return Ensemble(self.base_score, self.nodes + later, self.weights)
+        return Ensemble(self.base_score, [node for tree in kept for node in tree.values()])
 
     def predict(self, inputs: Batch, row_count: int) -> np.ndarray:
         """Predictions for a batch of rows, given as one array per feature."""
-        return sum((_leaves(tree, inputs) for tree in self._trees.values()), self._start(inputs, row_count))
+        return sum((_leaves(tree, inputs) for tree in self._trees.values()), np.full(row_count, float(self.base_score)))
 
     def predict_by_round(self, inputs: Batch, row_count: int) -> Iterator[np.ndarray]:
         """The predictions after each tree."""
-        predictions = self._start(inputs, row_count)
+        predictions = np.full(row_count, float(self.base_score))
         for tree in self._trees.values():
             predictions = predictions + _leaves(tree, inputs)
             yield predictions
 
-    def _start(self, inputs: Batch, row_count: int) -> np.ndarray:
-        terms = (weight * inputs[name] for name, weight in self.weights.items())
-        return sum(terms, np.full(row_count, float(self.base_score)))
-
 
 def _leaves(tree: Mapping[int, Node], inputs: Batch) -> np.ndarray:
     """The leaf that each row ends in.
@@ -83,15 +71,7 @@ def _leaves(tree: Mapping[int, Node], inputs: Batch) -> np.ndarray:
             leaves.append(node["leaf"])
             return number_type(len(leaves) - 1)
         left, right = leaf_numbers(2 * node_no + 1), leaf_numbers(2 * node_no + 2)
-        return right - (right - left) * _goes_left(node, inputs[node["feature"]]).view(np.uint8)
+        return right - (right - left) * (inputs[node["feature"]] < node["threshold"]).view(np.uint8)
 
     numbers = leaf_numbers(0)
     return np.take(leaves, numbers)
-
-
-def _goes_left(node: Node, values: np.ndarray) -> np.ndarray:
-    if node.get("categories") is None:
-        return values < node["threshold"]
-    is_member = np.zeros(max(node["categories"]) + 2, dtype=bool)
-    is_member[node["categories"]] = True
-    return is_member.take(values.astype(np.intp), mode="clip")

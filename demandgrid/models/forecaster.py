@@ -33,7 +33,7 @@ class Forecaster:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the raw prediction to rows that have all model inputs."""
-        coded = self.coding.apply(rows) if self.coding else rows
+        coded = self.coding.as_model_inputs(rows, self.features) if self.coding else rows
         return coded.select(*rows.columns, scoring.prediction(self.ensemble).alias(name))
 
     def forecast(self, trailing: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class Forecaster:
         steps = zones.select("zone_id", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step_no"))
         steps = with_serving_inputs(steps.withColumn("pickup_hour", pickup_hour), self.profile, self.features)
         if self.coding:
-            steps = self.coding.apply(steps)
+            steps = self.coding.with_level(steps)
 
         is_recent = F.col("pickup_hour") > clock.hour_from_number(F.lit(latest - self.features.lookback))
         recent = demand.where(is_recent).withColumn("hours_back", latest + 1 - clock.hour_number("pickup_hour"))

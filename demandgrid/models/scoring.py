@@ -1,12 +1,11 @@
 """Applying ensembles to DataFrames.
 
-Thousands of tree nodes are too many for a generated ``CASE`` expression, so these are the library's only
+Thousands of tree nodes are too many for a generated ``CASE`` expression, so these are forecasting's only
 Python functions on executors. They work on Arrow batches, wherever the rows happen to lie.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -20,9 +19,6 @@ from demandgrid.settings import FeatureSettings
 
 def prediction(ensemble: Ensemble) -> Column:
     """The raw prediction from a row's feature columns. True is 1, and false and null are 0."""
-    if not ensemble.nodes:
-        terms = map(operator.mul, _as_inputs(list(ensemble.weights)), ensemble.weights.values())
-        return sum(terms, F.lit(ensemble.base_score))
 
     def predict(*columns: pa.Array) -> pa.Array:
         inputs = {name: column.to_numpy() for name, column in zip(ensemble.features, columns)}

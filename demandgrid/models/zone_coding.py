@@ -4,51 +4,64 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.operators.ordering import with_position
-from demandgrid.session import small_frame
-from demandgrid.settings import BoostingSettings
+from demandgrid.settings import FeatureSettings
 from demandgrid.sources.scratch import materialize
 
-_SCHEMA = "zone_id bigint, zone_code bigint, zone_group bigint"
+# The form in which trees see the zone.
+ZONE_LEVEL = "zone_level"
+
+_SCHEMA = f"zone_id bigint, zone_code bigint, {ZONE_LEVEL} double"
 
 
 @dataclass(frozen=True)
 class ZoneCoding:
     """Numbers the zones seen in training from 0, by id. All other zones share the next code.
 
-    ``zone_group`` is the category that trees split on. It is the code, unless there are too many zones for
-    that; then it pools zones of similar demand.
+    Trees split on ``zone_level``, a zone's mean count in the train rows, and never on its id or code. Under squared
+    error the best division of categories in two is a cut in the order of their means (Fisher, 1958), and unlike a bin
+    per category this costs the same for three zones as for a million.
     """
 
     codes: DataFrame
-    zone_count: int
-    group_count: int
 
     @classmethod
-    def fit(cls, train_rows: DataFrame, max_groups: int = BoostingSettings.max_zone_groups) -> ZoneCoding:
-        seen = materialize(train_rows.groupBy("zone_id").agg(F.avg("trip_count").alias("level")))
-        zone_count = seen.count()
-        if zone_count <= max_groups:
-            zones = sorted(row.zone_id for row in seen.collect())
-            rows = [{"zone_id": zone, "zone_code": code, "zone_group": code} for code, zone in enumerate(zones)]
-            return cls(small_frame(seen.sparkSession, rows, _SCHEMA), zone_count, zone_count)
-
-        ranked = with_position(with_position(seen, "zone_code", ["zone_id"]), "rank", ["level", "zone_id"])
-        group = F.floor(F.col("rank") * max_groups / zone_count).alias("zone_group")
-        return cls(materialize(ranked.select("zone_id", "zone_code", group)), zone_count, max_groups)
+    def fit(cls, train_rows: DataFrame) -> ZoneCoding:
+        seen = train_rows.groupBy("zone_id").agg(F.avg("trip_count").alias(ZONE_LEVEL))
+        return cls(materialize(with_position(seen, "zone_code", ["zone_id"]).select("zone_id", "zone_code", ZONE_LEVEL)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ZoneCoding:
-        codes = spark.read.schema(_SCHEMA).parquet(path)
-        return cls(codes, *codes.agg(F.count("*"), F.coalesce(F.max("zone_group") + 1, F.lit(0))).first())
+        return cls(spark.read.schema(_SCHEMA).parquet(path))
 
     def save(self, path: str) -> None:
         self.codes.write.parquet(path)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``zone_code`` and ``zone_group``."""
-        coded = rows.join(self.codes, "zone_id", "left")
-        return coded.fillna({"zone_code": self.zone_count, "zone_group": self.group_count})
+    def with_code(self, rows: DataFrame) -> DataFrame:
+        """Add ``zone_code`` and ``is_seen``."""
+        coded = rows.join(self.codes.drop(ZONE_LEVEL), "zone_id", "left")
+        return coded.withColumn("is_seen", F.col("zone_code").isNotNull()).fillna(self.codes.count(), "zone_code")
+
+    def with_level(self, rows: DataFrame) -> DataFrame:
+        """Add ``zone_level``, which is null for a zone that training never saw."""
+        return rows.join(self.codes.drop("zone_code"), "zone_id", "left")
+
+    def as_model_inputs(self, rows: DataFrame, features: FeatureSettings) -> DataFrame:
+        """Add ``zone_level`` to feature rows.
+
+        An unseen zone has neither a level nor a profile, and would pass for one without demand. Its own longest
+        rolling mean and its lags of whole days stand in for them.
+        """
+
+        def mean_of(names: list[str]) -> Column:
+            names = names or list(features.lag_columns)
+            return sum(map(F.col, names)) / len(names)
+
+        longest_mean = sorted(features.mean_columns, key=features.mean_columns.get)[-1:]
+        daily_lags = [name for name, lag in features.lag_columns.items() if lag % 24 == 0]
+        profile = F.when(F.col(ZONE_LEVEL).isNull(), mean_of(daily_lags)).otherwise(F.col("zone_hour_avg"))
+        level = F.coalesce(ZONE_LEVEL, mean_of(longest_mean))
+        return self.with_level(rows).withColumns({ZONE_LEVEL: level, "zone_hour_avg": profile})

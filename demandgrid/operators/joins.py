@@ -37,9 +37,10 @@ def join_salted(
     keys' partners are copied. ``rows`` is read several times.
     """
     spark, keys = rows.sparkSession, list(keys)
-    share = max(min_rows_per_task, rows.count() // (4 * spark.sparkContext.defaultParallelism) + 1)
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = max(min_rows_per_task, rows.count() // tasks + 1)
     sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    # Fewer than four keys per core can each hold more than that share.
+    # Fewer keys than tasks can each hold more than that share.
     hot_keys = [key.asDict() for key in sizes.where(F.col("_salts") > 1).collect()]
     if hot_keys:
         hot, salts = F.broadcast(small_frame(spark, hot_keys, sizes.schema.toDDL())), F.coalesce("_salts", F.lit(1))

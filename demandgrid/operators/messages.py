@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ OK = "ok"
 _MEMBERS = [Integer("zone_id"), Time("pickup_hour", r"\d{4}-\d\d-\d\dT\d\d:00:00"), Integer("trip_count")]
 
 
-def encode(demand: DataFrame, first_offset: int = 1) -> DataFrame:
-    """One JSON message per demand row, numbered by hour and then zone, and dated at the end of its hour."""
+def encode(demand: DataFrame, sent_at: datetime, first_offset: int = 1) -> DataFrame:
+    """One JSON message per demand row, numbered by hour and then zone. Its age counts from ``sent_at``."""
     payload = F.concat(
         F.lit('{"zone_id":'),
         "zone_id",
@@ -31,7 +33,7 @@ def encode(demand: DataFrame, first_offset: int = 1) -> DataFrame:
     )
     return with_position(demand, "position", PUBLISHED_ORDER).select(
         (F.col("position") + first_offset).alias("msg_offset"),
-        (F.col("pickup_hour") + clock.hours(1)).alias("received_at"),
+        clock.at(sent_at).alias("received_at"),
         payload.alias("payload"),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,23 @@ from demandgrid.functions.calendar import calendar_columns
 from demandgrid.operators.features import with_profile
 from demandgrid.operators.joins import join_salted, join_skewed
 from demandgrid.operators.ordering import in_ranges, over_preceding
-from demandgrid.operators.trailing import trailing_aggregates, with_trailing_hours
+from demandgrid.operators.trailing import IS_SMALL, frame_edges, trailing_aggregates, with_trailing_hours
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import RETENTION, STREAM_START, FeatureSettings
 from demandgrid.sources.scratch import materialize
 
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
+# A count is prompt if it is written within this many hours of the start of its own.
+_PROMPT_HOURS = 3
+
+
+class Reach(NamedTuple):
+    """A stretch of history: its months by their first days, and a filter on ``pickup_hour``."""
+
+    months: list[str]
+    has_hour: Column
+
 
 def trailing_at(asked: DataFrame, demand: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Add the lag and rolling features of each row's zone and hour; a missing hour counts as 0.
@@ -46,9 +57,10 @@ def trailing_as_received(
     A count is known once it has been written, by a message or by loading ``stored`` at ``stored_at``, until
     ``retention`` after the winning write. ``asked`` has a unique ``request_id``. All inputs are read several times.
 
-    Each key's writes are first summarised in one row, so a request meets at most one row per hour of its
-    lookback however often that hour was rewritten. That row settles it unless the request came between the
-    key's first and last write; only those few look at the single writes.
+    Nearly every hour is *prompt*: all its writes come soon after it. Whether a request knew such an hour follows from
+    the calendar, except for the few just arriving or just expiring, so those settled hours enter as differences of
+    running sums. A request is joined only to its lags, those few hours, and the hours that are not prompt. One summary
+    of the hour's writes decides these, unless the request came between the first and the last.
     """
     loaded = stored.select(*ZONE_HOUR, "trip_count", clock.at(stored_at).alias("received_at"))
     writes = _within_reach(good.unionByName(loaded, allowMissingColumns=True), asked, settings.lookback).select(
@@ -58,26 +70,40 @@ def trailing_as_received(
         F.col("received_at").alias("written_at"),
         "trip_count",
     )
-    keys = materialize(_summarise_writes(writes)).withColumn("block", _block(F.col("hour_no"), settings.lookback))
-    reaching = asked.withColumns(
-        {"asked_no": clock.hour_number("pickup_hour"), "expired_until": F.col("received_at") - F.lit(retention)}
-    ).withColumn("block", F.explode(_blocks_before(F.col("asked_no"), settings.lookback)))
-
-    hours_back = F.col("asked_no") - F.col("hour_no")
-    is_reached = hours_back.between(1, settings.lookback)
-    now, first, last = F.col("received_at"), F.col("first_write"), F.col("last_write")
-    rewritten = reaching.join(keys.where(first < last), ["zone_id", "block"])
-    interim = _interim_counts(rewritten.where(is_reached & (now >= first) & (now < last)), writes)
-
-    final_count = F.when(F.col("written_at") > F.col("expired_until"), F.col("trip_count"))
-    seen_count = F.when(now >= last, final_count).otherwise(F.try_element_at("interim", "hour_no"))
-    prepared = materialize(reaching.join(interim, "request_id", "left"))
-    return (
-        join_salted(prepared, keys, ["zone_id", "block"], is_reached, "request_id", "left")
-        .withColumns({"hours_back": hours_back, "trip_count": seen_count})
-        .groupBy(asked.columns)
-        .agg(*trailing_aggregates(settings))
+    keys = materialize(_summarise_writes(writes))
+    now, expired_until = F.col("received_at"), F.col("received_at") - F.lit(retention)
+    requests = asked.select(
+        "request_id",
+        "zone_id",
+        now,
+        expired_until.alias("expired_until"),
+        clock.hour_number("pickup_hour").alias("asked_no"),
+        clock.hour_number(expired_until).alias("settled_after"),
+        (clock.hour_number(now) - _PROMPT_HOURS).alias("settled_through"),
+    )
+
+    met = materialize(_single_hours(requests, keys, settings))
+    final = met.where((now >= F.col("last_write")) & (F.col("written_at") > F.col("expired_until")))
+    interim = _interim_counts(met.where(now < F.col("last_write")), writes)
+    parts = (
+        final.select("request_id", "hours_back", "trip_count", "is_summed")
+        .unionByName(interim.withColumn("is_summed", F.lit(False)))
+        .unionByName(_sums_at_frame_edges(requests, keys, settings), allowMissingColumns=True)
     )
+    features = parts.groupBy("request_id").agg(*trailing_aggregates(settings, with_sums=True))
+    return asked.join(features, "request_id").select(*asked.columns, *features.columns[1:])
+
+
+def reach_of(asked: DataFrame, settings: FeatureSettings = FeatureSettings()) -> Reach:
+    """The stretch of history that the features of the asked hours rest on. The calendar bounds its months."""
+    first, last = F.col("pickup_hour") - clock.hours(settings.lookback), F.col("pickup_hour")
+    months = F.sequence(*(clock.month_start(end).cast("date") for end in (first, last)), F.expr("INTERVAL 1 MONTH"))
+    found = asked.agg(
+        F.array_distinct(F.flatten(F.collect_set(months))).cast("array<string>"),
+        F.min(clock.hour_number(first)),
+        F.max(clock.hour_number(last)),
+    ).first()
+    return Reach(found[0], last.between(*(clock.hour_from_number(F.lit(end)) for end in found[1:])))
 
 
 def next_hour_features(history: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -133,18 +159,63 @@ def _summarise_writes(writes: DataFrame) -> DataFrame:
         # A loaded count has no offset, so it only wins where it is the key's sole write.
         return F.coalesce(F.max_by(name, "msg_offset"), F.max(name)).alias(name)
 
+    delays = clock.hour_number("written_at") - F.col("hour_no")
     return writes.groupBy("zone_id", "hour_no").agg(
         F.min("written_at").alias("first_write"),
         F.max("written_at").alias("last_write"),
         of_winner("written_at"),
         of_winner("trip_count"),
+        # An absurd count must stay out of the running sums, which it would overflow.
+        F.every(delays.between(0, _PROMPT_HOURS - 1) & F.expr(IS_SMALL)).alias("is_prompt"),
+    )
+
+
+def _single_hours(requests: DataFrame, keys: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Each request with the written hours that it has to look at one by one."""
+    asked_no, hour_no, lookback = F.col("asked_no"), F.col("hour_no"), settings.lookback
+    arriving = F.sequence(F.col("settled_through") + 1, F.col("settled_through") + _PROMPT_HOURS)
+    expiring = F.sequence(F.col("settled_after") - (_PROMPT_HOURS - 1), "settled_after")
+    hours = F.array_distinct(F.concat(F.array(*(asked_no - lag for lag in settings.lags)), arriving, expiring))
+
+    def address(is_prompt: Column, number: Column) -> Column:
+        """A prompt hour is found by its own number, any other by that of its block."""
+        return F.struct(is_prompt.alias("is_prompt"), number.alias("number"))
+
+    wanted = F.concat(
+        F.transform(
+            F.filter(hours, lambda hour: (asked_no - hour).between(1, lookback)),
+            lambda hour: address(F.lit(True), hour),
+        ),
+        F.transform(_blocks_before(asked_no, lookback), lambda block: address(F.lit(False), block)),
     )
+    found_by = F.when(F.col("is_prompt"), hour_no).otherwise(_block(hour_no, lookback)).alias("number")
+    is_written = (asked_no - hour_no).between(1, lookback) & (F.col("received_at") >= F.col("first_write"))
+    on = ["zone_id", "is_prompt", "number"]
+    met = join_salted(requests.select("*", F.inline(wanted)), keys.select("*", found_by), on, is_written, "request_id")
+    is_summed = F.col("is_prompt") & (hour_no > F.col("settled_after")) & (hour_no <= F.col("settled_through"))
+    placed = met.withColumns({"hours_back": asked_no - hour_no, "is_summed": is_summed})
+    return placed.drop("asked_no", "settled_after", "settled_through", "is_prompt", "number", "first_write")
+
+
+def _sums_at_frame_edges(requests: DataFrame, keys: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Per request and ``edge``, the sums over its zone's prompt hours before the settled part of that frame."""
+    after, through = F.col("settled_after"), F.col("settled_through")
+    edges = requests.withColumn("edge", F.explode(F.lit(frame_edges(settings))))
+    last_hour = F.greatest(after, F.least(through, F.col("asked_no") - F.col("edge") - 1)).alias("hour_no")
+    edges, key = edges.select("request_id", "edge", "zone_id", last_hour), ["zone_id", "hour_no"]
+
+    counts, count = keys.where("is_prompt").select(*key, "trip_count"), F.col("trip_count")
+    so_far = Window.partitionBy("zone_id").orderBy("hour_no")
+    sums = {"hours": F.count(count), "total": F.sum(count), "squares": F.sum(count * count)}
+    timeline = counts.unionByName(edges.select(key).distinct(), allowMissingColumns=True)
+    summed = timeline.withColumns({name: F.zeroifnull(value.over(so_far)) for name, value in sums.items()})
+    return join_skewed(edges, summed.where(count.isNull()), key).select("request_id", "edge", *sums)
 
 
 def _interim_counts(questions: DataFrame, writes: DataFrame) -> DataFrame:
-    """Per request, ``interim``: by hour, the live count of the highest-ranking write made before it came."""
+    """Per request and ``hours_back``, the count of the highest-ranking write made before it came, if that is live."""
     key = ["zone_id", "hour_no"]
-    questions = materialize(questions.select(*key, "received_at", "request_id", "expired_until"))
+    questions = questions.select(*key, "received_at", "request_id", "expired_until", "hours_back")
     events = join_skewed(writes, questions.select(key).distinct(), key, "semi").select(
         *key,
         F.col("written_at").alias("received_at"),
@@ -157,6 +228,5 @@ def _interim_counts(questions: DataFrame, writes: DataFrame) -> DataFrame:
     return (
         over_preceding(timeline, key, maxima={"winner": F.col("write")})
         .where(F.col("winner.written_at") > F.col("expired_until"))
-        .groupBy("request_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour_no", "winner.trip_count"))).alias("interim"))
+        .select("request_id", "hours_back", "winner.trip_count")
     )

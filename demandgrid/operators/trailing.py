@@ -18,13 +18,13 @@ EARLIER_ROWS = "earlier_rows"
 # A message may carry any 64-bit count, and one absurd count must neither overflow the running sums nor blur
 # the frames after it. Counts are therefore summed apart by size: small ones as bigint, larger ones as
 # decimal, and the squares of huge ones as double. All but the small sums are normally null.
-_IS_SMALL = "trip_count BETWEEN -100000 AND 100000"
+IS_SMALL = "trip_count BETWEEN -100000 AND 100000"
 _IS_HUGE = "trip_count NOT BETWEEN -100000000000000 AND 100000000000000"
 _AS_DECIMAL = "CAST(trip_count AS DECIMAL(19, 0))"
-_COUNTS = {"small": f"IF({_IS_SMALL}, trip_count, 0)", "large": f"IF({_IS_SMALL}, NULL, {_AS_DECIMAL})"}
+_COUNTS = {"small": f"IF({IS_SMALL}, trip_count, 0)", "large": f"IF({IS_SMALL}, NULL, {_AS_DECIMAL})"}
 _SQUARES = {
-    "small_squares": f"IF({_IS_SMALL}, trip_count * trip_count, 0)",
-    "large_squares": f"IF({_IS_SMALL} OR {_IS_HUGE}, NULL, {_AS_DECIMAL} * {_AS_DECIMAL})",
+    "small_squares": f"IF({IS_SMALL}, trip_count * trip_count, 0)",
+    "large_squares": f"IF({IS_SMALL} OR {_IS_HUGE}, NULL, {_AS_DECIMAL} * {_AS_DECIMAL})",
     "huge_squares": f"IF({_IS_HUGE}, pow(trip_count, 2), NULL)",
 }
 
@@ -72,24 +72,41 @@ def with_trailing_hours(demand: DataFrame, settings: FeatureSettings = FeatureSe
     )
 
 
-def trailing_aggregates(settings: FeatureSettings = FeatureSettings()) -> list[Column]:
+def frame_edges(settings: FeatureSettings) -> list[int]:
+    """How many hours back the frames begin, and 0 for where they all end."""
+    return sorted({0, *settings.mean_widths, *settings.deviation_widths, settings.lookback})
+
+
+def trailing_aggregates(settings: FeatureSettings = FeatureSettings(), with_sums: bool = False) -> list[Column]:
     """``known_hours`` and the features of :func:`with_trailing_hours` as aggregates.
 
-    A group holds the known counts before one hour, each with its ``hours_back`` from 1 to the lookback.
+    A group holds the known counts before one hour, each with its ``hours_back`` from 1 to the lookback. If
+    ``with_sums``, it also has a row per ``edge`` of :func:`frame_edges` with the running ``hours``, ``total`` and
+    ``squares`` of further counts, and ``is_summed`` marks the single counts that are among those.
     """
 
-    def within(width: int) -> str:
-        return f"IF(hours_back <= {width}, double(trip_count), NULL)"
+    def single(width: int) -> str:
+        return f"IF(hours_back <= {width} {'AND NOT is_summed' if with_sums else ''}, double(trip_count), NULL)"
+
+    def summed(name: str, width: int) -> str:
+        return f"(max(IF(edge = 0, {name}, NULL)) - max(IF(edge = {width}, {name}, NULL)))" if with_sums else "0"
+
+    def deviation(width: int) -> str:
+        """From the spread among the single counts, among all other hours, and between the means of the two."""
+        count, others, total = f"count({single(width)})", f"({width} - count({single(width)}))", summed("total", width)
+        spreads = [
+            f"var_pop({single(width)}) * {count}",
+            f"try_divide({others} * {summed('squares', width)} - {total} * {total}, {others})",
+            f"pow(avg({single(width)}) - try_divide({total}, {others}), 2) * {count} * {others} / {width}",
+        ]
+        return f"sqrt(({' + '.join(f'coalesce({spread}, 0)' for spread in spreads)}) / {width - 1})"
 
     features = {name: f"max(IF(hours_back = {lag}, trip_count, NULL))" for name, lag in settings.lag_columns.items()}
-    features |= {name: f"sum({within(width)}) / {width}" for name, width in settings.mean_columns.items()}
-    for name, width in settings.deviation_columns.items():
-        known, total = f"count({within(width)})", f"sum({within(width)})"
-        among_known = f"var_pop({within(width)}) * {known}"
-        against_zeros = f"{total} * {total} * ({width} - {known}) / (nullifzero({known}) * {width})"
-        features[name] = f"sqrt(({among_known} + {against_zeros}) / {width - 1})"
+    for name, width in settings.mean_columns.items():
+        features[name] = f"(coalesce(sum({single(width)}), 0) + {summed('total', width)}) / {width}"
+    features |= {name: deviation(width) for name, width in settings.deviation_columns.items()}
     return [
-        F.count("trip_count").alias("known_hours"),
+        F.expr(f"count({single(settings.lookback)}) + {summed('hours', settings.lookback)} AS known_hours"),
         *(F.expr(f"coalesce({feature}, 0D) AS {name}") for name, feature in features.items()),
     ]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from demandgrid.plans.feature_table import FeatureTable
 from demandgrid.plans.preprocessing import DemandTables, preprocess
 from demandgrid.plans.training import Trainer
 from demandgrid.settings import TrainingSettings, TripSettings
+from demandgrid.sources.files import Location
 from demandgrid.sources.trip_files import Deliveries
 
 
@@ -35,7 +37,9 @@ class BatchChain:
         self.features = FeatureTable(spark, f"{folder}/features", training.features)
         self.registry = Registry(spark, f"{folder}/registry")
 
-    def run(self, deliveries: Deliveries, names: Sequence[str]) -> None:
+    def run(self, deliveries: Deliveries, names: Sequence[str] | None = None) -> None:
+        """Take the named deliveries, or all; ``ValueError`` if the folder was begun with other ones."""
+        self._keep_to(deliveries, names)
         if not self.demand.exist():
             preprocess(deliveries, names, self._zones, self._folder, self._trips)
         if not self.features.exists():
@@ -45,3 +49,13 @@ class BatchChain:
     def matrix(self) -> DataFrame:
         """The stored features, split and profiled as training sees them."""
         return model_matrix(self.features.read(), self._training.validation_start, self._training.features)
+
+    def _keep_to(self, deliveries: Deliveries, names: Sequence[str] | None) -> None:
+        record = Location(self._zones.sparkSession, f"{self._folder}/inputs.json")
+        asked = json.dumps("all" if names is None else sorted(set(names)))
+        if not record.exists():
+            # A missing file fails here, before its name can bind the folder.
+            deliveries.read(names)
+            record.write_text(asked)
+        elif (begun := record.read_text()) != asked:
+            raise ValueError(f"{self._folder} was begun with the inputs {begun}; take a new folder for {asked}")

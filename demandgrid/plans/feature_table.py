@@ -11,7 +11,7 @@ from demandgrid.operators.history import merge_history
 from demandgrid.schemas import ZONE_HOUR
 from demandgrid.settings import FeatureSettings
 from demandgrid.sources.scratch import materialize
-from demandgrid.sources.table import Table, by_month, read_input
+from demandgrid.sources.table import Output, by_month, read_input
 
 
 class FeatureTable:
@@ -19,7 +19,7 @@ class FeatureTable:
 
     def __init__(self, spark: SparkSession, path: str, settings: FeatureSettings = FeatureSettings()):
         self._settings = settings
-        self._table = Table(spark, path, schemas.feature_table(settings), part_by=by_month())
+        self._table = Output(spark, path, schemas.feature_table(settings), part_by=by_month())
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -40,7 +40,7 @@ class FeatureTable:
         """
         is_changed = F.col("merge_action").isin("inserted", "updated").alias("is_changed")
         history = merge_history(demand, good).select(*ZONE_HOUR, "trip_count", is_changed)
-        affected = materialize(affected_features(history, self._settings))
         had_before = self.read().select(*ZONE_HOUR, F.lit("update").alias("change_kind"))
+        affected = materialize(affected_features(history, self._settings).join(had_before, ZONE_HOUR, "left"))
         self._table.upsert(affected, ZONE_HOUR)
-        return affected.join(had_before, ZONE_HOUR, "left").fillna("insert", "change_kind")
+        return affected.fillna("insert", "change_kind")

@@ -13,7 +13,7 @@ from demandgrid.operators.trips import KEPT, hourly_counts, outcome_counts, with
 from demandgrid.session import side_by_side, small_frame
 from demandgrid.settings import TripSettings
 from demandgrid.sources.scratch import materialize, scratch_scope
-from demandgrid.sources.table import Table
+from demandgrid.sources.table import Output, Table, write_output
 from demandgrid.sources.trip_files import Deliveries, TripFiles, delivery_label
 
 
@@ -21,8 +21,8 @@ class DemandTables:
     """The zero-filled demand panel, stored as the part to train on and the part to stream."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.train = Table(spark, f"{folder}/train", schemas.DEMAND)
-        self.stream = Table(spark, f"{folder}/stream", schemas.DEMAND)
+        self.train = Output(spark, f"{folder}/train", schemas.DEMAND)
+        self.stream = Output(spark, f"{folder}/stream", schemas.DEMAND)
 
     def exist(self) -> bool:
         return self.train.exists() and self.stream.exists()
@@ -43,9 +43,13 @@ def preprocess_months(
 
 @scratch_scope()
 def preprocess(
-    deliveries: Deliveries, names: Sequence[str], zones: DataFrame, folder: str, settings: TripSettings = TripSettings()
+    deliveries: Deliveries,
+    names: Sequence[str] | None,
+    zones: DataFrame,
+    folder: str,
+    settings: TripSettings = TripSettings(),
 ) -> DemandTables:
-    """Count the valid trips of the named files for every declared zone, and replace both demand tables.
+    """Count the valid trips of the named files, or of all, for every declared zone, and replace both demand tables.
 
     A file covers the hours from its first valid pickup to its last. A missing file is an error.
     """
@@ -65,9 +69,7 @@ def quarantine_trips(
 ) -> DataFrame:
     """Store the trips that cleaning drops, unchanged but for their ``outcome``; return the counts per outcome."""
     judged = with_outcome(trips, zones, settings)
-    quarantine = Table(trips.sparkSession, path, judged.schema.toDDL())
-    quarantine.overwrite(judged.where(F.col("outcome") != KEPT))
-    return outcome_counts(trips, quarantine.read())
+    return outcome_counts(trips, write_output(judged.where(F.col("outcome") != KEPT), path))
 
 
 class DeliveredCounts:
@@ -82,10 +84,14 @@ class DeliveredCounts:
         self._table = Table(spark, path, f"source_file string, {schemas.DEMAND}", part_by=self._label)
 
     def deliver(
-        self, deliveries: Deliveries, names: Sequence[str], zones: DataFrame, settings: TripSettings = TripSettings()
+        self,
+        deliveries: Deliveries,
+        names: Sequence[str] | None,
+        zones: DataFrame,
+        settings: TripSettings = TripSettings(),
     ) -> None:
-        """Take in the named files. One that has no valid trips any more takes back what it gave."""
-        files = small_frame(self._table.spark, [{"source_file": name} for name in names], "source_file string")
+        """Take in the named files, or all. A named one that has no valid trips any more takes back what it gave."""
+        files = small_frame(self._table.spark, [{"source_file": name} for name in names or ()], "source_file string")
         labels = [label for (label,) in files.select(self._label).collect()]
         counts = hourly_counts(deliveries.read(names), zones, settings, by=["source_file"])
         self._table.replace_parts(counts, clear=labels)

@@ -41,14 +41,17 @@ def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and MAPE of every exported model on the same train and validation rows."""
     data = Inputs(spark, data_dir)
-    matrix, ensembles = features.training_matrix(data.zone_counts), data.exported_models().ensembles()
-    return evaluation.errors_by(scoring.with_each_prediction(matrix, ensembles), ["model_version", "split"])
+    matrix = features.training_matrix(data.zone_counts)
+    return data.exported_models().report_on_all(
+        lambda some: evaluation.errors_by(scoring.with_each_prediction(matrix, some), ["model_version", "split"])
+    )
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported model's validation error tree by tree, and the round that early stopping keeps."""
     data = Inputs(spark, data_dir)
-    return evaluation.stop_early(scoring.error_curves(data.validation_rows, data.exported_models().ensembles()))
+    curves = data.exported_models().report_on_all(lambda some: scoring.error_curves(data.validation_rows, some))
+    return evaluation.stop_early(curves)
 
 
 def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     models = data.exported_models()
     rows = features.with_profile(data.streamed_features, data.profile, missing=0.0)
-    errors = evaluation.weekly_errors(scoring.with_each_prediction(rows, models.ensembles()))
+    errors = models.report_on_all(lambda some: evaluation.weekly_errors(scoring.with_each_prediction(rows, some)))
     live = live_version(models.registrations(), F.col("week_start"))
     return errors.withColumn("is_live", F.col("model_version").eqNullSafe(live))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandgrid.models.zone_coding import ZoneCoding
 from demandgrid.operators import feature_checks, features, panel
@@ -74,8 +73,7 @@ def zone_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     ZoneCoding.fit(data.train_rows).save(path)
     coding = ZoneCoding.load(spark, path)
     zones = data.zones.select("zone_id").unionByName(data.zone_counts.select("zone_id")).distinct()
-    is_seen = F.col("zone_code") < coding.zone_count
-    return coding.apply(zones).select("zone_id", "zone_code", is_seen.alias("is_seen"))
+    return coding.with_code(zones)
 
 
 def feature_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,13 @@ from demandgrid.sources.snapshots import Snapshots, baseline_snapshots, profile_
 # The trigger time of the queries about a single retrain: the end of a week in mid-August.
 RETRAIN_TRIGGER = datetime(2025, 8, 17, 23)
 
-# Queries that fit models stop at this many trees, which is well past beating the naive forecasts. The
-# functions in ``jobs`` go up to ``BoostingSettings.max_trees``.
-QUERY_TREES = 10
-QUICK_TRAINING = TrainingSettings().with_boosting(max_trees=QUERY_TREES)
+# The default ``max_trees`` of the queries that fit models. It is above the patience, so early stopping can act, and
+# well past beating the naive forecasts. The functions in ``jobs`` go up to ``BoostingSettings.max_trees``.
+QUERY_TREES = 60
+
+
+def training_up_to(max_trees: int) -> TrainingSettings:
+    return TrainingSettings().with_boosting(max_trees=max_trees)
 
 
 class Inputs(Dataset):

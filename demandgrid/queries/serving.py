@@ -44,8 +44,8 @@ def request_features_as_received(spark: SparkSession, data_dir: str) -> DataFram
 def serve_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests with the newest exported model, store the responses and return the forecasts."""
     data = Inputs(spark, data_dir)
-    models = data.exported_models(data.saved_profile())
-    responses = serving.serve(data.forecast_requests, data.zones, data.history, models, data.scratch("responses"))
+    models, lookup = data.exported_models(data.saved_profile()), serving.lookup_in(data.history)
+    responses = serving.serve(data.forecast_requests, data.zones, lookup, models, data.scratch("responses"))
     return requests.only_accepted(responses)
 
 

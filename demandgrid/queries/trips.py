@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandgrid.operators import panel, profiling, trips
 from demandgrid.plans import preprocessing
@@ -58,15 +59,16 @@ def dense_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the monthly files into the train and stream tables of zero-filled demand, and read both back."""
     data = Inputs(spark, data_dir)
-    files = TripTable(data.trips)
-    return preprocessing.preprocess(files, files.names(), data.zones, data.scratch("demand")).read()
+    return preprocessing.preprocess(TripTable(data.trips), None, data.zones, data.scratch("demand")).read()
 
 
 def merge_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files into stored hourly counts; the last one comes on its own and is then delivered again."""
     data = Inputs(spark, data_dir)
-    files, counts = TripTable(data.trips), preprocessing.DeliveredCounts(spark, data.scratch("counts"))
-    earlier, last = files.names()[:-1], files.names()[-1:]
-    for names in (earlier, last, last):
-        counts.deliver(files, names, data.zones)
+    counts = preprocessing.DeliveredCounts(spark, data.scratch("counts"))
+    last = data.trips.select("source_file").distinct().agg(F.max("source_file")).first()[0]
+    if last is not None:
+        counts.deliver(TripTable(data.trips.where(F.col("source_file") != last)), None, data.zones)
+        for _ in range(2):
+            counts.deliver(TripTable(data.trips), [last], data.zones)
     return counts.read()

@@ -48,6 +48,13 @@ def job_session() -> SparkSession:
     return SparkSession.builder.appName("demandgrid").config("spark.ui.enabled", "false").getOrCreate()
 
 
+def with_few_partitions(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A session of its own for a stream with little state, so that no other query picks up the setting."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as a run's log entry, as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -96,15 +96,7 @@ CYCLIC_FEATURES = FeatureSettings(monday=1, cyclic=True)
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the regression trees are grown.
-
-    With ``linear_start`` boosting begins at a least-squares blend of the lags and rolling means instead
-    of at zero. Every tree costs one pass over the data per level, and a good start saves most of the
-    trees; it also lets forecasts follow demand to levels that training never saw.
-
-    Up to ``max_zone_groups`` zones are each their own category. Beyond that, zones of similar demand
-    share one, which keeps the split statistics the same size however many zones there are.
-    """
+    """How the regression trees are grown. ``bins`` is the most thresholds that are tried for one input."""
 
     max_trees: int = 2000
     learning_rate: float = 0.05
@@ -115,8 +107,6 @@ class BoostingSettings:
     patience: int = 50
     min_leaf_rows: int = 20
     bins: int = 128
-    max_zone_groups: int = 300
-    linear_start: bool = True
 
     def __post_init__(self) -> None:
         if min(self.max_trees, self.patience) < 1:

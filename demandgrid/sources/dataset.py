@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid import schemas
+from demandgrid.sources.file_stream import default_batch_bytes, file_stream
 from demandgrid.sources.files import Location
+from demandgrid.sources.scratch import scratch_folder
+from demandgrid.sources.topic import FolderTopic
 
 _SCHEMAS = {
     "zones": schemas.ZONES,
@@ -24,16 +28,17 @@ _SCHEMAS = {
 _TEXT_TABLES = {"count_messages": "msg_offset", "forecast_requests": "request_id"}
 _BYTES_TO_OCCUPY_A_CORE = 2**20
 
-# How much of a backlog a micro-batch takes, which is the most that a stopped stream has to do again.
-BATCH_BYTES_PER_CORE = 256 * 2**20
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each table as the file or folder ``<name>.parquet``."""
+    """A folder that holds each table as the file or folder ``<name>.parquet``.
+
+    ``batch_bytes`` is how much of a table a stream takes at a time; by default that follows the number of cores.
+    """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int | None = None
 
     @property
     def zones(self) -> DataFrame:
@@ -81,18 +86,26 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self._on_all_cores(name, self.spark.read.schema(_SCHEMAS[name]).parquet(self.path_of(name)))
 
-    def stream(self, name: str, in_order: bool = False) -> DataFrame:
-        """A table as a stream: what it holds, in batches of bounded size, and then the files that are added.
-
-        A table's files follow no order, so for a job that needs its batches ``in_order`` they all form one batch.
-        """
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
-        if not in_order:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream: what it holds, in batches of bounded size, and then the files that are added."""
+        reader = file_stream(self.spark, _SCHEMAS[name], self.batch_bytes)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
         return self._on_all_cores(name, reader.parquet(f"{self.folder}/{name}[.]parquet"))
 
+    def messages_in_order(self) -> DataFrame:
+        """The count messages as a stream of bounded batches that follow their offsets.
+
+        A table's files follow no order, so one that is more than a batch is first put on a topic, range by range.
+        """
+        size = Location(self.spark, self.path_of("count_messages")).size()
+        batches = math.ceil(size / (self.batch_bytes or default_batch_bytes(self.spark)))
+        if batches <= 1:
+            return self.stream("count_messages")
+        topic = FolderTopic(self.spark, scratch_folder(self.spark, "topic"))
+        files = batches * self.spark.sparkContext.defaultParallelism
+        topic.publish(self.count_messages.repartitionByRange(files, "msg_offset"))
+        return topic.stream(self.batch_bytes)
+
     def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
         """Spread a small table of texts. They compress so well that one task would get millions to parse."""
         cores = self.spark.sparkContext.defaultParallelism

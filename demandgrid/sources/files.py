@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     @property
     def depth(self) -> int:
         """How many steps lead from the file system's root to here."""
@@ -31,12 +35,12 @@ class Location:
         """The bytes of the file, or of all files in the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark hides; none if it doesn't exist."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in the folder, by default without those that Spark hides; none if it doesn't exist."""
         if not self.exists():
             return []
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -51,6 +55,11 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not publish {self.uri} as {target.uri}")
 
+    def hide(self) -> None:
+        """Keep the file or folder where it is, under a name that Spark's readers pass over."""
+        if self.exists():
+            self.publish_as(Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{self.name}"))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -69,17 +78,24 @@ class Location:
         draft.publish_as(self)
 
 
-class TemporaryFolder(Location):
-    """A new folder with a unique name inside ``parent``, removed when the application ends at the latest.
-
-    It is the only thing that this library ever deletes.
-    """
+class OwnFolder(Location):
+    """A folder with a new, unique name inside ``parent``. It is the only thing that this library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+    def remove_inside(self, name: str) -> None:
+        self._system.delete((self / name)._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An empty folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent, purpose)
+        self.make_folder()
+        self._system.deleteOnExit(self._path)

@@ -2,14 +2,17 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe, and is impossible while
 the job reads that folder. So each write here goes to a new folder, and a small numbered file, written
-last, lists the folders that make up the table from then on. An interrupted write changes nothing, and a
-DataFrame read earlier stays valid. A table has one writer at a time.
+last, lists the folders that make up the table from then on. An interrupted write changes nothing. A table has
+one writer at a time.
+
+A replaced folder stays for a set number of further writes, for readers that still use it. Then it is removed if
+this process wrote it. One from an earlier run is only hidden from Parquet readers, and left to the storage's
+retention policy.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,25 +20,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandgrid.functions import clock
-from demandgrid.sources.files import Location
+from demandgrid.sources.files import Location, OwnFolder
 
 _PART = "part"
 _WHOLE = "all"
 
+# Folders are named like partitions, which Parquet readers look into.
+_WRITE = "write="
+
+_written_in_this_run: dict[str, OwnFolder] = {}
+
 
 class Table:
     """A table at ``path``, made of labelled parts that can be replaced one by one.
 
     ``part_by`` gives each row the label of its part. Labels become folder names, so they should be dates,
-    numbers or other plain words.
+    numbers or other plain words. A DataFrame that was read from it stays valid for ``grace`` further writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part_by: Column | None = None, grace: int = 3):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
-        self._part_by = part_by
+        self._part_by, self._grace = part_by, grace
         self._last_seen: dict = {"version": 0, "parts": {}, "batch": None}
 
     @property
@@ -95,27 +103,30 @@ class Table:
         return folder
 
     def forget(self, labels: Iterable[str]) -> None:
-        """Take parts out of the table. Their files stay for readers that still use them."""
+        """Take parts out of the table."""
         before = self._contents()
         self._commit(before, _without(before["parts"], labels))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or interrupted writes, for the storage's retention policy to act on."""
+        """The folders of replaced or interrupted writes that are still there, for a retention policy to act on."""
         used = {folder.partition("/")[0] for folder in self._contents()["parts"].values()}
-        written = [name for name in self._root.names() if name.startswith("rows-")]
+        written = [name for name in self._root.names(hidden=True) if name.lstrip(".").startswith(_WRITE)]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = f"rows-{uuid.uuid4().hex}"
-        folder = self._root / name
+        folder = OwnFolder(self.spark, self.path, f"{_WRITE}{self._contents()['version'] + 1}")
+        _written_in_this_run[folder.name] = folder
         if self._part_by is None:
             self._typed(rows).write.parquet(folder.uri)
-            return {_WHOLE: name}
+            return {_WHOLE: folder.name}
         self._typed(rows).withColumn(_PART, self._part_by).write.partitionBy(_PART).parquet(folder.uri)
-        return {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in folder.names()}
+        parts = {part.removeprefix(f"{_PART}="): f"{folder.name}/{part}" for part in folder.names()}
+        if not parts:
+            _written_in_this_run.pop(folder.name).remove()
+        return parts
 
     def _contents(self) -> dict:
         """The latest version. The folder is listed only once; from then on the next number is tried."""
@@ -132,11 +143,42 @@ class Table:
         contents = {"version": before["version"] + 1, "parts": parts, "batch": batch or before["batch"]}
         self._version_file(contents["version"]).write_text(json.dumps(contents))
         self._last_seen = contents
+        self._retire(contents["version"] - self._grace - 1)
+
+    def _retire(self, version: int) -> None:
+        """Put away the folders that this version was the last to use."""
+        if version < 1:
+            return
+        parts, next_parts = (json.loads(self._version_file(n).read_text())["parts"] for n in (version, version + 1))
+        in_use = set(next_parts.values())
+        writes_in_use = {folder.partition("/")[0] for folder in in_use}
+        replaced = (folder.partition("/")[::2] for folder in set(parts.values()) - in_use)
+        for write, part in {(write, part if write in writes_in_use else "") for write, part in replaced}:
+            if write not in _written_in_this_run:
+                (self._root / write / part).hide()
+            elif part:
+                _written_in_this_run[write].remove_inside(part)
+            else:
+                _written_in_this_run.pop(write).remove()
 
     def _version_file(self, version: int) -> Location:
         return self._versions / f"{version:010d}.json"
 
 
+class Output(Table):
+    """A job's result. Replaced rows go at once, so between writes ``spark.read.parquet`` reads it as it is."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part_by: Column | None = None):
+        super().__init__(spark, path, schema, part_by, grace=0)
+
+
+def write_output(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
+    """Replace the :class:`Output` at ``path``, and return what it holds."""
+    output = Output(rows.sparkSession, path, schema or rows.schema.simpleString())
+    output.overwrite(rows)
+    return output.read()
+
+
 def by_month(time: str = "pickup_hour") -> Column:
     """Parts of one calendar month each."""
     return clock.month_start(time).cast("date")

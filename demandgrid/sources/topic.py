@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from demandgrid import schemas
 from demandgrid.functions import clock
+from demandgrid.sources.file_stream import default_batch_bytes, file_stream
 from demandgrid.sources.files import Location
 from demandgrid.sources.scratch import materialize
 
 _KAFKA = "kafka://"
 
+# Kafka limits a batch by its messages, which have about this size.
+_BYTES_PER_MESSAGE = 100
+
 
 class Topic(Protocol):
     """An ordered log that can be read whole or followed."""
@@ -23,8 +27,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Everything published so far."""
 
-    def stream(self) -> DataFrame:
-        """Everything, from the earliest offset on, as it is published."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """Everything, from the earliest offset on, as it is published, in batches of about that size at most."""
 
     def publish(self, rows: DataFrame) -> None:
         """Add rows, whose partitions are in order, after those already there."""
@@ -54,13 +58,10 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Don't limit the files per batch on an object store, which ignores the times that order them."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """An object store ignores the times that order a segment's files, so there a batch must hold whole segments."""
         self._folder.make_folder()
-        reader = self._spark.readStream.schema(self._schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._folder.uri, recursiveFileLookup=True)
+        return file_stream(self._spark, self._schema, batch_bytes).parquet(self._folder.uri, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame) -> None:
         incoming = self._folder / f"_incoming-{uuid.uuid4().hex}"
@@ -84,14 +85,22 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self._spark = spark
-        self._source = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
+        self._source = {
+            "kafka.bootstrap.servers": servers,
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            # Ranges of one partition's offsets are read side by side.
+            "minPartitions": spark.sparkContext.defaultParallelism,
+        }
         self._sink = {"kafka.bootstrap.servers": servers, "topic": name}
 
     def read(self) -> DataFrame:
         return from_kafka_records(self._spark.read.format("kafka").options(**self._source).load())
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self._spark.readStream.format("kafka").options(**self._source).load())
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        messages = max(1, (batch_bytes or default_batch_bytes(self._spark)) // _BYTES_PER_MESSAGE)
+        reader = self._spark.readStream.format("kafka").options(**self._source, maxOffsetsPerTrigger=messages)
+        return from_kafka_records(reader.load())
 
     def publish(self, rows: DataFrame) -> None:
         """Zones are sent side by side, but a week at a time, so that no message is late for the drift monitor."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
+from demandgrid.sources.file_stream import file_stream
 from demandgrid.sources.files import Location
 
 _SCHEMA = f"source_file string, {schemas.TRIP_FIELDS}"
@@ -18,9 +19,6 @@ _SCHEMA = f"source_file string, {schemas.TRIP_FIELDS}"
 class Deliveries(Protocol):
     """Named deliveries of trips, as a rule one per month."""
 
-    def names(self) -> list[str]:
-        """The deliveries there are, in code point order."""
-
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The trips of all deliveries or of the named ones; ``FileNotFoundError`` if one of those is missing."""
 
@@ -43,14 +41,11 @@ class TripFiles:
         paths = [f"{self._folder.uri}/{name}" for name in names]
         return self._named(self.spark.read.schema(_SCHEMA).parquet(*paths))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The trips of all deliveries, as they land."""
         self._folder.make_folder()
-        reader = self.spark.readStream.schema(_SCHEMA).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is ignored when it is a week older than the newest one.
-        return self._named(reader.option("maxFileAge", "36500d").parquet(self._folder.uri))
+        reader = file_stream(self.spark, _SCHEMA, batch_bytes)
+        return self._named(reader.parquet(self._folder.uri, recursiveFileLookup=True))
 
     def land(self, trips: DataFrame) -> list[str]:
         """Split a table of trips into one delivery per ``source_file`` and return their names.
@@ -77,17 +72,13 @@ class TripTable:
 
     def __init__(self, trips: DataFrame):
         self._trips = trips
-        self._names: list[str] | None = None
-
-    def names(self) -> list[str]:
-        if self._names is None:
-            self._names = sorted(name for (name,) in self._trips.select("source_file").distinct().collect())
-        return self._names
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         if names is None:
             return self._trips
-        return self._trips.where(F.col("source_file").isin(_all_among(names, self.names())))
+        named = self._trips.where(F.col("source_file").isin(list(names)))
+        _all_among(names, [name for (name,) in named.select("source_file").distinct().collect()])
+        return named
 
 
 def delivery_label(source_file: Column) -> Column:

@@ -24,34 +24,26 @@ _WEEKS = (
     "week_start timestamp_ntz, messages bigint, hour_count bigint, total_demand bigint, "
     "peak_hour_demand bigint, last_hour timestamp_ntz"
 )
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class WeeklyTotals:
     """One row per closed Monday-to-Sunday week of the count stream; the latest week is withheld.
 
     The state is one row per hour. That is small enough to keep for good, so there is no watermark and a
-    message corrects its week however late it comes.
+    message corrects its week however late it comes. It is cut into as many parts as the stream's session has shuffle
+    partitions, so read the stream through :func:`demandgrid.session.with_few_partitions`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, state_partitions: int = 4):
+    def __init__(self, spark: SparkSession, path: str):
         self.weeks = Table(spark, path, _WEEKS)
-        self._state_partitions = state_partitions
 
     def start(self, messages: DataFrame, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
         good = good_messages(messages)
         hours = good.groupBy("pickup_hour").agg(
             F.count("*").alias("messages"), F.sum(F.col("trip_count").cast("decimal(28,0)")).alias("demand")
         )
-        # A query takes its number of state partitions from the session at the moment it starts.
-        conf = messages.sparkSession.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
-        try:
-            writer = hours.writeStream.outputMode("complete").foreachBatch(self._store_weeks)
-            return micro_batches.start(writer, checkpoint, every)
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
+        writer = hours.writeStream.outputMode("complete").foreachBatch(self._store_weeks)
+        return micro_batches.start(writer, checkpoint, every)
 
     def _store_weeks(self, hours: DataFrame, _batch_id: int) -> None:
         weeks = hours.groupBy(clock.week_start("pickup_hour").alias("week_start")).agg(

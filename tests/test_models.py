@@ -8,24 +8,25 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
-from demandgrid.models import boosting, scoring
+from demandgrid.models import boosting, catalog, scoring
 from demandgrid.models.catalog import NoModelError
 from demandgrid.models.ensemble import Ensemble
 from demandgrid.models.registry import Registry
 from demandgrid.models.zone_coding import ZoneCoding
 from demandgrid.operators.features import training_matrix
-from demandgrid.plans.training import Trainer
-from demandgrid.queries import evaluation, inputs_sql, serving
+from demandgrid.plans.training import Trainer, fit_candidate
+from demandgrid.queries import evaluation, evaluation_sql, inputs_sql, serving, training
 from demandgrid.queries.inputs import Inputs
 from demandgrid.settings import BoostingSettings, FeatureSettings, TrainingSettings
 from demandgrid.sources.scratch import materialize
 from tests import brute_force
-from tests.made_up import ZONES, demand_at, random_trees
+from tests.made_up import ZONES, demand_at, random_trees, write_tables
 from tests.support import HOUR, assert_same_rows, frame, hours_from, run_sql, tuples
 
 SHALLOW = BoostingSettings(max_trees=2, max_depth=2)
@@ -62,12 +63,11 @@ def test_batch_predictions_match_walking_each_tree():
 
 def test_exported_trees_predict_what_spark_ml_does(spark):
     rows = spark.range(600).selectExpr("id % 41 / 2D AS x", "double(id % 5) AS kind")
-    rows = rows.withMetadata("kind", {"ml_attr": {"type": "nominal", "num_vals": 6}})
     labelled = rows.withColumn("label", F.expr("sin(x) + if(kind IN (0, 3), 4, 0)"))
     examples = VectorAssembler(inputCols=["x", "kind"], outputCol="features").transform(labelled)
     fitted = GBTRegressor(maxIter=3, maxDepth=3).fit(examples.where("x = floor(x) AND kind < 4"))
     ensemble = Ensemble(0.0, boosting.export_nodes(spark, fitted, ["x", "kind"]))
-    assert any("categories" in node for node in ensemble.nodes)
+    assert ensemble.features == ["kind", "x"]
     difference = F.abs(F.col("prediction") - scoring.prediction(ensemble)).alias("difference")
     assert fitted.transform(examples).select(difference).agg(F.max("difference")).first()[0] < 1e-12
 
@@ -79,7 +79,7 @@ def test_fitting_stops_when_patience_runs_out_and_keeps_the_best_round(matrix):
     blind = boosting.fit(matrix.where("split = 'train'"), boosting=replace(overfitting, max_trees=kept + 2))
     assert blind.ensemble.tree_count == kept + 2
 
-    validation = blind.coding.apply(matrix.where("split = 'validation'"))
+    validation = blind.coding.as_model_inputs(matrix.where("split = 'validation'"), blind.features)
     curves = scoring.error_curves(validation, {1: stopped.ensemble, 2: blind.ensemble})
     errors = [error for _, _, error in tuples(curves)]
     assert errors[:kept] == pytest.approx(errors[kept:-2]) and np.argmin(errors[kept:]) + 1 == kept
@@ -90,12 +90,64 @@ def test_fitting_without_train_rows_is_an_error(matrix):
         boosting.fit(matrix.where("split = 'validation'"))
 
 
-def test_many_zones_are_pooled_by_demand_but_keep_their_own_codes(many_partitions):
-    levels = {40: 1, -3: 100, 2**62: 2, 7: 90}
-    train_rows = frame(many_partitions, levels.items(), "zone_id bigint, trip_count bigint")
-    asked = frame(many_partitions, [(zone,) for zone in [*levels, 8]], "zone_id bigint")
-    coded = ZoneCoding.fit(train_rows, max_groups=2).apply(asked)
-    assert tuples(coded) == [(-3, 0, 1), (7, 1, 1), (8, 4, 2), (40, 2, 0), (2**62, 3, 0)]
+def test_a_leaf_after_the_first_tree_is_the_rate_times_its_mean_residual(matrix):
+    train = matrix.where("split = 'train'")
+    fitted = boosting.fit(train, boosting=BoostingSettings(max_trees=3, max_depth=2, row_sample=1.0, patience=1))
+    before, after = (scoring.prediction(fitted.ensemble.first(trees)) for trees in (2, 3))
+    rows = fitted.coding.as_model_inputs(train, fitted.features)
+    steps = rows.select(F.round(after - before, 9).alias("leaf"), (F.col("trip_count") - before).alias("residual"))
+    leaves, residuals = np.array(steps.groupBy("leaf").avg("residual").collect()).T
+    assert len(leaves) == 4 and leaves == pytest.approx(0.05 * residuals)
+
+
+def test_a_query_stops_by_patience_long_before_its_tree_limit(spark, tmp_path, monkeypatch):
+    dice, grown, regressor = Random(2), [], boosting._regressor
+    noise = [(7, hour, dice.randint(0, 9)) for hour in hours_from(datetime(2025, 5, 10), 24 * 50)]
+    monkeypatch.setattr(boosting, "_regressor", lambda *settings: grown.append(settings[1]) or regressor(*settings))
+    ranks = training.fitted_feature_importance(spark, write_tables(tmp_path, {"zone_counts": noise}), max_trees=2000)
+    assert ranks.first().tree_count + BoostingSettings.patience <= sum(grown) == 100
+
+
+def test_the_model_is_the_same_on_any_number_of_cores(matrix, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_OF_ONE_TASK", 100)
+    here = boosting.fit(matrix, boosting=SHALLOW).ensemble
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    elsewhere = boosting.fit(matrix.repartition(5), boosting=SHALLOW).ensemble
+    assert elsewhere.nodes == [pytest.approx(node) for node in here.nodes]
+
+
+def test_hundreds_of_zones_are_each_told_apart_and_beat_the_naive_forecasts(spark):
+    hour = "TIMESTAMP_NTZ '2025-05-14' + INTERVAL 1 HOUR * (id div 400) AS pickup_hour"
+    usual = "(5 + zone_id * 37 % 400 / 8) * (1 + 0.7 * sin(hour(pickup_hour) * pi() / 12))"
+    counts = spark.range(400 * 24 * 21, numPartitions=2).selectExpr("id % 400 AS zone_id", hour)
+    counts = counts.selectExpr("*", f"bigint(greatest({usual} + randn(1) * sqrt({usual}), 0)) AS trip_count")
+    candidate = fit_candidate(materialize(training_matrix(counts)), TrainingSettings().with_boosting(max_trees=5))
+    assert candidate.forecaster.coding.codes.select("zone_level").distinct().count() > 380
+    assert candidate.metrics["val_rmse"] < min(candidate.metrics[f"baseline_lag{lag}_rmse"] for lag in (1, 24, 168))
+
+
+def test_an_unseen_zone_has_the_next_code_and_its_own_past_as_its_level(many_partitions):
+    coding = ZoneCoding.fit(frame(many_partitions, [(40, 1), (-3, 100), (40, 2)], "zone_id bigint, trip_count bigint"))
+    asked = frame(many_partitions, [(40,), (-3,), (8,)], "zone_id bigint")
+    assert tuples(coding.with_code(asked)) == [(-3, 0, True), (8, 2, False), (40, 1, True)]
+    past = {"lag_24h": 6.0, "lag_168h": 8.0, "rolling_mean_168h": 5.0, "zone_hour_avg": 0.0}
+    inputs = coding.as_model_inputs(asked.withColumns({name: F.lit(past[name]) for name in past}), FeatureSettings())
+    assert tuples(inputs, "zone_id", "zone_level", "zone_hour_avg") == [(-3, 100, 0), (8, 5, 7), (40, 1.5, 0)]
+
+
+def test_versions_that_do_not_fit_together_are_scored_in_turn(spark, rough_tables, monkeypatch):
+    largest = Inputs(spark, rough_tables).served_models.agg(F.max(F.size("nodes"))).first()[0]
+    monkeypatch.setattr(catalog, "MAX_LOADED_NODES", largest)
+    errors = evaluation.model_version_metrics(spark, rough_tables)
+    assert_same_rows(errors.toArrow(), run_sql(evaluation_sql.VERSION_ERRORS, rough_tables))
+
+
+def test_a_retrain_needs_a_holdout_and_is_repeated_only_on_request(spark, tmp_path, demand):
+    trainer = Trainer(Registry(spark, str(tmp_path)), SETTINGS)
+    with pytest.raises(ValueError, match="holdout"):
+        trainer.retrain(demand)
+    first, same, again = (trainer.retrain(demand, CALM_FROM, again).run_id for again in (False, False, True))
+    assert first == same != again and trainer.registry.runs.read().count() == 2
 
 
 def test_a_registered_model_loads_back_whole(spark, tmp_path, matrix):

@@ -119,7 +119,7 @@ def test_requests_are_validated_like_a_strict_parser_would(spark):
 def test_published_messages_decode_to_the_demand_they_came_from(spark):
     skipped_by_clocks = datetime(2025, 3, 9, 2)
     demand = [(-(2**63), datetime(987, 6, 5, 4), 0), (9, skipped_by_clocks, 12), (10, skipped_by_clocks, 2**63 - 1)]
-    topic = messages.encode(frame(spark, demand[::-1], schemas.DEMAND))
+    topic = messages.encode(frame(spark, demand[::-1], schemas.DEMAND), datetime.now())
     written = [(number, payload(*row).replace(" ", "")) for number, row in enumerate(demand, start=1)]
     assert tuples(topic, "msg_offset", "payload") == written
     assert tuples(messages.good_messages(topic), *schemas.ZONE_HOUR, "trip_count") == demand

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,8 +14,11 @@ from demandgrid.functions import clock
 from demandgrid.operators import history, point_in_time, requests
 from demandgrid.operators.joins import join_salted
 from demandgrid.operators.trips import in_declared_zones
+from demandgrid.plans.count_store import CountStore
+from demandgrid.plans.serving import lookup_in_store
 from demandgrid.queries import drift, features, trips
 from demandgrid.queries.inputs import Inputs
+from demandgrid.settings import FeatureSettings
 from demandgrid.sources.scratch import materialize
 from tests.support import frame, tuples
 
@@ -79,6 +83,43 @@ def test_the_rows_of_a_hot_key_are_split_over_tasks(crowded, plan_of, join):
     assert "skew=true" in plan_of(joined)
 
 
+def test_one_request_reads_only_its_months_and_hours_of_the_store(spark, tmp_path, plan_of):
+    store, months = CountStore(spark, str(tmp_path)), range(1, 13)
+    for offset in (1, 2):
+        sent = [(offset, datetime.now(), 7, datetime(2025, month, 2), offset) for month in months]
+        store.upsert(frame(spark, sent, schemas.GOOD_MESSAGES))
+    asked = frame(spark, [(7, datetime(2025, 8, 2, 1))], "zone_id bigint, pickup_hour timestamp_ntz")
+    found = lookup_in_store(store)(asked, FeatureSettings())
+    assert found.first().lag_1h == 2
+
+    opened = {file.split("part=")[1][:7] for file in found.inputFiles() if "entries" in file}
+    scans = [line for line in plan_of(found, "formatted").splitlines() if line.startswith("PushedFilters")]
+    assert opened == {"2025-07", "2025-08"} and len(scans) == 2
+    assert all("GreaterThanOrEqual(pickup_hour,2025-07-26T01" in filters for filters in scans)
+
+
+def test_settled_hours_are_not_joined_and_a_busy_zone_is_spread_in_both_joins(crowded, plan_of, monkeypatch):
+    def at(hours: str) -> str:
+        return f"TIMESTAMP_NTZ '2025-08-01' + INTERVAL 1 HOUR * ({hours})"
+
+    asked = crowded.range(12_000, numPartitions=6).selectExpr(
+        "id AS request_id", f"{at('200')} AS received_at", "7L AS zone_id", f"{at('200')} AS pickup_hour"
+    )
+    good = crowded.range(400).selectExpr(
+        "id AS msg_offset", f"{at('id + 1')} received_at", "7L zone_id", f"{at('id')} pickup_hour", "2L trip_count"
+    )
+    joins, salted = [], partial(join_salted, min_rows_per_task=10)
+    monkeypatch.setattr(point_in_time, "join_salted", lambda *sides: joins.append(salted(*sides)) or joins[0])
+    crowded.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowded.conf.set("spark.sql.shuffle.partitions", "16")
+    seen = point_in_time.trailing_as_received(materialize(asked), frame(crowded, [], schemas.DEMAND), good)
+
+    assert {(row.known_hours, row.rolling_mean_168h) for row in seen.collect()} == {(168, 2.0)}
+    assert "skew=true" in plan_of(seen)
+    tasks = [rows for _, rows in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) <= 5 * 12_000 and max(tasks) < 0.3 * sum(tasks)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_a_hot_key_and_changes_no_result(crowded, how):
     rows = crowded.range(3_000).selectExpr("id", "if(id % 3 = 0, nullif(id % 50, 9), 7) AS key")

@@ -17,11 +17,11 @@ from demandgrid.operators.messages import good_messages
 from demandgrid.plans import preprocessing
 from demandgrid.plans.count_store import CountStore, publish_demand, write_live_entries
 from demandgrid.session import side_by_side
-from demandgrid.sources.batch_log import BatchLog
+from demandgrid.sources.batch_log import BatchLog, MonthlyLog
 from demandgrid.sources.files import Location
 from demandgrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from demandgrid.sources.snapshots import Snapshots
-from demandgrid.sources.table import Table, read_input
+from demandgrid.sources.table import Output, Table, read_input
 from demandgrid.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from demandgrid.sources.trip_files import TripFiles, TripTable
 from demandgrid.streaming.micro_batches import for_each_batch
@@ -79,15 +79,29 @@ def test_a_writer_that_was_overtaken_fails(spark, table, monkeypatch):
     assert tuples(table.read()) == [(8, "first")]
 
 
-def test_replaced_folders_are_reported_but_not_deleted(spark, table):
-    assert table.unused_folders() == []
-    table.overwrite(frame(spark, [(4, "d")], PAIRS))
-    (unused,) = table.unused_folders()
-    assert tuples(table.read()) == [(4, "d")] and spark.read.parquet(unused).count() == 3
+def test_many_writes_leave_a_fixed_number_of_copies(spark, table):
+    for number in range(10):
+        table.upsert(frame(spark, [(1, str(number))], PAIRS), ["key"])
+    assert tuples(table.read()) == [(1, "9"), (2, "b"), (3, "c")]
+    assert len(table.unused_folders()) == 3 and len(list(Path(table.path).glob("*/part=1"))) == 4
     table.overwrite(frame(spark, [], PAIRS))
     assert table.exists() and table.read().isEmpty()
 
 
+def test_an_output_is_plain_parquet_and_what_an_earlier_run_wrote_is_only_hidden(spark, tmp_path, monkeypatch):
+    output = Output(spark, str(tmp_path), PAIRS, part_by=F.col("key") % 2)
+    output.overwrite(frame(spark, [(1, "a"), (2, "b")], PAIRS))
+    monkeypatch.setattr("demandgrid.sources.table._written_in_this_run", {})
+    output.upsert(frame(spark, [(1, "A")], PAIRS), ["key"])
+    assert tuples(spark.read.parquet(output.path), "key", "value") == [(1, "A"), (2, "b")]
+
+    output.overwrite(frame(spark, [(4, "d")], PAIRS))
+    assert tuples(spark.read.parquet(output.path), "key", "value") == [(4, "d")]
+    assert tuples(spark.read.parquet(output.path, recursiveFileLookup=True)) == [(4, "d")]
+    (earlier,) = output.unused_folders()
+    assert len(list(Path(earlier).glob("*/*.parquet"))) == 2
+
+
 def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), PAIRS)
     with pytest.raises(PySparkException, match="lost"):
@@ -99,6 +113,15 @@ def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
     assert tuples(log.read(without="second")) == tuples(log.read_batch("first")) == [(1, "first")]
 
 
+def test_a_monthly_log_opens_only_the_wanted_months(spark, tmp_path):
+    log = MonthlyLog(spark, str(tmp_path), schemas.DEMAND)
+    for label, count in (("first", 1), ("second", 2), ("second", 3)):
+        log.append_once(label, frame(spark, [(7, JUNE, count), (7, JULY, count)], schemas.DEMAND))
+    july = log.read(["2025-07-01", "2025-08-01"])
+    assert tuples(july) == [(7, JULY, 1), (7, JULY, 2)] and all("2025-07" in file for file in july.inputFiles())
+    assert log.read().count() == 4 and log.read([]).isEmpty()
+
+
 def test_snapshots_keep_the_original_and_fall_back_to_it(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), PAIRS)
     with pytest.raises(FileNotFoundError):
@@ -144,6 +167,7 @@ def test_monthly_files_become_two_tables_and_a_rerun_changes_nothing(spark, tmp_
             (JULY + 5 * HOUR, 1, "stream"),
         ]
         assert tables.read().where("zone_id = 263 AND trip_count = 0").count() == 4
+        assert tuples(spark.read.parquet(tables.train.path).drop("write")) == tuples(tables.train.read())
     with pytest.raises(FileNotFoundError, match="trips_2025-09.parquet"):
         preprocessing.preprocess_months(zones, [8, 9], str(raw), str(tmp_path / "demand"))
 
@@ -152,8 +176,7 @@ def test_a_delivery_replaces_what_the_same_file_gave_before(spark, tmp_path, zon
     counts = preprocessing.DeliveredCounts(spark, str(tmp_path))
 
     def deliver(*trips):
-        files = TripTable(frame(spark, trips, schemas.TRIPS))
-        counts.deliver(files, files.names(), zones)
+        counts.deliver(TripTable(frame(spark, trips, schemas.TRIPS)), [name for name, *_ in trips], zones)
         return tuples(counts.read())
 
     assert deliver(trip("a", JUNE), trip("a", JUNE), trip("b/ü", JUNE)) == [(1, JUNE, 3, 2)]
@@ -185,7 +208,7 @@ def test_a_stream_reads_published_demand_in_time_order(many_partitions, tmp_path
     def note(batch, _label):
         batches.append([offset for (offset,) in tuples(batch, "msg_offset")])
 
-    for_each_batch(topic.stream(files_per_batch=1), note, str(tmp_path / "progress")).awaitTermination()
+    for_each_batch(topic.stream(batch_bytes=1), note, str(tmp_path / "progress")).awaitTermination()
     assert len(batches) > 3 and [offset for batch in batches for offset in batch] == list(range(1, 81))
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -18,7 +21,6 @@ from demandgrid.plans.count_store import CountStore
 from demandgrid.plans.serving import lookup_in, lookup_in_store
 from demandgrid.queries import inputs_sql, streams, streams_sql
 from demandgrid.queries.inputs import Inputs
-from demandgrid.sources import dataset
 from demandgrid.sources.snapshots import profile_snapshots
 from demandgrid.sources.table import Table
 from demandgrid.sources.topic import FolderTopic
@@ -183,13 +185,45 @@ def test_monitor_keeps_its_open_week_and_counters_and_hands_over_each_week_once(
     assert monitor.triggers() and monitor.reports.read().count() == 4 * expected.num_rows
 
 
+def test_the_monitor_refuses_a_batch_that_is_out_of_order(spark, data, output):
+    monitor, (first, second) = DriftMonitor(spark, output, None), scattered(data.good_messages, "msg_offset")
+    monitor.take(first, "first")
+    with pytest.raises(ValueError, match="out of order"):
+        monitor.take(second, "second")
+
+
 def test_an_input_table_may_be_a_large_folder_of_files_in_any_order(spark, data, tmp_path, progress, monkeypatch):
-    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
     for name in ("count_messages", "zone_counts"):
         data.read(name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    folder, labels = str(tmp_path), []
-    backlog = Inputs(spark, folder).stream("count_messages")
+    folder, labels, monitored, take = str(tmp_path), [], [], DriftMonitor.take
+    half = sum(file.stat().st_size for file in tmp_path.glob("count_messages.parquet/*.parquet")) // 2
+    backlog = Inputs(spark, folder, half).stream("count_messages")
     for_each_batch(backlog, lambda _, label: labels.append(label), progress).awaitTermination()
     assert len(labels) == 3
     assert_matches(streams.consume_count_stream(spark, folder), streams_sql.STORE_ENTRIES, data)
-    assert_matches(streams.monitor_drift_stream(spark, folder), streams_sql.CLOSED_WEEK_VERDICTS, data)
+
+    monkeypatch.setattr(DriftMonitor, "take", lambda *batch: monitored.append(take(*batch)))
+    assert_matches(streams.monitor_drift_stream(spark, folder, half), streams_sql.CLOSED_WEEK_VERDICTS, data)
+    assert len(monitored) > 1
+
+
+def backdate(files: list[Path], days: int) -> None:
+    for file in files:
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_resumed_table_stream_takes_a_file_dated_a_month_back(spark, data, tmp_path, output, progress):
+    (tmp_path / "trips.parquet").mkdir()
+    for days, part in zip((0, 30), scattered(data.trips, "source_file")):
+        pq.write_table(part.toArrow(), file := tmp_path / "trips.parquet" / f"{days}.parquet")
+        backdate([file], days)
+        TripCounts(data.zones, output).start(Inputs(spark, str(tmp_path)).stream("trips"), progress).awaitTermination()
+    assert_matches(TripCounts(data.zones, output).counts.read(), streams_sql.HOURLY_TRIP_COUNTS, data)
+
+
+def test_a_resumed_topic_stream_takes_a_segment_dated_a_month_back(spark, data, topic, tmp_path, output, progress):
+    for number, part in enumerate(scattered(data.count_messages, "msg_offset")):
+        topic.publish(part)
+        backdate(list(tmp_path.glob(f"messages/segment-*{number}/*.parquet")), 30 * number)
+        CountConsumer(spark, output).start(topic.stream(), progress).awaitTermination()
+    assert_matches(CountConsumer(spark, output).store.read().drop("origin"), streams_sql.STORE_ENTRIES, data)
