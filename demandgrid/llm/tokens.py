@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+import struct
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from demandgrid.llm.batches import joined_bytes, offsets_of, split_bytes
+from demandgrid.llm.batches import joined_bytes, split_bytes
 from demandgrid.sources.files import Location
 
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 1_500_000
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -32,6 +36,13 @@ _VISIBLE = _ALPHANUMERIC | _PUNCTUATION
 # In UTF-8, only 0xC2, 0xE1, 0xE2 and 0xE3 can begin white space beyond ASCII.
 _BEGINS_VISIBLE = _VISIBLE | _byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
+# Latin and Cyrillic letters, after at most one space.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# A byte-level vocabulary spells the bytes that Latin-1 doesn't show as the characters from U+0100 on.
+_UNSHOWN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [256 + _UNSHOWN.index(byte) if byte in _UNSHOWN else byte for byte in range(256)]
+
 
 def load_encoder(spark: SparkSession, uri: str | None, parse_special: bool) -> Encoder:
     """Read a tokenizer file. Without a ``uri``, that is ``byte_bpe_50k.json`` in the local folder ``TOKENIZER_DIR``."""
@@ -51,20 +62,14 @@ class Encoder:
         self.special_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
         highest = max([*parts["model"]["vocab"].values(), *self.special_ids.values()])
         self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start and the last ones end."""
         data, offsets = joined_bytes(texts)
         cuts = self._cuts(data, offsets)
         pieces = split_bytes(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        # Common pieces are met early, so the latest ones are those to forget.
-        while len(self._known) > _REMEMBERED_PIECES:
-            self._known.popitem()
-        self._learn([piece for piece in distinct if piece not in self._known])
-        encoded = pa.array([self._known[piece] for piece in distinct], pa.large_binary())
-        ids, piece_offsets = joined_bytes(encoded.take(pieces.indices))
+        ids, piece_offsets = joined_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return ids.view(self.dtype), piece_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -84,14 +89,33 @@ class Encoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        for first in range(0, len(pieces), 1000):
-            some = pieces[first : first + 1000]
-            words = [piece.decode(errors="replace") for piece in some]
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype).tobytes()
-            ends = (offsets_of(np.bincount(found.word_ids, minlength=len(some))) * self.dtype.itemsize).tolist()
-            self._known.update(zip(some, (ids[start:stop] for start, stop in zip(ends, ends[1:]))))
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece as bytes. The few wanted pieces are hashed, and the many known ones probe them."""
+        wanted_as = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        is_wanted, places = wanted_as >= 0, np.full(len(distinct), -1)
+        places[wanted_as[is_wanted]] = np.flatnonzero(is_wanted)
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array([self._ids_of(piece) for piece in new.to_numpy(zero_copy_only=False)], pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Common pieces are met early, so the later half is forgotten whenever there are too many.
+        kept = len(ids) if len(ids) <= _REMEMBERED_PIECES else _REMEMBERED_PIECES // 2
+        self._known, self._known_ids = pa.concat_arrays([self._known, new])[:kept], ids[:kept]
+        return ids.take(places)
+
+    def _ids_of(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if _ONE_WORD.fullmatch(text):
+            # The tokenizer would not split this further, and its merges alone take a third of the time.
+            ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
