@@ -9,6 +9,7 @@ they say much about quality. The network is fitted on a bounded sample, and its
 from __future__ import annotations
 
 from collections.abc import Iterator
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,6 @@ from demandgrid.llm.words import hashed_words
 
 _WORDS_PER_BLOCK = 2**14
 _TABLE_SLICES = 64
-_TASKS_PER_CORE = 4
 _CALIBRATION_FOLDS = 4
 
 
@@ -123,25 +123,23 @@ def context_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
                 neighbours = np.concatenate(later + earlier)
                 for nth, place in enumerate(places.value):
                     np.add.at(table, cells + place.take(neighbours), (-1) ** nth)
-        sums = [part.tobytes() for part in np.array_split(table, _TABLE_SLICES)]
+        sums = [_packed(part) for part in np.array_split(table, _TABLE_SLICES)]
         yield pa.record_batch({"slice": np.arange(_TABLE_SLICES), "sums": sums})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, sums in zip(batch["slice"].to_pylist(), batch["sums"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_buffer(), np.int64)
+                totals[number] = totals.get(number, 0) + _unpacked(sums.as_py())
         for number, total in totals.items():
-            yield pa.record_batch({"slice": [number], "sums": [total.tobytes()]})
+            yield pa.record_batch({"slice": [number], "sums": [_packed(total)]})
 
-    # Each task sends one table however much it has read, so a few tasks per core send the least.
-    tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
     schema = "slice bigint, sums binary"
-    partial_sums = docs.select(text_of().alias("text")).coalesce(tasks).mapInArrow(sum_contexts, schema)
+    partial_sums = docs.select(text_of().alias("text")).mapInArrow(sum_contexts, schema)
     total = np.zeros((2**settings.word_bits, settings.dimensions), np.int64)
     slices = np.array_split(total.ravel(), _TABLE_SLICES)
     for number, sums in partial_sums.repartition("slice").mapInArrow(add_up, schema).collect():
-        slices[number][:] = np.frombuffer(sums, np.int64)
+        slices[number][:] = _unpacked(sums)
     return total
 
 
@@ -196,6 +194,16 @@ def _fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySett
     return Network(mean, spread, hidden, hidden_bias, output, output_bias)
 
 
+def _packed(sums: np.ndarray) -> bytes:
+    """Whole numbers in the narrowest type that holds them, so that a task that has read little sends little."""
+    np.save(stored := BytesIO(), sums.astype(np.min_scalar_type(-1 - np.abs(sums).max())))
+    return stored.getvalue()
+
+
+def _unpacked(sums: bytes) -> np.ndarray:
+    return np.load(BytesIO(sums)).astype(np.int64)
+
+
 def _index_places(settings: QualitySettings) -> np.ndarray:
     """For each nonzero entry, its dimension in every word's index vector."""
     dimensions = np.tile(np.arange(settings.dimensions, dtype=np.int16), (2**settings.word_bits, 1))
