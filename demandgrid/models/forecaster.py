@@ -33,8 +33,11 @@ class Forecaster:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the raw prediction to rows that have all model inputs."""
-        coded = self.coding.as_model_inputs(rows, self.features) if self.coding else rows
-        return coded.select(*rows.columns, scoring.prediction(self.ensemble).alias(name))
+        inputs = rows.withColumn("_given_profile", F.col("zone_hour_avg"))
+        if self.coding:
+            inputs = self.coding.as_model_inputs(inputs, self.features)
+        results = {name: scoring.prediction(self.ensemble), "zone_hour_avg": F.col("_given_profile")}
+        return inputs.withColumns(results).select(*rows.columns, name)
 
     def forecast(self, trailing: DataFrame) -> DataFrame:
         """Add ``predicted_demand``, as served, to rows with a zone, an hour and its lag and rolling features."""

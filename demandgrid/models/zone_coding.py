@@ -52,8 +52,8 @@ class ZoneCoding:
     def as_model_inputs(self, rows: DataFrame, features: FeatureSettings) -> DataFrame:
         """Add ``zone_level`` to feature rows.
 
-        An unseen zone has neither a level nor a profile, and would pass for one without demand. Its own longest
-        rolling mean and its lags of whole days stand in for them.
+        Where training never saw a zone, or not at that hour, the row would pass for one without demand. Its own
+        longest rolling mean then stands in for the level, and its lags of whole days for the profile.
         """
 
         def mean_of(names: list[str]) -> Column:
@@ -62,6 +62,6 @@ class ZoneCoding:
 
         longest_mean = sorted(features.mean_columns, key=features.mean_columns.get)[-1:]
         daily_lags = [name for name, lag in features.lag_columns.items() if lag % 24 == 0]
-        profile = F.when(F.col(ZONE_LEVEL).isNull(), mean_of(daily_lags)).otherwise(F.col("zone_hour_avg"))
+        profile = F.coalesce(F.when(F.col(ZONE_LEVEL).isNotNull(), F.col("zone_hour_avg")), mean_of(daily_lags))
         level = F.coalesce(ZONE_LEVEL, mean_of(longest_mean))
         return self.with_level(rows).withColumns({ZONE_LEVEL: level, "zone_hour_avg": profile})
