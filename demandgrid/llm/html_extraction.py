@@ -23,14 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from demandgrid.llm.corpus import join_findings, text_of
+from demandgrid.llm.corpus import text_of
 from demandgrid.llm.dom import DECLARED_CONTENT, PROSE, Element, Shape, match_trees, parse, shape_of
-from demandgrid.operators.joins import join_skewed
+from demandgrid.operators.joins import join_salted, join_skewed
 from demandgrid.sources.scratch import materialize, release_shuffles
 
 _OUTLINE = "struct<story:bigint,shape:string,blocks:array<struct<node:int,text_hash:bigint,weight:bigint>>>"
 _SLOTS = "array<struct<slot:string,containers:array<string>>>"
 _BARE_PAGE = '["body", "", []]'
+_MIN_PAGES_PER_TASK = 200
 
 # Text that the markup declares to be content counts several times when the content is looked for.
 _DECLARED_WEIGHT = 4
@@ -94,7 +95,9 @@ def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSetting
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """:func:`extract_main_text` with wrappers that are already induced."""
-    rows = join_findings(pages.select("page_id", "url", text_of("html").alias("html"), _host()), wrappers, "host", "left")
+    page = F.xxhash64("page_id", "url").alias("page")
+    rows = pages.select("page_id", "url", text_of("html").alias("html"), _host(), page)
+    rows = join_salted(rows, wrappers.hint("merge"), ["host"], F.lit(True), "page", "left", _MIN_PAGES_PER_TASK)
 
     def extract_all(markups: pa.Array, wrapper_texts: pa.Array) -> pa.Array:
         load = lru_cache(64)(_Wrapper)
