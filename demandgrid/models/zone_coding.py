@@ -31,7 +31,7 @@ class ZoneCoding:
     @classmethod
     def fit(cls, train_rows: DataFrame) -> ZoneCoding:
         seen = train_rows.groupBy("zone_id").agg(F.avg("trip_count").alias(ZONE_LEVEL))
-        return cls(materialize(with_position(seen, "zone_code", ["zone_id"]).select("zone_id", "zone_code", ZONE_LEVEL)))
+        return cls(materialize(with_position(seen, "zone_code", ["zone_id"])))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ZoneCoding:
