@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from demandgrid.llm.corpus import text_of
 from demandgrid.llm.dom import DECLARED_CONTENT, PROSE, Element, Shape, match_trees, parse, shape_of
 from demandgrid.operators.joins import join_salted, join_skewed
-from demandgrid.sources.scratch import materialize, release_shuffles
+from demandgrid.sources.scratch import materialize
 
 _OUTLINE = "struct<story:bigint,shape:string,blocks:array<struct<node:int,text_hash:bigint,weight:bigint>>>"
 _SLOTS = "array<struct<slot:string,containers:array<string>>>"
@@ -56,9 +56,7 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     break, as which ``<br>`` counts too. Null or textless html gives the empty text. A page whose url is null or has no
     host gets no wrapper: its content is found from its own text, as on a page that lacks its host's container.
     """
-    wrappers = materialize(induce_wrappers(pages, settings))
-    release_shuffles(pages.sparkSession)
-    return apply_wrappers(pages, wrappers)
+    return apply_wrappers(pages, materialize(induce_wrappers(pages, settings)))
 
 
 def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSettings()) -> DataFrame:
@@ -93,11 +91,14 @@ def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSetting
     return found.select("host", F.to_json(F.struct("reference", "content", "template")).alias("wrapper"))
 
 
-def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """:func:`extract_main_text` with wrappers that are already induced."""
+def apply_wrappers(pages: DataFrame, wrappers: DataFrame, max_broadcast_bytes: int = 16 * 2**20) -> DataFrame:
+    """:func:`extract_main_text` with stored wrappers. Few are broadcast; for more, pages are shuffled and salted."""
     page = F.xxhash64("page_id", "url").alias("page")
     rows = pages.select("page_id", "url", text_of("html").alias("html"), _host(), page)
-    rows = join_salted(rows, wrappers.hint("merge"), ["host"], F.lit(True), "page", "left", _MIN_PAGES_PER_TASK)
+    if wrappers.agg(F.zeroifnull(F.sum(F.octet_length(F.concat("host", "wrapper"))))).first()[0] <= max_broadcast_bytes:
+        rows = rows.join(F.broadcast(wrappers), "host", "left")
+    else:
+        rows = join_salted(rows, wrappers, ["host"], F.lit(True), "page", "left", _MIN_PAGES_PER_TASK)
 
     def extract_all(markups: pa.Array, wrapper_texts: pa.Array) -> pa.Array:
         load = lru_cache(64)(_Wrapper)

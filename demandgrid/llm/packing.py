@@ -49,8 +49,8 @@ def pack(
     """One row per piece of a document, with its place in a sequence. Every id lies in exactly one piece.
 
     A document is its ids and then ``end_id``, so an empty one is that id alone. The columns are ``doc_id``,
-    ``doc_tokens``, ``start`` and ``length`` within the document, ``sequence_id`` (gapless from 0), ``offset`` there, and
-    ``token_ids`` as little-endian unsigned numbers of 16 bits, or 32 for a larger vocabulary.
+    ``doc_tokens``, ``start`` and ``length`` within the document, ``sequence_id`` (gapless from 0), ``offset`` there,
+    and ``token_ids`` as little-endian unsigned numbers of 16 bits, or 32 for a larger vocabulary.
 
     Where whole pieces can't fill a window to within ``max_slack``, as when a third of the documents have one awkward
     length, they are laid end to end and cut once more. So only the last sequence can have more slack than that.
@@ -68,10 +68,9 @@ def pack(
     # Ranking by a hash mixes the sources, and gives the same sequences however the input is partitioned.
     shuffled = pieces.select("piece", "length", F.xxhash64("doc_id", "start", "doc_tokens").alias("order"))
     ranked = with_position(shuffled, "rank", ["order", "piece"], keys=["length"])
-    nth = F.col("rank") - F.col("first")
-    position = F.col("position") + F.expr("(rank - first) div copies * stride") + nth % F.col("copies") * F.col("length")
-    places = ranked.join(plan, "length").where((nth >= 0) & (F.col("rank") < F.col("stop")))
-    placed = join_findings(pieces, places.select("piece", position.alias("position")), "piece")
+    places = ranked.join(plan, "length").where("rank >= first AND rank < stop")
+    position = "position + (rank - first) div copies * stride + (rank - first) % copies * length AS position"
+    placed = join_findings(pieces, places.selectExpr("piece", position), "piece")
     return _cut_at_sequence_ends(placed, capacity, encoder.dtype.itemsize)
 
 

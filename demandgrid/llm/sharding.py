@@ -153,7 +153,11 @@ def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the values are at most ``key``, by binary search."""
     values = _constants(ascending)
     steps = _constants([2**bit for bit in reversed(range(len(ascending).bit_length()))]).cast("array<int>")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) <= key, n + step).otherwise(n))
+
+    def further(count: Column, step: Column) -> Column:
+        return F.when(F.get(values, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), further)
 
 
 def _constants(values: Sequence[int]) -> Column:

@@ -116,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
 
 def language_thresholds(labelled: DataFrame, min_examples: int) -> DataFrame:
-    """Per ``language``, the ``threshold`` on ``score`` with the best F1 for ``label``; of equals, the nearest to 0.5."""
+    """Per ``language``, the ``threshold`` on ``score`` with the best F1; of equals, the nearest to 0.5."""
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     counts = labelled.groupBy("language", step).agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
     is_flagged = (F.col("step") >= F.col("cut")).cast("int")

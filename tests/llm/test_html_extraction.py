@@ -34,7 +34,8 @@ def unlabelled_page(seed: int, blocks: list[str], extra_box: str = "") -> str:
 def test_a_wrapper_tells_template_and_side_boxes_from_the_article(spark):
     articles = [article(n, 1 + n) for n in range(6)] + [["Short", "Brief."]] + [article(0, 1)] * 40
     boxes = ["", "<div class=flash>Only today</div>"]
-    rows = [(n, f"https://A.example/{n}", unlabelled_page(n, blocks, boxes[n == 3])) for n, blocks in enumerate(articles)]
+    pages = [unlabelled_page(n, blocks, boxes[n == 3]) for n, blocks in enumerate(articles)]
+    rows = [(n, f"https://A.example/{n}", page) for n, page in enumerate(pages)]
     found = tuples(extract_main_text(documents(spark, rows, PAGES)), "page_id", "text")
     assert found == [(n, "\n".join(blocks)) for n, blocks in enumerate(articles)]
 
@@ -42,7 +43,8 @@ def test_a_wrapper_tells_template_and_side_boxes_from_the_article(spark):
 def test_a_wrapper_applies_to_later_pages_of_its_host_only(spark):
     known = [(n, f"http://a.example/{n}", unlabelled_page(n, article(n))) for n in range(4)]
     later = [(n, url, unlabelled_page(9, article(9))) for n, url in enumerate(["//me@a.example:80/", "//b.example"])]
-    own, foreign = tuples(apply_wrappers(documents(spark, later, PAGES), induce_wrappers(documents(spark, known, PAGES))))
+    wrappers = induce_wrappers(documents(spark, known, PAGES))
+    own, foreign = tuples(apply_wrappers(documents(spark, later, PAGES), wrappers, max_broadcast_bytes=0))
     assert own[2] == "\n".join(article(9)) != foreign[2]
 
 

@@ -29,7 +29,9 @@ def test_any_text_is_sorted_with_any_block_size(symbols, copies, block):
     assert_sorted(bytes(symbols) * copies, Workspace(None, 0, block))
 
 
-@pytest.mark.parametrize("text", [b"a" * 300, b"ab" * 200 + b"a", bytes(range(256)), prose(1, 90).encode() * 3], ids=len)
+@pytest.mark.parametrize(
+    "text", [b"a" * 300, b"ab" * 200 + b"a", bytes(range(256)), prose(1, 90).encode() * 3], ids=len
+)
 def test_everything_may_be_on_disk(tmp_path, text):
     assert_sorted(text, Workspace(str(tmp_path), 0, block=32))
     assert not list(tmp_path.iterdir())
