@@ -23,6 +23,8 @@ from demandgrid.llm.learning import Adam, agreed_labels, prior_logit, sigmoid, t
 from demandgrid.llm.words import hashed_words
 
 _WORDS_PER_BLOCK = 2**14
+_COSINE_GAPS = (1, 2, 3, 4, 6, 8)
+_WORDS_FOR_HALF_TRUST = 20
 _TABLE_SLICES = 64
 _CALIBRATION_FOLDS = 4
 
@@ -52,7 +54,7 @@ class Network(NamedTuple):
     output_bias: np.ndarray
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        active = np.maximum((features - self.mean) / self.spread @ self.hidden + self.hidden_bias, 0)
+        active = np.maximum(_standardised(features, self.mean, self.spread) @ self.hidden + self.hidden_bias, 0)
         return active @ self.output + self.output_bias
 
 
@@ -144,19 +146,19 @@ def context_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and deviation of its word vectors, the mean cosine of neighbours, and how short it is."""
+    """Per text: the mean and deviation of its word vectors, mean cosines of near words, and trust by length."""
     features = np.zeros((len(texts), _feature_count(vectors)), np.float32)
     for row, [words] in zip(features, hashed_words(texts, len(vectors).bit_length() - 1, with_marks=True)):
-        sums, squares, cosines = np.zeros(vectors.shape[1]), np.zeros(vectors.shape[1]), 0.0
+        sums, squares, cosines = np.zeros(vectors.shape[1]), np.zeros(vectors.shape[1]), np.zeros(len(_COSINE_GAPS))
         for block in blocks(len(words), _WORDS_PER_BLOCK):
-            with_next = vectors.take(words[block.start : block.stop + 1], axis=0)
+            with_next = vectors.take(words[block.start : block.stop + max(_COSINE_GAPS)], axis=0)
             own = with_next[: block.stop - block.start]
             sums += own.sum(axis=0)
             squares += np.einsum("ij,ij->j", own, own)
-            cosines += np.vdot(with_next[:-1], with_next[1:])
+            cosines += [np.vdot(with_next[:-gap], with_next[gap:]) for gap in _COSINE_GAPS]
         count = max(len(words), 1)
         deviations = np.sqrt(np.maximum(squares / count - (sums / count) ** 2, 0))
-        row[:] = np.concatenate([sums / count, deviations, [cosines / count, count**-0.5]])
+        row[:] = np.concatenate([sums / count, deviations, cosines / count, [count / (count + _WORDS_FOR_HALF_TRUST)]])
     return features
 
 
@@ -181,7 +183,7 @@ def _fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySett
         return Network(np.zeros(inputs), np.ones(inputs), hidden, hidden_bias, output, output_bias)
 
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    scaled, decay = (features - mean) / spread, settings.weight_decay
+    scaled, decay = _standardised(features, mean, spread), settings.weight_decay
     optimiser = Adam([hidden, hidden_bias, output, output_bias], rate=0.01)
     for _ in range(settings.steps):
         batch = random.integers(len(labels), size=128)
@@ -194,6 +196,11 @@ def _fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySett
     return Network(mean, spread, hidden, hidden_bias, output, output_bias)
 
 
+def _standardised(features: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """A few words say little, so a text departs from the average only as far as it is trusted."""
+    return (features - mean) / spread * features[:, -1:]
+
+
 def _packed(sums: np.ndarray) -> bytes:
     """Whole numbers in the narrowest type that holds them, so that a task that has read little sends little."""
     np.save(stored := BytesIO(), sums.astype(np.min_scalar_type(-1 - np.abs(sums).max())))
@@ -211,7 +218,7 @@ def _index_places(settings: QualitySettings) -> np.ndarray:
 
 
 def _feature_count(vectors: np.ndarray) -> int:
-    return 2 * vectors.shape[1] + 2
+    return 2 * vectors.shape[1] + len(_COSINE_GAPS) + 1
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
