@@ -91,14 +91,14 @@ def learnable_tables() -> dict[str, list[tuple]]:
     """Rough tables that a model can be judged on.
 
     Trips are steady and the messages end before the absurd count. Each request comes once, or the error on the
-    one hour after the falsified, flooded count would outweigh all others. April has a spell as busy as the one in
-    July, since trees cannot forecast a level that they have never seen.
+    one hour after the falsified, flooded count would outweigh all others. Spring adds a quiet zone and a spell as busy
+    as the one in July, since trees cannot forecast a level that they have never seen.
     """
     dice, tables = Random(11), rough_tables()
     tables["zone_counts"] += [
         (zone, hour, demand_at(dice, _LEVELS[zone] * (1.8 if hour.month == 4 else 1), hour))
         for hour in hours_from(datetime(2025, 3, 15), 24 * 56)
-        for zone in (7, FAR)
+        for zone in (7, FAR, -5)
     ]
     tables["forecast_requests"] = list({request[2]: request for request in tables["forecast_requests"]}.values())
     tables["count_messages"] = [message for message in tables["count_messages"] if message[1] < datetime(2025, 8, 20)]
