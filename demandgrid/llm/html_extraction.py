@@ -1,6 +1,6 @@
 """The main text of web pages, by inducing a wrapper for each host.
 
-Pages of one host are filled into one template. The host's most common page outline is its reference, and every page
+Pages of one host are filled into one template. The host's most common page outline is its pivot, and every page
 is aligned to that by simple tree matching, which gives each block of text a *slot* that means the same on all pages.
 Counts over all of the host's pages then tell the two kinds of node apart. Text that nearly every page has in the same
 slot is template. The innermost container that holds most of the other, varying text is the content.
@@ -41,12 +41,12 @@ class WrapperSettings(NamedTuple):
     """Text is template if ``template_share`` of a host's stories have it, and at least ``min_stories``.
 
     Pages with the same title and headline are one story and count once, so copies never look like template.
-    An outline that is longer than ``max_reference_chars`` is aligned like any other but is never the reference.
+    An outline that is longer than ``max_pivot_chars`` is aligned like any other but is never the pivot.
     """
 
     template_share: float = 0.8
     min_stories: int = 3
-    max_reference_chars: int = 20_000
+    max_pivot_chars: int = 20_000
 
 
 def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSettings()) -> DataFrame:
@@ -66,12 +66,12 @@ def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSetting
     outlines = materialize(stories.agg(F.max("outline").alias("outline")).select("host", "outline.*"))
 
     shapes = outlines.groupBy("host", "shape").count()
-    eligible = F.when(F.length("shape") <= settings.max_reference_chars, F.struct("count", F.length("shape"), "shape"))
-    reference = F.coalesce(F.max(eligible)["shape"], F.lit(_BARE_PAGE)).alias("reference")
-    hosts = materialize(shapes.groupBy("host").agg(reference, F.sum("count").alias("all_stories")))
+    eligible = F.when(F.length("shape") <= settings.max_pivot_chars, F.struct("count", F.length("shape"), "shape"))
+    pivot = F.coalesce(F.max(eligible)["shape"], F.lit(_BARE_PAGE)).alias("pivot")
+    hosts = materialize(shapes.groupBy("host").agg(pivot, F.sum("count").alias("all_stories")))
 
     # Pages share few outlines, and each is aligned once.
-    slots = _per_row(_slots, _SLOTS)("shape", "reference").alias("slots")
+    slots = _per_row(_slots, _SLOTS)("shape", "pivot").alias("slots")
     aligned = join_skewed(shapes, hosts, ["host"]).select("host", "shape", "all_stories", slots)
     blocks = join_skewed(outlines, aligned, ["host", "shape"]).select("*", F.inline("blocks"))
     needed = F.greatest(F.lit(settings.min_stories), F.col("all_stories") * settings.template_share)
@@ -88,7 +88,7 @@ def induce_wrappers(pages: DataFrame, settings: WrapperSettings = WrapperSetting
     templates = texts.where(F.size("constants") > 0).groupBy("host")
     templates = templates.agg(F.flatten(F.collect_list("constants")).alias("template"))
     found = hosts.join(templates, "host", "left").join(_content_slots(texts), "host", "left")
-    return found.select("host", F.to_json(F.struct("reference", "content", "template")).alias("wrapper"))
+    return found.select("host", F.to_json(F.struct("pivot", "content", "template")).alias("wrapper"))
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame, max_broadcast_bytes: int = 16 * 2**20) -> DataFrame:
@@ -148,10 +148,10 @@ def _outline(markup: str) -> tuple[int, str, list[tuple[int, int, int]]]:
     return _hash("\n".join(story)), json.dumps(shape), hashed
 
 
-def _slots(shape: str, reference: str) -> list[tuple[str, list[str]]]:
+def _slots(shape: str, pivot: str) -> list[tuple[str, list[str]]]:
     """For each node of an outline, in preorder: its slot, and those of the containers that it is or lies in.
 
-    A slot is the path to the node's partner in the reference. Below the last partner it goes on by tag and name.
+    A slot is the path to the node's partner in the pivot. Below the last partner it goes on by tag and name.
     """
 
     def walk(node: Shape, pairing: dict, slot: str, containers: list[str]) -> Iterator[tuple[str, list[str]]]:
@@ -162,7 +162,7 @@ def _slots(shape: str, reference: str) -> list[tuple[str, list[str]]]:
             yield from walk(child, below, f"{slot}/{step}", containers)
 
     tree = json.loads(shape)
-    return list(walk(tree, match_trees(tree, json.loads(reference))[1], "", []))
+    return list(walk(tree, match_trees(tree, json.loads(pivot))[1], "", []))
 
 
 class _Wrapper:
@@ -170,7 +170,7 @@ class _Wrapper:
         parts = json.loads(stored or "{}")
         self.content = parts.get("content")
         self.template = {(constant["slot"], constant["text_hash"]) for constant in parts.get("template", [])}
-        self.align = lru_cache(256)(lambda shape: _slots(json.dumps(shape), parts.get("reference", _BARE_PAGE)))
+        self.align = lru_cache(256)(lambda shape: _slots(json.dumps(shape), parts.get("pivot", _BARE_PAGE)))
 
     def extract(self, markup: str) -> str:
         body, _ = parse(markup)
