@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid.sources.files import TemporaryFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
 
@@ -48,12 +48,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark free the shuffle files of finished steps now. It does so only after a garbage collection."""
-    # Until the listeners have taken the last events of a step, those still refer to its shuffles.
-    time.sleep(0.3)
-    gc.collect()
-    spark._jvm.System.gc()
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in a block when it ends, not at some later garbage collection."""
+    usual = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
