@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.llm.corpus import doc_id, doc_key, join_findings, keep_once, text_of, unpacked, whole_row
-from demandgrid.sources.scratch import materialize, release_shuffles
+from demandgrid.sources.scratch import materialize, shuffles_freed
 
 Keep = Literal["smallest", "largest"]
 
@@ -69,8 +69,8 @@ def copy_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> Da
     root = _merge(runs, into=F.lit(0)).where(F.col("group_size") > 1)
 
     groups = materialize(root.select("digest", ranked(F.col("rank")).alias("keep_id"), "group_size"))
-    _compare_texts(docs, groups)
-    release_shuffles(docs.sparkSession)
+    with shuffles_freed(docs.sparkSession):
+        _compare_texts(docs, groups)
     return groups
 
 

@@ -34,7 +34,7 @@ from demandgrid.llm.corpus import doc_key, join_findings, text_of, unpacked, who
 from demandgrid.llm.external_memory import Workspace
 from demandgrid.llm.induced_sort import sort_suffixes
 from demandgrid.operators.joins import join_skewed
-from demandgrid.sources.scratch import materialize, release_shuffles, scratch_folder
+from demandgrid.sources.scratch import materialize, scratch_folder, shuffles_freed
 
 # A byte that UTF-8 never uses, to stand between the excerpts of a shard.
 _SEPARATOR = 0xFF
@@ -74,9 +74,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     ``kept_text`` has the replacement character.
     """
     data = text_of().cast("binary").alias("data")
-    spans = _repeated_spans(docs.select(doc_key().alias("text_id"), data), settings.anchor_lengths, settings)
-    removed = materialize(_merged(spans))
-    release_shuffles(docs.sparkSession)
+    with shuffles_freed(docs.sparkSession):
+        spans = _repeated_spans(docs.select(doc_key().alias("text_id"), data), settings.anchor_lengths, settings)
+        removed = materialize(_merged(spans))
 
     rows = join_findings(docs.select(whole_row(), doc_key().alias("text_id")), removed, "text_id", "left")
     rows = rows.select("row", F.coalesce("spans", F.array()).alias("spans"), text_of("row.text").alias("text"))
@@ -87,9 +87,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], settings: RepeatSettings) -> DataFrame:
     """``text_id``, ``start`` and ``stop`` of spans that together cover the repeated windows of ``data``."""
-    spark = texts.sparkSession
     occurrences = materialize(_candidate_excerpts(texts, anchor_lengths[0], settings.length))
-    release_shuffles(spark)
     copies = F.count("*").alias("copies")
     counted = materialize(occurrences.groupBy("anchor", "digest", "size").agg(copies))
     whole = F.lit(0).alias("start"), F.col("size").alias("stop")
@@ -117,16 +115,13 @@ def _excerpt_id() -> Column:
 
 def _candidate_excerpts(texts: DataFrame, anchor_length: int, length: int) -> DataFrame:
     """Each excerpt whose anchor occurs more than once, with where it came from."""
-    schema = f"text_id {texts.schema['text_id'].dataType.simpleString()}, offset int, size int, anchor bigint, times int"
-    runs = materialize(texts.mapInArrow(partial(_anchor_runs, anchor_length=anchor_length, length=length), schema))
+    place = f"text_id {texts.schema['text_id'].dataType.simpleString()}, offset int, size int, anchor bigint"
+    find_runs = partial(_anchor_runs, anchor_length=anchor_length, length=length)
+    runs = materialize(texts.mapInArrow(find_runs, f"{place}, times int"))
     recurring = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") > 1).select("anchor")
     wanted = join_skewed(runs, recurring, ["anchor"], "semi").groupBy("text_id")
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("runs"))
-    cut = (
-        join_findings(texts, wanted, "text_id")
-        .select("text_id", "data", "runs")
-        .mapInArrow(_cut_out, schema.replace("times int", "data binary"))
-    )
+    cut = join_findings(texts, wanted, "text_id").mapInArrow(_cut_out, f"{place}, data binary")
     return cut.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
