@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandgrid.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from demandgrid.llm.corpus import Corpus
 from demandgrid.session import job_session
-from demandgrid.sources.scratch import release_shuffles, scratch_folder, scratch_scope
+from demandgrid.sources.scratch import scratch_folder, scratch_scope, shuffles_freed
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,9 +56,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the packed pieces."""
     folder, docs = scratch_folder(spark, "corpus"), Corpus(spark, data_dir).documents
     for name, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), shuffles_freed(spark):
             stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        release_shuffles(spark)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
