@@ -79,10 +79,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         removed = materialize(_merged(spans))
 
     rows = join_findings(docs.select(whole_row(), doc_key().alias("text_id")), removed, "text_id", "left")
-    rows = rows.select("row", F.coalesce("spans", F.array()).alias("spans"), text_of("row.text").alias("text"))
-    kept = _outside(F.col("spans"), F.col("text").cast("binary"))
-    results = {"removed_spans": F.col("spans"), "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
-    return unpacked(rows, results)
+    data = text_of("row.text").cast("binary")
+    cut = F.arrow_udf(_between_spans, "binary")(F.when(F.col("spans").isNotNull(), data), "spans")
+    results = {"removed_spans": F.coalesce("spans", F.array()), "kept_bytes": F.coalesce(cut, data)}
+    return unpacked(rows, results | {"kept_text": F.make_valid_utf8(results["kept_bytes"].cast("string"))})
 
 
 def _repeated_spans(texts: DataFrame, anchor_lengths: Sequence[int], settings: RepeatSettings) -> DataFrame:
@@ -263,9 +263,12 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _outside(spans: Column, data: Column) -> Column:
-    """The bytes between the spans, as a string that need not be valid UTF-8."""
-    starts = F.array_prepend(spans["stop"], 0)
-    stops = F.array_append(spans["start"], F.length(data))
-    gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-    return F.array_join(gaps, "")
+def _between_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Null where there are no spans, so untouched texts need not come to Python."""
+
+    def kept(data: bytes, removed: list[dict[str, int]]) -> bytes:
+        edges = [0, *(span[edge] for span in removed for edge in ("start", "stop")), len(data)]
+        return b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+
+    rows = zip(texts, spans.to_pylist())
+    return pa.array([kept(text.as_py(), removed) if removed else None for text, removed in rows], pa.binary())
