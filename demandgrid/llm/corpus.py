@@ -66,7 +66,8 @@ def doc_id() -> Column:
 
 def doc_key() -> Column:
     """Joins findings back to their document. It is never null, and tells apart texts that share an id."""
-    return F.struct(doc_id(), F.xxhash64(text_of()).alias("text_hash")).alias("doc_key")
+    # With the very type that it has when read back, a join can reuse a shuffle on it.
+    return F.struct(doc_id(), F.xxhash64(text_of())).cast("struct<doc_id:bigint,text_hash:bigint>").alias("doc_key")
 
 
 def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
