@@ -37,22 +37,35 @@ def dense_panel(counts: DataFrame, zones: DataFrame, hours: DataFrame) -> DataFr
     There is no grid to join to. Only the counts are shuffled, and the zeros, usually most of the panel, are
     generated between them.
     """
+    return dense_panels(counts, zones, hours, cuts=())[0]
+
+
+def dense_panels(counts: DataFrame, zones: DataFrame, hours: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The :func:`dense_panel` in consecutive periods, a new one starting at each cut.
+
+    One pass finds the bounds of all periods, and each generates only its own rows.
+    """
     hour_no = clock.hour_number("pickup_hour").alias("hour_no")
-    wanted = hours.select(hour_no)
-    first, last, hour_count = wanted.agg(F.min("hour_no"), F.max("hour_no"), F.count("*")).first()
-    if not hour_count:
-        return counts.select(*ZONE_HOUR, "trip_count").limit(0)
-
-    # Tasks are sized by the rows they generate, which adaptive execution cannot foresee.
-    cores = zones.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, zones.count() * (last - first) // _ROWS_PER_TASK)
-    counted = counts.select("zone_id", hour_no, "trip_count").where(F.col("hour_no").between(first, last))
-    openers = zones.select("zone_id", F.lit(first - 1).alias("hour_no"), F.lit(0).alias("trip_count"))
-    present = counted.unionByName(openers).repartition(tasks, "zone_id")
-    panel = _fill(present, until=F.lit(last)).where(F.col("hour_no") >= first)
-    if hour_count <= last - first:
-        panel = panel.join(F.broadcast(wanted) if hour_count <= _MAX_BROADCAST_HOURS else wanted, "hour_no", "semi")
-    return panel.select(*ZONE_HOUR, "trip_count")
+    cuts_passed = sum(((F.col("pickup_hour") >= clock.at(cut)).cast("int") for cut in cuts), F.lit(0))
+    wanted = hours.select(hour_no, cuts_passed.alias("period"))
+    spans = wanted.groupBy("period").agg(F.min("hour_no"), F.max("hour_no"), F.count("*"))
+    bounds = {period: span for period, *span in spans.collect()}
+    zone_count, cores = zones.count(), zones.sparkSession.sparkContext.defaultParallelism
+
+    def between(first: int, last: int, hour_count: int) -> DataFrame:
+        # Tasks are sized by the rows they generate, which adaptive execution cannot foresee.
+        tasks = max(cores, zone_count * (last - first) // _ROWS_PER_TASK)
+        is_inside = F.col("hour_no").between(first, last)
+        counted = counts.select("zone_id", hour_no, "trip_count").where(is_inside)
+        openers = zones.select("zone_id", F.lit(first - 1).alias("hour_no"), F.lit(0).alias("trip_count"))
+        panel = _fill(counted.unionByName(openers).repartition(tasks, "zone_id"), until=F.lit(last)).where(is_inside)
+        if hour_count <= last - first:
+            own = wanted.where(is_inside)
+            panel = panel.join(F.broadcast(own) if hour_count <= _MAX_BROADCAST_HOURS else own, "hour_no", "semi")
+        return panel.select(*ZONE_HOUR, "trip_count")
+
+    no_rows = counts.select(*ZONE_HOUR, "trip_count").limit(0)
+    return [between(*bounds[period]) if period in bounds else no_rows for period in range(len(cuts) + 1)]
 
 
 def fill_gaps(demand: DataFrame) -> DataFrame:

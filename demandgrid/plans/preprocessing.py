@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid import schemas
-from demandgrid.operators.panel import covered_hours, dense_panel, split_at
+from demandgrid.operators.panel import covered_hours, dense_panels
 from demandgrid.operators.trips import KEPT, hourly_counts, outcome_counts, with_outcome
-from demandgrid.session import side_by_side, small_frame
+from demandgrid.session import all_at_once, small_frame
 from demandgrid.settings import TripSettings
 from demandgrid.sources.scratch import materialize, scratch_scope
 from demandgrid.sources.table import Output, Table, write_output
@@ -56,11 +56,10 @@ def preprocess(
     spark = zones.sparkSession
     per_file = materialize(hourly_counts(deliveries.read(names), zones, settings, by=["source_file"]))
     counts = per_file.groupBy(schemas.ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"))
-    train_hours, stream_hours = split_at(covered_hours(per_file, by=["source_file"]), settings.stream_start)
+    train, stream = dense_panels(counts, zones, covered_hours(per_file, by=["source_file"]), [settings.stream_start])
 
     tables = DemandTables(spark, folder)
-    hours_of = {tables.train: train_hours, tables.stream: stream_hours}
-    side_by_side(spark, lambda table: table.overwrite(dense_panel(counts, zones, hours_of[table])), hours_of)
+    all_at_once(spark, lambda: tables.train.overwrite(train), lambda: tables.stream.overwrite(stream))
     return tables
 
 
