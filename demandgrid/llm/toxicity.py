@@ -5,7 +5,9 @@ widths slide over word embeddings, each keeps its highest response in the text,
 abusive phrase counts as much in a book as in a comment. A word's embedding is the sum of hashed rows for the word and
 for its first bytes, which lets inflected forms share what is learnt and makes a single hash collision harmless.
 
-The score depends on the text alone. The language only picks the threshold that the score is held against.
+The score depends on the text alone. The language only picks the threshold that the score is held against. A network is
+too sure of the texts it was fitted on, so thresholds are set on a fold of the texts, as scored by a network fitted
+without that fold.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ class ToxicitySettings(NamedTuple):
     """``max_train_rows`` and ``max_train_bytes`` bound the labelled whole texts that the network is fitted on.
 
     ``label_noise`` is the share of harmless texts that are taken to be labelled toxic by mistake.
-    A language needs ``min_examples`` labelled documents of each class to get a threshold of its own.
+    One in ``calibration_folds`` texts is in the fold that sets the thresholds, and a language needs ``min_examples``
+    labelled documents of each class there to get one of its own.
     """
 
     word_bits: int = 20
@@ -50,6 +53,7 @@ class ToxicitySettings(NamedTuple):
     label_noise: float = 0.01
     max_train_rows: int = 12_000
     max_train_bytes: int = 24 * 2**20
+    calibration_folds: int = 3
     min_examples: int = 20
     seed: int = 0
 
@@ -64,8 +68,8 @@ class ToxicityModel(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
-    def score(self, spark: SparkSession) -> Column:
-        """The probability that a row's whole ``text`` is toxic. In an empty text no filter responds."""
+    def score(self, spark: SparkSession, column: str = "text") -> Column:
+        """The probability that a row's whole text is toxic. In an empty text no filter responds."""
         shared = broadcast(spark, self)
 
         def score_all(texts: pa.Array) -> pa.Array:
@@ -73,7 +77,7 @@ class ToxicityModel(NamedTuple):
             logits = [model.peaks(words)[0] @ model.output for words in _words_of(texts, model.settings)]
             return pa.array(sigmoid(np.array(logits) + model.output_bias))
 
-        return F.arrow_udf(score_all, "double")(text_of())
+        return F.arrow_udf(score_all, "double")(text_of(column))
 
     def peaks(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest rectified response, and the word at which it has it."""
@@ -95,9 +99,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     A null ``lang`` is a language of its own. One with too few labels has the threshold 0.5.
     """
-    score = fit_toxicity(docs, labels, settings).score(docs.sparkSession).alias("score")
-    scored = materialize(docs.select(doc_id(), F.struct(F.col("lang").cast("string")).alias("language"), score))
-    labelled = join_skewed(scored, agreed_labels(labels, "toxic"), ["doc_id"])
+    spark, examples = docs.sparkSession, _examples(docs, labels, settings)
+    # The fold goes by the text, so that no copy of a text is on the other side.
+    in_fold = F.pmod(F.xxhash64(text_of()), F.lit(settings.calibration_folds)) == 0
+    outside_fold = examples.filter(examples["order"].to_numpy() % settings.calibration_folds != 0)
+    scores = [
+        _fit_examples(examples, settings).score(spark).alias("score"),
+        F.when(in_fold, _fit_examples(outside_fold, settings).score(spark, "unseen_text")).alias("unseen_score"),
+    ]
+    language = F.struct(F.col("lang").cast("string")).alias("language")
+    texts = docs.select(doc_id(), language, "text", F.when(in_fold, F.col("text")).alias("unseen_text"))
+    scored = materialize(texts.select("doc_id", "language", *scores))
+
+    unseen = scored.select("doc_id", "language", F.col("unseen_score").alias("score")).dropna(subset="score")
+    labelled = join_skewed(unseen, agreed_labels(labels, "toxic"), ["doc_id"])
     judged = join_skewed(scored, language_thresholds(labelled, settings.min_examples), ["language"], "left")
     threshold = F.coalesce("threshold", F.lit(_DEFAULT_THRESHOLD))
     flagged = (F.col("score") >= threshold).alias("flagged")
@@ -109,10 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     Without examples of both classes, every text scores the smoothed share of toxic ones: 0.5 if there are no labels.
     """
-    sample = training_sample(docs, agreed_labels(labels, "toxic"), settings.max_train_rows, settings.max_train_bytes)
-    sample = sample.toArrow().sort_by("order")
-    texts = [words for chunk in sample["text"].chunks for words in _words_of(chunk, settings)]
-    return fit_network(texts, sample["label"].to_numpy(), settings)
+    return _fit_examples(_examples(docs, labels, settings), settings)
 
 
 def language_thresholds(labelled: DataFrame, min_examples: int) -> DataFrame:
@@ -183,6 +195,16 @@ def fit_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Toxic
     return model
 
 
+def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
+    sample = training_sample(docs, agreed_labels(labels, "toxic"), settings.max_train_rows, settings.max_train_bytes)
+    return sample.toArrow().sort_by("order")
+
+
+def _fit_examples(examples: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
+    texts = [words for chunk in examples["text"].chunks for words in _words_of(chunk, settings)]
+    return fit_network(texts, examples["label"].to_numpy(), settings)
+
+
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Per hashed row: how surely a text that has it is toxic, from 0 to 1, and whether several texts have it."""
     counts = np.zeros((2, rows), np.float32)

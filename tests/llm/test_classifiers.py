@@ -101,6 +101,19 @@ def test_each_language_gets_its_best_threshold_if_it_has_enough_labels(spark):
     assert tuples(toxicity.language_thresholds(labelled, 3)) == [(None, 0.5), ("bold", 0.71), ("shy", 0.2)]
 
 
+def test_thresholds_are_set_on_texts_that_the_network_has_not_learnt_by_heart(spark):
+    # The labels have nothing to do with the texts, so on unseen ones the best F1 comes from flagging nearly all.
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(600)]).withColumn("lang", F.lit("en"))
+    labels = frame(spark, [(n, 1, n % 2) for n in range(600)], LABELS)
+    [(threshold,)] = tuples(toxicity.score_toxicity(docs, labels, SMALL_CNN).select("threshold").distinct())
+    assert threshold < 0.2
+
+
+def test_an_empty_corpus_has_no_toxicity_scores(spark):
+    docs = documents(spark, []).withColumn("lang", F.lit("en"))
+    assert toxicity.score_toxicity(docs, frame(spark, [], LABELS), SMALL_CNN).collect() == []
+
+
 @pytest.mark.parametrize(
     ("rows", "labels", "score"), [([], [], 0.5), ([(1, "a"), (2, "b")], [(1, 1, 1), (2, 1, 1)], 0.75)]
 )
