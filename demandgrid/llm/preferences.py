@@ -2,11 +2,14 @@
 
 The turns on which both conversations agree, up to the first on which they don't, are the prompt. It is rendered and
 tokenized once. The rest of each conversation is its completion, with a mask that marks the tokens to train on.
+
+Texts are shuffled once, by conversation and *part*, a stretch of so many turn numbers. The parts of a conversation
+then exchange only the number of their first differing turn, so none, however long, meets in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +23,7 @@ from demandgrid.llm.tokens import load_encoder
 from demandgrid.operators.joins import join_skewed
 
 _BYTES_PER_PORTION = 2 * 2**20
+_PART = ["pair", "part"]
 
 
 class ChatTemplate(NamedTuple):
@@ -49,17 +53,22 @@ def format_preferences(
     one empty completion. A null text is empty, a null role is ``unknown_role``, a null turn is turn -1, and null ids
     form one conversation. Repeated rows count once, and of different rows for one turn the greatest text stays.
     """
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be at least 1")
     sides = _messages(chosen, "chosen", template).unionByName(
         _messages(rejected, "rejected", template), allowMissingColumns=True
     )
-    turns = sides.groupBy("pair", "turn").agg(F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
-    differing_turn = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))
-    forks = turns.groupBy("pair").agg(F.min(differing_turn).alias("fork"))
+    turns = (
+        sides.withColumn("part", F.coalesce(F.expr(f"turn div {turns_per_row}"), F.lit(0)))
+        .repartition(*_PART)
+        .groupBy(*_PART, "turn")
+        .agg(F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
+    )
 
     is_shared = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
     parts = (
-        join_skewed(turns, forks.hint("merge"), ["pair"])
-        .groupBy("pair", F.expr(f"turn div {turns_per_row}").alias("part"))
+        turns.join(_forks(turns).hint("merge"), _PART, "left")
+        .groupBy(_PART)
         .agg(
             _in_order("chosen", is_shared).alias("prompt"),
             _in_order("chosen", ~is_shared).alias("chosen"),
@@ -83,7 +92,25 @@ def format_preferences(
 def _messages(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role)).alias("role")
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn")
-    return turns.select(F.struct("conv_id").alias("pair"), turn, F.struct(text_of().alias("text"), role).alias(side))
+    rows = turns.select("conv_id", turn, role, text_of().alias("text"))
+    thinned = rows.mapInArrow(_greatest_texts, rows.schema)
+    return thinned.select(F.struct("conv_id").alias("pair"), "turn", F.struct("text", "role").alias(side))
+
+
+def _greatest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine the rows of a turn before the shuffle. Spark would do so only for a shuffle by turn."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["conv_id", "turn", "role"], use_threads=False)
+        yield from groups.aggregate([("text", "max")]).rename_columns(batch.schema.names).to_batches()
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """For each part, the first turn of its whole conversation on which the sides differ, if any, as ``fork``."""
+    differing_turn = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))
+    parts = turns.groupBy(_PART).agg(F.min(differing_turn).alias("own_fork"))
+    earliest = parts.groupBy("pair").agg(F.min("own_fork").alias("earliest"))
+    # Reading the part's own fork too keeps this branch on the same columns, and so on the same shuffle.
+    return join_skewed(parts, earliest, ["pair"]).select(*_PART, F.least("own_fork", "earliest").alias("fork"))
 
 
 def _in_order(side: str, wanted: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from demandgrid.llm.preferences import format_preferences
@@ -69,5 +71,22 @@ def test_a_long_conversation_continues_in_further_rows(spark):
     assert len(rows) == 3 and whole == [rendered(chosen[:13]), rendered(chosen[13:]), rendered(rejected[13:])]
 
 
+def test_many_rows_for_one_turn_leave_the_greatest_text(spark):
+    crowd = [(None, 0, "user", f"{n:05d}") for n in range(25_000)]
+    (row,) = formatted(spark, crowd, crowd[::-1])
+    assert (row.prompt, row.chosen, row.rejected) == (rendered([("user", "24999")]), "", "")
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    chosen, rejected = (documents(spark, conversation(1, side), TURNS) for side in (OPENING, OPENING[:2]))
+    pairs = format_preferences(chosen, rejected)
+    pairs.collect()
+    pairs.explain("formatted")
+    plan = capsys.readouterr().out
+    executed = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    columns_of = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan))
+    assert sum("chosen" in columns_of[step] for step in executed) == 1
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert formatted(spark, [], []) == []
