@@ -39,3 +39,11 @@ def test_the_tasks_of_a_matrix_follow_its_rows_in_one_shuffle(spark, tmp_path, c
     matrix.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert matrix.rdd.getNumPartitions() == 200 * zones // TASK_ROWS
+
+
+def test_version_errors_are_the_same_from_bounded_tasks(spark, rough_tables, capsys, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    errors = evaluation.model_version_metrics(spark, rough_tables)
+    errors.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(errors.toArrow(), run_sql(evaluation_sql.VERSION_ERRORS, rough_tables))
