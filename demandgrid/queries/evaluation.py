@@ -19,7 +19,7 @@ def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and month, the best naive forecast and the cost of following the previous winner."""
-    return evaluation.naive_backtest(features.build_features(Inputs(spark, data_dir).history))
+    return evaluation.naive_backtest(features.build_features(Inputs(spark, data_dir).history_by_zone))
 
 
 def score_validation_rows(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retraining_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of a retrain: stored and streamed demand through the trigger, the last 30 days held out."""
-    return features.retraining_matrix(Inputs(spark, data_dir).history, RETRAIN_TRIGGER)
+    return features.retraining_matrix(Inputs(spark, data_dir).history_by_zone, RETRAIN_TRIGGER)
 
 
 def zone_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +79,10 @@ def zone_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input, how many feature rows of the whole history are null or out of its declared range."""
     data = Inputs(spark, data_dir)
-    rows = features.with_profile(features.build_features(data.history), data.profile)
+    rows = features.with_profile(features.build_features(data.history_by_zone), data.profile)
     return feature_checks.range_violations(rows, data.zones)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far training's row-based features are from serving's time-based ones where history has holes."""
-    return feature_checks.training_serving_skew(Inputs(spark, data_dir).history)
+    return feature_checks.training_serving_skew(Inputs(spark, data_dir).history_by_zone)

@@ -47,3 +47,12 @@ def test_version_errors_are_the_same_from_bounded_tasks(spark, rough_tables, cap
     errors.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(errors.toArrow(), run_sql(evaluation_sql.VERSION_ERRORS, rough_tables))
+
+
+def test_a_history_merged_by_zone_keeps_the_last_message_of_a_flood(spark):
+    stored = materialize(demand_of(spark, 50))
+    sent = [(step * 10_000, datetime(2025, 7, 1), 49 + step % 2, datetime(2025, 5, 24), -step) for step in range(400)]
+    good = materialize(frame(spark, sent, schemas.GOOD_MESSAGES))
+    merged = history.merge_history(stored, good, by_zone=True)
+    assert merged.rdd.getNumPartitions() == math.ceil(10_400 / TASK_ROWS)
+    assert tuples(merged) == tuples(history.merge_history(stored, good))
