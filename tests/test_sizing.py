@@ -56,3 +56,10 @@ def test_a_history_merged_by_zone_keeps_the_last_message_of_a_flood(spark):
     merged = history.merge_history(stored, good, by_zone=True)
     assert merged.rdd.getNumPartitions() == math.ceil(10_400 / TASK_ROWS)
     assert tuples(merged) == tuples(history.merge_history(stored, good))
+
+
+def test_a_feature_table_is_written_by_bounded_tasks(spark, tmp_path):
+    demand_of(spark, 150).write.parquet(f"{tmp_path}/zone_counts.parquet")
+    table = feature_queries.build_feature_table(spark, str(tmp_path))
+    assert sum("part=2025-05-01" in file for file in table.inputFiles()) == 15
+    assert_same_rows(table.toArrow(), run_sql(features_sql.FEATURE_TABLE, str(tmp_path)))
