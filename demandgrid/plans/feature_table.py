@@ -39,8 +39,12 @@ class FeatureTable:
         ``change_kind`` is ``update`` for a row that the table had before and ``insert`` for a new one.
         """
         is_changed = F.col("merge_action").isin("inserted", "updated").alias("is_changed")
-        history = merge_history(demand, good).select(*ZONE_HOUR, "trip_count", is_changed)
-        had_before = self.read().select(*ZONE_HOUR, F.lit("update").alias("change_kind"))
-        affected = materialize(affected_features(history, self._settings).join(had_before, ZONE_HOUR, "left"))
+        history = merge_history(demand, good, by_zone=True).select(*ZONE_HOUR, "trip_count", is_changed)
+        affected = materialize(affected_features(history, self._settings))
+
+        # Only keys are compared, and only those of months that the table has.
+        in_stored_months = affected.select(ZONE_HOUR).where(by_month().cast("string").isin(self._table.labels()))
+        had_before = materialize(self.read().select(ZONE_HOUR).join(in_stored_months, ZONE_HOUR, "semi"))
         self._table.upsert(affected, ZONE_HOUR)
-        return affected.fillna("insert", "change_kind")
+        updates = had_before.withColumn("change_kind", F.lit("update"))
+        return affected.join(updates, ZONE_HOUR, "left").fillna("insert", "change_kind")

@@ -63,3 +63,11 @@ def test_a_feature_table_is_written_by_bounded_tasks(spark, tmp_path):
     table = feature_queries.build_feature_table(spark, str(tmp_path))
     assert sum("part=2025-05-01" in file for file in table.inputFiles()) == 15
     assert_same_rows(table.toArrow(), run_sql(features_sql.FEATURE_TABLE, str(tmp_path)))
+
+
+def test_an_upsert_rewrites_in_bounded_tasks(spark, tmp_path):
+    table, demand = Table(spark, str(tmp_path), schemas.DEMAND), demand_of(spark, 100)
+    table.overwrite(demand)
+    table.upsert(materialize(demand.where("zone_id < 50").withColumn("trip_count", F.lit(-1))), schemas.ZONE_HOUR)
+    assert max(size for _, size in table.read().groupBy(F.input_file_name()).count().collect()) <= TASK_ROWS
+    assert tuples(table.read().groupBy(F.col("trip_count") < 0).count()) == [(False, 10_000), (True, 10_000)]
