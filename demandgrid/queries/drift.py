@@ -27,7 +27,8 @@ def baseline_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline and profile of the first training and then of a retrain; read both baselines back."""
     data = Inputs(spark, data_dir)
     registry = Registry(spark, data.scratch("registry"))
-    retrained_on = features.retraining_matrix(data.history, RETRAIN_TRIGGER).where(features.is_split(features.TRAIN))
+    matrix = features.retraining_matrix(data.history_by_zone, RETRAIN_TRIGGER)
+    retrained_on = matrix.where(features.is_split(features.TRAIN))
     trainings = [rows.select(*ZONE_HOUR, "hour_of_day", "trip_count") for rows in (data.train_rows, retrained_on)]
     for train_rows in side_by_side(spark, materialize, trainings):
         registry.baselines.save(drift.baseline_of(train_rows))

@@ -71,3 +71,12 @@ def test_an_upsert_rewrites_in_bounded_tasks(spark, tmp_path):
     table.upsert(materialize(demand.where("zone_id < 50").withColumn("trip_count", F.lit(-1))), schemas.ZONE_HOUR)
     assert max(size for _, size in table.read().groupBy(F.input_file_name()).count().collect()) <= TASK_ROWS
     assert tuples(table.read().groupBy(F.col("trip_count") < 0).count()) == [(False, 10_000), (True, 10_000)]
+
+
+def test_baselines_are_the_same_from_bounded_tasks(spark, rough_tables, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(drift, "materialize", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or rows)
+    snapshots = drift.baseline_snapshots(spark, rough_tables)
+    assert len(tasks) == 2 and min(tasks) >= Inputs(spark, rough_tables).zone_counts.count() / 500
+    assert_same_rows(snapshots.toArrow(), run_sql(drift_sql.BASELINE_SNAPSHOTS, rough_tables))
