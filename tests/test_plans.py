@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandgrid import schemas
 from demandgrid.functions import clock
 from demandgrid.operators import history, point_in_time, requests
-from demandgrid.operators.joins import join_salted
+from demandgrid.operators.joins import join_salted, likely_matches
 from demandgrid.operators.trips import in_declared_zones
 from demandgrid.plans.count_store import CountStore
 from demandgrid.plans.serving import lookup_in_store
@@ -20,7 +20,7 @@ from demandgrid.queries import drift, features, trips
 from demandgrid.queries.inputs import Inputs
 from demandgrid.settings import FeatureSettings
 from demandgrid.sources.scratch import materialize
-from tests.support import frame, tuples
+from tests.support import frame, hours_from, tuples
 
 
 @pytest.fixture
@@ -130,3 +130,24 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(crowded, how):
     plain = rows.join(partners.withColumnRenamed("key", "other"), [F.col("key") == F.col("other"), fits], how)
     assert tuples(salted) == tuples(plain.drop("other"))
     assert salted.select("key", F.spark_partition_id()).distinct().where("key = 7").count() > 3
+
+
+def test_a_filter_ahead_of_a_join_keeps_every_match_and_few_other_rows(spark):
+    kept = likely_matches(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    matches, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 10_000 and others < 10
+
+
+def test_settled_lags_come_from_the_sums_and_not_from_a_join(spark, monkeypatch):
+    hours = hours_from(datetime(2025, 8, 1), 201)
+    sent = [(no, hours[no + 1], 7, hours[no], no) for no in range(200)]
+    asked = frame(spark, [(1, 7, hours[200])], "request_id bigint, zone_id bigint, pickup_hour timestamp_ntz")
+    joins = []
+    monkeypatch.setattr(point_in_time, "join_salted", lambda *sides: joins.append(join_salted(*sides)) or joins[0])
+    seen = point_in_time.trailing_as_received(
+        asked.withColumn("received_at", F.col("pickup_hour")),
+        frame(spark, [], schemas.DEMAND),
+        frame(spark, sent, schemas.GOOD_MESSAGES),
+    )
+    assert tuples(seen, "lag_1h", "lag_24h", "lag_168h") == [(199, 176, 32)]
+    assert joins[0].count() == 2
