@@ -14,6 +14,7 @@ from demandgrid.plans.preprocessing import DemandTables, preprocess
 from demandgrid.plans.training import Trainer
 from demandgrid.settings import TrainingSettings, TripSettings
 from demandgrid.sources.files import Location
+from demandgrid.sources.scratch import scratch_scope
 from demandgrid.sources.trip_files import Deliveries
 
 
@@ -37,6 +38,7 @@ class BatchChain:
         self.features = FeatureTable(spark, f"{folder}/features", training.features)
         self.registry = Registry(spark, f"{folder}/registry")
 
+    @scratch_scope()
     def run(self, deliveries: Deliveries, names: Sequence[str] | None = None) -> None:
         """Take the named deliveries, or all; ``ValueError`` if the folder was begun with other ones."""
         self._keep_to(deliveries, names)
@@ -48,7 +50,8 @@ class BatchChain:
 
     def matrix(self) -> DataFrame:
         """The stored features, split and profiled as training sees them."""
-        return model_matrix(self.features.read(), self._training.validation_start, self._training.features)
+        training = self._training
+        return model_matrix(self.features.read(), training.validation_start, training.features, by_zone=False)
 
     def _keep_to(self, deliveries: Deliveries, names: Sequence[str] | None) -> None:
         record = Location(self._zones.sparkSession, f"{self._folder}/inputs.json")

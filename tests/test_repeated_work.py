@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from demandgrid.operators.features import training_matrix
+from demandgrid.plans.batch_chain import BatchChain
 from demandgrid.queries import training
+from demandgrid.queries.inputs import Inputs
 from tests import made_up
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -16,3 +20,14 @@ def tables(tmp_path_factory):
 def test_responses_meet_only_the_counts_that_they_may_ask_about(spark, tables, capsys):
     training.train_and_serve(spark, tables, max_trees=1).explain()
     assert capsys.readouterr().out.count("LeftSemi") == 2
+
+
+def test_the_chain_profiles_its_stored_features_where_they_lie(spark, rough_tables, tmp_path, capsys):
+    data = Inputs(spark, rough_tables)
+    chain = BatchChain(data.zones, str(tmp_path))
+    chain.features.build(data.path_of("zone_counts"))
+    matrix = chain.matrix()
+    matrix.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert_same_rows(matrix.toArrow(), training_matrix(data.zone_counts).toArrow())
