@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from demandgrid.operators.features import training_matrix
+from demandgrid.plans import experiments
 from demandgrid.plans.batch_chain import BatchChain
 from demandgrid.queries import training
 from demandgrid.queries.inputs import Inputs
+from demandgrid.settings import FeatureSettings, TrainingSettings
 from tests import made_up
 from tests.support import assert_same_rows
 
@@ -31,3 +33,14 @@ def test_the_chain_profiles_its_stored_features_where_they_lie(spark, rough_tabl
     plan = capsys.readouterr().out
     assert "Window" not in plan and "hashpartitioning" not in plan
     assert_same_rows(matrix.toArrow(), training_matrix(data.zone_counts).toArrow())
+
+
+def test_feature_sets_with_the_same_lags_share_one_stored_matrix(spark, rough_tables):
+    demand = Inputs(spark, rough_tables).zone_counts
+    feature_sets = experiments.FEATURE_SETS | {"short": FeatureSettings(lags=(1, 2))}
+    of_set = {name: TrainingSettings(features=features) for name, features in feature_sets.items()}
+    matrices = experiments._stored_matrices(demand, of_set)
+    flags, cyclic, short = (set(matrix.inputFiles()) for matrix in matrices.values())
+    assert flags == cyclic != short
+    for name, matrix in matrices.items():
+        assert_same_rows(matrix.toArrow(), training_matrix(demand, of_set[name]).toArrow())
