@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from demandgrid.models.registry import Registry
 from demandgrid.operators.features import training_matrix
 from demandgrid.plans import experiments
 from demandgrid.plans.batch_chain import BatchChain
+from demandgrid.plans.training import Trainer
 from demandgrid.queries import training
-from demandgrid.queries.inputs import Inputs
+from demandgrid.queries.inputs import RETRAIN_TRIGGER, Inputs, training_up_to
 from demandgrid.settings import FeatureSettings, TrainingSettings
 from tests import made_up
 from tests.support import assert_same_rows
@@ -44,3 +46,16 @@ def test_feature_sets_with_the_same_lags_share_one_stored_matrix(spark, rough_ta
     assert flags == cyclic != short
     for name, matrix in matrices.items():
         assert_same_rows(matrix.toArrow(), training_matrix(demand, of_set[name]).toArrow())
+
+
+def test_a_retrain_works_out_its_history_once(spark, tables, tmp_path):
+    history, rows_read = Inputs(spark, tables).history, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    demand = history.mapInArrow(counted, history.schema).repartition(2, "zone_id")
+    Trainer(Registry(spark, str(tmp_path)), training_up_to(1)).retrain(demand, RETRAIN_TRIGGER)
+    assert rows_read.value == history.count()
