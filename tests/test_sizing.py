@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,3 +81,18 @@ def test_baselines_are_the_same_from_bounded_tasks(spark, rough_tables, monkeypa
     snapshots = drift.baseline_snapshots(spark, rough_tables)
     assert len(tasks) == 2 and min(tasks) >= Inputs(spark, rough_tables).zone_counts.count() / 500
     assert_same_rows(snapshots.toArrow(), run_sql(drift_sql.BASELINE_SNAPSHOTS, rough_tables))
+
+
+def test_tasks_are_bounded_whatever_the_parquet_files_are_called(spark, tmp_path):
+    (tmp_path / "zone_counts.parquet").mkdir()
+    pq.write_table(demand_of(spark, 150).toArrow(), tmp_path / "zone_counts.parquet" / "000000_0")
+    table = feature_queries.build_feature_table(spark, str(tmp_path))
+    assert sum("part=2025-05-01" in file for file in table.inputFiles()) == 15
+    assert table.count() == 150 * (200 - 168)
+
+
+def test_demand_in_another_format_is_still_read_whole(spark, tmp_path):
+    demand = demand_of(spark, 3)
+    demand.write.json(f"{tmp_path}/demand")
+    stored = spark.read.schema(demand.schema).json(f"{tmp_path}/demand")
+    assert tuples(features.build_features(stored)) == tuples(features.build_features(demand))
